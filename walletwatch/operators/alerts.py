@@ -134,3 +134,5 @@ SELECT transaction_id, customer_id, amount_src, prediction, fraud_probability, i
             WHEN prediction = 1.0 THEN 'pending_review' ELSE 'allowed' END AS action
 FROM stored ORDER BY inserted_at DESC, transaction_id LIMIT 30"""
 )
+
+RECENT_FEED_200_SQL = RECENT_FEED_SQL.replace("LIMIT 30", "LIMIT 200")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletwatch.sources.store import STORED_ROWS_SQL
+
 SCORE_BUCKETS = 4096
 
 
@@ -174,13 +176,7 @@ def auc_roc_binned(df: DataFrame, label: str = "is_fraud", score: str = "fraud_p
 
 
 # Reference SQL (DuckDB) over the stored rows.
-_STORED_LABELLED = """
-stored AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY inserted_at, processed_at) AS rn
-    FROM scored_txns
-  ) WHERE rn = 1
-),
+_STORED_LABELLED = STORED_ROWS_SQL + """,
 lab AS (SELECT * FROM stored WHERE is_fraud IN (1.0, 0.0))"""
 
 CONFUSION_MATRIX_SQL = (

@@ -449,3 +449,76 @@ def restamp_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.encode_messages(
         _history(spark, data_dir), F.unix_micros(F.current_timestamp()) / F.lit(1e6), restamp=True
     )
+
+
+# ---------------------------------------------------------------- streams
+
+from walletwatch.streaming import scoring as sc  # noqa: E402
+from walletwatch.streaming import state as ss  # noqa: E402
+from walletwatch.streaming.sources import file_stream  # noqa: E402
+
+DRAIN = {"availableNow": True}
+
+
+def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, "txn_messages")
+    return file_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def _stored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, "scored_txns")
+    return file_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the topic through the streaming scorer and return the stored rows."""
+    model = saved_model(spark, data_dir)
+    ws = fresh_folder(spark, "scoring-stream")
+    ss.run_to_end(sc.start_scoring_stream(_topic_stream(spark, data_dir), model, ws, trigger=DRAIN))
+    return sc.scored_table(spark, ws)
+
+
+def subscribe_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score only the records that reached the topic after the subscription started.
+
+    The subscription starts midway through the topic's append times: records
+    already in the topic then are skipped, later ones are scored.
+    """
+    records = _messages(spark, data_dir)
+    span = records.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    started_at = span["lo"] + (span["hi"] - span["lo"]) / 2 if span["lo"] is not None else None
+    model = saved_model(spark, data_dir)
+    ws = fresh_folder(spark, "subscribe-latest")
+    stream = _topic_stream(spark, data_dir)
+    if started_at is not None:
+        stream = sc.after_start(stream, sc.start_offsets_at(records, started_at))
+    ss.run_to_end(sc.start_scoring_stream(stream, model, ws, trigger=DRAIN))
+    return sc.scored_table(spark, ws)
+
+
+def transactions_over_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = fresh_folder(spark, "bins-stream")
+    ss.run_to_end(ss.start_time_bins_stream(_stored_stream(spark, data_dir), ws, trigger=DRAIN))
+    return ss.time_bins_table(spark, ws)
+
+
+def fraud_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = fresh_folder(spark, "alerts-stream")
+    ss.run_to_end(ss.start_alerts_stream(_stored_stream(spark, data_dir), ws, trigger=DRAIN))
+    return ss.alerts_table(spark, ws)
+
+
+def recent_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = fresh_folder(spark, "feed-stream")
+    ss.run_to_end(ss.start_feed_stream(_stored_stream(spark, data_dir), ws, trigger=DRAIN))
+    return ss.feed_table(spark, ws)
+
+
+def customer_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two chained queries: first stored rows to a sink, then customer state over that sink."""
+    ws = fresh_folder(spark, "customers-stream")
+    stored = _stored_stream(spark, data_dir)
+    ss.run_to_end(ss.start_first_rows_stream(stored, ws, trigger=DRAIN))
+    first_rows = file_stream(spark, ss.first_rows_path(ws), stored.schema)
+    ss.run_to_end(ss.start_customer_stream(first_rows, ws, trigger=DRAIN))
+    return ss.customer_table(spark, ws)

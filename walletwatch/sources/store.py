@@ -53,8 +53,14 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list) -> DataFrame
 
 
 def stored_rows(scored: DataFrame) -> DataFrame:
-    """One row per transaction id: the earliest ``inserted_at``, then ``processed_at``."""
-    return first_per_key(scored, "transaction_id", [F.col(c).asc_nulls_last() for c in FIRST_INSERT_ORDER])
+    """One row per transaction id: the earliest ``inserted_at``, then ``processed_at``.
+
+    Rows still tied should be copies; if they are not, the remaining columns
+    (NULLs last) decide, so the choice never depends on partitioning.
+    """
+    rest = [c for c in SCORED_COLUMNS if c in scored.columns and c not in ("transaction_id", *FIRST_INSERT_ORDER)]
+    order = [F.col(c).asc_nulls_last() for c in (*FIRST_INSERT_ORDER, *rest)]
+    return first_per_key(scored, "transaction_id", order)
 
 
 def rebuild_scored_store(scored: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def write_rebuilt_store(store: DataFrame, path: str) -> DataFrame:
 STORED_ROWS_SQL = """
 stored AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY inserted_at, processed_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY inserted_at, processed_at, """ + ", ".join(f"{c} ASC NULLS LAST" for c in SCORED_COLUMNS[1:-2]) + """) AS rn
     FROM scored_txns
   ) WHERE rn = 1
 )"""
