@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
+    # NULL is written as \N so that an empty string stays an empty string.
+    "nullValue": "\\N",
 }
 
 
