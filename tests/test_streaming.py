@@ -13,7 +13,6 @@ from walletwatch.plans import jobs
 from walletwatch.sources.store import stored_rows
 from walletwatch.streaming import scoring as sc
 from walletwatch.streaming import state as ss
-from walletwatch.streaming.sources import file_stream
 from walletwatch.tables import read_table
 
 DRAIN = {"availableNow": True}
@@ -66,7 +65,7 @@ def test_views_equal_batch_in_four_batches(spark, scored_files, scratch):
     assert_same(feed, spark_rows(al.recent_feed(stored, count=200)))
     assert_same(feed.limit(30), spark_rows(al.recent_feed(stored, count=30)))
     ss.run_to_end(ss.start_first_rows_stream(_stream_of(spark, staged, scored.schema), ws, trigger=DRAIN))
-    first_rows = file_stream(spark, ss.first_rows_path(ws), scored.schema)
+    first_rows = ss.first_rows_stream(spark, ws, scored.schema)
     ss.run_to_end(ss.start_customer_stream(first_rows, ws, trigger=DRAIN))
     assert_same(ss.customer_table(spark, ws), spark_rows(cu.customer_stats(stored)))
 
@@ -83,6 +82,7 @@ def test_views_survive_restart_and_replay(spark, scored_files, scratch):
     _stage(staged, incoming, names[2:])
     # Forget the last commit: the restarted query runs that batch again.
     _forget_last_commit(os.path.join(ws, "alerts", "_checkpoint", "commits"))
+    _forget_last_commit(os.path.join(ws, "bins", "_checkpoint", "commits"))
     ss.run_to_end(ss.start_time_bins_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
     ss.run_to_end(ss.start_alerts_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
     assert_same(ss.time_bins_table(spark, ws), spark_rows(an.transactions_over_time(stored)))
@@ -98,12 +98,12 @@ def test_scoring_stream_restart_replay_and_batch_agreement(spark, sf0001, scratc
     model = jobs.saved_model(spark, sf0001)
     ws = os.path.join(scratch, "scoring")
     _stage(staged, incoming, names[:1])
-    ss.run_to_end(sc.start_scoring_stream(_stream_of(spark, incoming, records.schema), model, ws, trigger=DRAIN))
+    ss.run_to_end(*sc.start_scoring_stream(_stream_of(spark, incoming, records.schema), model, ws, trigger=DRAIN))
     _stage(staged, incoming, names[1:])
     commits = os.path.join(ws, "checkpoint", "commits")
-    ss.run_to_end(sc.start_scoring_stream(_stream_of(spark, incoming, records.schema), model, ws, trigger=DRAIN))
+    ss.run_to_end(*sc.start_scoring_stream(_stream_of(spark, incoming, records.schema), model, ws, trigger=DRAIN))
     _forget_last_commit(commits)
-    ss.run_to_end(sc.start_scoring_stream(_stream_of(spark, incoming, records.schema), model, ws, trigger=DRAIN))
+    ss.run_to_end(*sc.start_scoring_stream(_stream_of(spark, incoming, records.schema), model, ws, trigger=DRAIN))
     out = sc.scored_table(spark, ws)
     batch = jobs.unique_transactions(spark, sf0001)
     assert out.count() == batch.count()

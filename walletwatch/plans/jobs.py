@@ -474,7 +474,7 @@ def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic through the streaming scorer and return the stored rows."""
     model = saved_model(spark, data_dir)
     ws = fresh_folder(spark, "scoring-stream")
-    ss.run_to_end(sc.start_scoring_stream(_topic_stream(spark, data_dir), model, ws, trigger=DRAIN))
+    ss.run_to_end(*sc.start_scoring_stream(_topic_stream(spark, data_dir), model, ws, trigger=DRAIN))
     return sc.scored_table(spark, ws)
 
 
@@ -492,7 +492,7 @@ def subscribe_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _topic_stream(spark, data_dir)
     if started_at is not None:
         stream = sc.after_start(stream, sc.start_offsets_at(records, started_at))
-    ss.run_to_end(sc.start_scoring_stream(stream, model, ws, trigger=DRAIN))
+    ss.run_to_end(*sc.start_scoring_stream(stream, model, ws, trigger=DRAIN))
     return sc.scored_table(spark, ws)
 
 
@@ -519,6 +519,6 @@ def customer_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = fresh_folder(spark, "customers-stream")
     stored = _stored_stream(spark, data_dir)
     ss.run_to_end(ss.start_first_rows_stream(stored, ws, trigger=DRAIN))
-    first_rows = file_stream(spark, ss.first_rows_path(ws), stored.schema)
+    first_rows = ss.first_rows_stream(spark, ws, stored.schema)
     ss.run_to_end(ss.start_customer_stream(first_rows, ws, trigger=DRAIN))
     return ss.customer_table(spark, ws)

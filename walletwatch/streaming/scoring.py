@@ -2,13 +2,14 @@
 
 Each micro-batch is decoded and validated, bad records go to a quarantine
 table, repeated transaction ids are dropped (the first record to reach the
-topic wins, and ids stored by earlier batches are skipped), and the rest is
-scored with the saved model, triaged and appended to the scored store.
-
-Writes are idempotent per batch id: every table gets a ``batch_id=N``
-folder that a replay of batch N overwrites, so ``foreachBatch``'s
-at-least-once delivery stores each row exactly once. Progress is kept in
-the query's checkpoint, so a stopped job resumes where it left off.
+topic wins; keyed state remembers every id already stored), and the new ids
+are scored with the saved model, triaged and appended to the scored store.
+
+Writes are idempotent per batch id: the store gets a ``batch_id=N`` folder
+that a replay of batch N overwrites with the same rows, so
+``foreachBatch``'s at-least-once delivery stores each row exactly once.
+Progress and state are kept in the checkpoint, so a stopped job resumes
+where it left off.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import datetime as dt
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from walletwatch.functions.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, engineer_features
 from walletwatch.plans.training import score_rows
 from walletwatch.sources.messages import FIRST_ARRIVAL, decode_messages, quarantine_bad_messages
-from walletwatch.sources.store import batch_path, first_per_key, write_store_batch
+from walletwatch.sources.store import batch_path
+from walletwatch.streaming.state import first_seen, new_first_rows
 
 log = logging.getLogger(__name__)
 
@@ -61,35 +62,27 @@ def score_decoded(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 
 
 def process_batch(
-    batch: DataFrame,
+    new_rows: DataFrame,
     batch_id: int,
     model: PipelineModel,
     store_path: str,
-    quarantine_path: str,
     summary_path: str,
 ) -> None:
-    """Quarantine, dedupe, score and store one micro-batch; empty batches write nothing."""
-    if batch.isEmpty():
+    """Score and store one micro-batch of new transaction ids; empty batches write nothing."""
+    if new_rows.isEmpty():
         return
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine_bad_messages(batch).write.mode("overwrite").parquet(batch_path(quarantine_path, batch_id))
-        decoded = decode_messages(batch)
-        first = first_per_key(decoded, "transaction_id", [F.col(c).asc_nulls_last() for c in FIRST_ARRIVAL])
-        processed_at = dt.datetime.now(dt.timezone.utc)
-        scored = score_decoded(model, first).withColumn("processed_at", F.lit(processed_at))
-        rows = scored.withColumn("inserted_at", F.lit(dt.datetime.now(dt.timezone.utc))).select(*SCORED_STREAM_COLUMNS)
-        write_store_batch(rows, store_path, batch_id)
-        stored = batch.sparkSession.read.parquet(batch_path(store_path, batch_id))
-        summary = stored.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("prediction") == 1.0).alias("fraud_count"),
-            F.count_if(F.col("action") == "pending_block").alias("high_risk"),
-        ).withColumn("processed_at", F.lit(processed_at))
-        summary.write.mode("overwrite").parquet(batch_path(summary_path, batch_id))
-        log.info("batch %s: %s", batch_id, summary.first().asDict())
-    finally:
-        batch.unpersist()
+    processed_at = dt.datetime.now(dt.timezone.utc)
+    scored = score_decoded(model, new_rows).withColumn("processed_at", F.lit(processed_at))
+    rows = scored.withColumn("inserted_at", F.lit(dt.datetime.now(dt.timezone.utc))).select(*SCORED_STREAM_COLUMNS)
+    rows.write.mode("overwrite").parquet(batch_path(store_path, batch_id))
+    stored = new_rows.sparkSession.read.parquet(batch_path(store_path, batch_id))
+    summary = stored.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("prediction") == 1.0).alias("fraud_count"),
+        F.count_if(F.col("action") == "pending_block").alias("high_risk"),
+    ).withColumn("processed_at", F.lit(processed_at))
+    summary.write.mode("overwrite").parquet(batch_path(summary_path, batch_id))
+    log.info("batch %s: %s", batch_id, summary.first().asDict())
 
 
 def start_scoring_stream(
@@ -97,25 +90,47 @@ def start_scoring_stream(
     model: PipelineModel,
     workspace_path: str,
     trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the scoring query over a stream of topic records.
-
-    ``workspace_path`` receives ``scored/``, ``quarantine/``, ``batches/`` and
-    the ``checkpoint/``. ``trigger`` defaults to every 5 seconds; pass
-    ``{"availableNow": True}`` to drain what is there and stop.
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the scoring and quarantine queries over a stream of topic records.
+
+    Scoring keeps, per transaction id, the first record to reach the topic
+    (earliest broker time, then partition, then offset) in keyed streaming
+    state, so each micro-batch costs only its own rows however large the
+    store grows; the new ids of a batch are scored and written to
+    ``scored/batch_id=N``. Rejected records go to ``quarantine/`` through a
+    file sink, exactly once. Per-batch counts go to ``batches/``.
+    ``trigger`` defaults to every 5 seconds; ``{"availableNow": True}``
+    drains what is there and stops.
     """
     store_path = os.path.join(workspace_path, "scored")
     quarantine_path = os.path.join(workspace_path, "quarantine")
     summary_path = os.path.join(workspace_path, "batches")
+    trigger = trigger or {"processingTime": TRIGGER_INTERVAL}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, model, store_path, quarantine_path, summary_path)
+    decoded = decode_messages(records)
+    fields = [c for c in decoded.columns if c != "transaction_id"]
+    firsts = first_seen(decoded, "transaction_id", list(FIRST_ARRIVAL), [], carry=fields)
 
-    writer = records.writeStream.foreachBatch(handle).option(
-        "checkpointLocation", os.path.join(workspace_path, "checkpoint")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        process_batch(new_first_rows(batch, "transaction_id", decoded.columns), batch_id, model, store_path, summary_path)
+
+    scoring = (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", os.path.join(workspace_path, "checkpoint"))
+        .trigger(**trigger)
+        .start()
+    )
+    quarantine = (
+        quarantine_bad_messages(records)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", os.path.join(workspace_path, "quarantine_checkpoint"))
+        .trigger(**trigger)
+        .start()
     )
-    writer = writer.trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL}))
-    return writer.start()
+    return scoring, quarantine
 
 
 def scored_table(spark, workspace_path: str) -> DataFrame:

@@ -1,102 +1,122 @@
 """Live views of the stored rows, kept up to date from a stream.
 
-The stream carries stored rows in insert order. Every view first drops a
-transaction id seen before (the first stored row wins), using keyed state in
-the query's checkpoint; then:
-
-* time bins are a streaming aggregation whose running state lives in the
-  checkpoint (complete output, rewritten after each batch);
-* fraud alerts are appended per batch id, one per transaction id, so the
-  append is the upsert;
-* the live feed is the newest 200 of the old feed and the batch, written per
-  batch id;
-* customer totals are keyed state per customer that a 24-hour idle gap
-  resets, expiring by event time.
-
-All writes overwrite their ``batch_id=N`` folder, so a replayed batch
-changes nothing, and a restart resumes from the checkpoint.
+The stream carries stored rows in insert order. Every view first keeps the
+first stored row of each new transaction id: a streaming aggregation keyed
+by id holds the earliest row and the micro-batch in which the id was first
+and last seen, so a batch's new ids are those first and last seen in that
+batch. This runs in the JVM with its state in the checkpoint. Each batch of
+new first rows then updates the view:
+
+* time bins: the batch's partial bin aggregates are stored per batch and the
+  view sums them, so a row arriving after its bin was reported updates it;
+* fraud alerts: one per new flagged id, appended per batch, so the append is
+  the upsert;
+* the live feed: the newest 200 of the old feed and the batch;
+* customer totals: a second query reads the new first rows and keeps keyed
+  state per customer, reset by a 24-hour idle gap and expiring by event time.
+
+All writes go to a ``batch_id=N`` folder that a replay of batch N rewrites
+with the same rows, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from walletwatch.functions.rules import triage_action
 from walletwatch.operators.alerts import ALERT_COLUMNS, FEED_COLUMNS, FEED_SIZE, fraud_alerts, merge_feed
 from walletwatch.operators.analytics import time_bin
-from walletwatch.functions.rules import triage_action
-from walletwatch.sources.store import batch_path, read_table_if_present
+from walletwatch.sources.store import FIRST_INSERT_ORDER, SCORED_COLUMNS, batch_path, read_table_if_present
 
 IDLE_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
+DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-# ---------------------------------------------------------------- first row per transaction id
+# ---------------------------------------------------------------- first row per key
 
 
-def first_stored_rows(stream: DataFrame) -> DataFrame:
-    """Drop rows whose transaction id was stored before, keeping the earliest row of a new id.
+def ordering_struct(order: list[str], tie_break: list[str], carry: list[str]) -> Column:
+    """A struct whose minimum is the first row: order columns, then tie-break columns NULLs last.
 
-    The keyed state holds one flag per id and never expires, matching the
-    store's rule that an id is stored once.
+    Each tie-break column is preceded by its NULL flag so that a present value
+    sorts before a missing one. ``carry`` columns ride along untouched.
     """
+    fields = [F.col(c).alias(c) for c in order]
+    for c in tie_break:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    fields += [F.col(c).alias(c) for c in carry if c not in order and c not in tie_break]
+    return F.struct(*fields)
 
-    def first_row(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values(["inserted_at", "processed_at"], kind="stable", na_position="last")
-        state.update((True,))
-        yield rows.head(1)
 
-    return stream.groupBy("transaction_id").applyInPandasWithState(
-        first_row, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+def first_seen(stream: DataFrame, key: str, order: list[str], tie_break: list[str], carry: list[str] | None = None) -> DataFrame:
+    """Streaming aggregate per key: the first row, and when the key was first and last seen.
 
+    ``current_timestamp()`` is the micro-batch time in a streaming query, and
+    is replayed unchanged when a batch is run again.
+    """
+    payload = ordering_struct(order, tie_break, carry or [])
+    marked = stream.select(F.col(key), payload.alias("_row"), F.current_timestamp().alias("_batch_time"))
+    return marked.groupBy(key).agg(
+        F.min("_row").alias("_first"),
+        F.min("_batch_time").alias("_seen_first"),
+        F.max("_batch_time").alias("_seen_last"),
+    )
 
-def _checkpoint(workspace_path: str, name: str) -> str:
-    return os.path.join(workspace_path, name, "_checkpoint")
 
+def new_first_rows(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Of an update batch of :func:`first_seen`, the keys first seen in this batch, as rows."""
+    return batch.filter(F.col("_seen_first") == F.col("_seen_last")).select(
+        F.col(key), *[F.col("_first")[c].alias(c) for c in columns if c != key]
+    )
 
-def _output(workspace_path: str, name: str) -> str:
-    return os.path.join(workspace_path, name, "data")
 
+STORED_TIE_BREAK = [c for c in SCORED_COLUMNS if c not in ("transaction_id", *FIRST_INSERT_ORDER)]
 
-# ---------------------------------------------------------------- time bins
 
+def start_stored_view(
+    stored: DataFrame,
+    workspace_path: str,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run ``handle(new_first_rows, batch_id)`` for each micro-batch of a stream of stored rows."""
+    columns = [c for c in SCORED_COLUMNS if c in stored.columns]
+    tie = [c for c in STORED_TIE_BREAK if c in stored.columns]
+    firsts = first_seen(stored, "transaction_id", list(FIRST_INSERT_ORDER), tie)
 
-def start_time_bins_stream(stored: DataFrame, workspace_path: str, width_minutes: int = 5, trigger: dict | None = None) -> StreamingQuery:
-    """Per-bin counts, fraud and mean amount, updated every batch; a late row updates its bin."""
-    firsts = first_stored_rows(stored)
-    bins = firsts.groupBy(time_bin(F.col("inserted_at"), width_minutes).alias("bin_start")).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("prediction") == 1.0).alias("fraud_count"),
-        F.avg("amount_src").alias("avg_amount"),
-    )
-    out = _output(workspace_path, "bins")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        handle(new_first_rows(batch, "transaction_id", columns), batch_id)
 
     return (
-        bins.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(workspace_path, "bins"))
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(each)
+        .option("checkpointLocation", _checkpoint(workspace_path, name))
+        .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
+def _checkpoint(workspace_path: str, name: str) -> str:
+    return os.path.join(workspace_path, name, "_checkpoint")
+
+
+def _output(workspace_path: str, name: str) -> str:
+    return os.path.join(workspace_path, name, "data")
+
+
+def _overwrite(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+
+
 def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows of the highest ``batch_id`` folder under ``path``."""
     df = read_table_if_present(spark, path)
@@ -106,28 +126,50 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
     return df.join(F.broadcast(top), df["batch_id"] == top["_top"]).drop("_top", "batch_id")
 
 
+# ---------------------------------------------------------------- time bins
+
+
+def start_time_bins_stream(stored: DataFrame, workspace_path: str, width_minutes: int = 5, trigger: dict | None = None) -> StreamingQuery:
+    """Per-bin counts, fraud and amount sums of each batch's new rows, stored per batch."""
+    out = _output(workspace_path, "bins")
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        partial = rows.groupBy(time_bin(F.col("inserted_at"), width_minutes).alias("bin_start")).agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("prediction") == 1.0).alias("fraud_count"),
+            F.sum("amount_src").alias("amount_sum"),
+            F.count("amount_src").alias("amount_n"),
+        )
+        _overwrite(partial, out, batch_id)
+
+    return start_stored_view(stored, workspace_path, "bins", handle, trigger)
+
+
 def time_bins_table(spark: SparkSession, workspace_path: str) -> DataFrame:
-    return latest_batch(spark, _output(workspace_path, "bins")).orderBy("bin_start")
+    """The bin series: the per-batch partials summed per bin, oldest first."""
+    partials = spark.read.parquet(_output(workspace_path, "bins"))
+    return (
+        partials.groupBy("bin_start")
+        .agg(
+            F.sum("total").cast("long").alias("total"),
+            F.sum("fraud_count").cast("long").alias("fraud_count"),
+            (F.sum("amount_sum") / F.sum("amount_n")).alias("avg_amount"),
+        )
+        .orderBy("bin_start")
+    )
 
 
 # ---------------------------------------------------------------- alerts
 
 
 def start_alerts_stream(stored: DataFrame, workspace_path: str, ttl_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert an expiring alert per flagged transaction as each batch arrives."""
-    alerts = fraud_alerts(first_stored_rows(stored), ttl_seconds)
+    """An expiring alert for each new flagged transaction, written per batch."""
     out = _output(workspace_path, "alerts")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        _overwrite(fraud_alerts(rows, ttl_seconds), out, batch_id)
 
-    return (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(workspace_path, "alerts"))
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
+    return start_stored_view(stored, workspace_path, "alerts", handle, trigger)
 
 
 def alerts_table(spark: SparkSession, workspace_path: str) -> DataFrame:
@@ -142,28 +184,22 @@ def alerts_table(spark: SparkSession, workspace_path: str) -> DataFrame:
 
 def start_feed_stream(stored: DataFrame, workspace_path: str, keep: int = FEED_SIZE, trigger: dict | None = None) -> StreamingQuery:
     """Replace the stored feed after each batch with the newest ``keep`` of the old feed and the batch."""
-    rows = first_stored_rows(stored).select(
-        *FEED_COLUMNS[:-1], triage_action(F.col("prediction"), F.col("fraud_probability")).alias("action")
-    )
     out = _output(workspace_path, "feed")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        feed_rows = rows.select(
+            *FEED_COLUMNS[:-1], triage_action(F.col("prediction"), F.col("fraud_probability")).alias("action")
+        )
         old = read_table_if_present(spark, out)
         previous = None
         if old is not None:
             earlier = old.filter(F.col("batch_id") < batch_id)
             top = earlier.agg(F.max("batch_id").alias("_top"))
             previous = earlier.join(F.broadcast(top), earlier["batch_id"] == top["_top"]).drop("_top", "batch_id")
-        merge_feed(previous, batch, keep).write.mode("overwrite").parquet(batch_path(out, batch_id))
+        _overwrite(merge_feed(previous, feed_rows, keep), out, batch_id)
 
-    return (
-        rows.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(workspace_path, "feed"))
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
+    return start_stored_view(stored, workspace_path, "feed", handle, trigger)
 
 
 def feed_table(spark: SparkSession, workspace_path: str) -> DataFrame:
@@ -179,25 +215,31 @@ CUSTOMER_OUT_SCHEMA = "customer_id string, transaction_count long, total_amount
 
 
 def start_first_rows_stream(stored: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each new transaction id's first stored row to a Parquet sink (exactly once).
+    """Write each batch's new first stored rows for the customer query to read as a stream.
 
-    Other queries read the sink as a stream of stored rows with repeats removed.
+    A replayed batch produces the same rows, so a batch folder that is
+    already complete is left as it is and the reader never sees a row twice.
     """
-    return (
-        first_stored_rows(stored)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", _output(workspace_path, "first_rows"))
-        .option("checkpointLocation", _checkpoint(workspace_path, "first_rows"))
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
+    out = first_rows_path(workspace_path)
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        target = batch_path(out, batch_id)
+        if read_table_if_present(rows.sparkSession, target) is not None:
+            return
+        rows.write.mode("overwrite").parquet(target)
+
+    return start_stored_view(stored, workspace_path, "first_rows", handle, trigger)
 
 
 def first_rows_path(workspace_path: str) -> str:
     return _output(workspace_path, "first_rows")
 
 
+def first_rows_stream(spark: SparkSession, workspace_path: str, schema) -> DataFrame:
+    """The new first stored rows, read as a stream of files from every batch folder."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(first_rows_path(workspace_path))
+
+
 def start_customer_stream(first_rows: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-customer totals kept live from a stream of first stored rows.
 
@@ -300,9 +342,9 @@ def customer_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     )
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to drain its input, raising its error if it failed."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to drain their input, raising a query's error if it failed."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
