@@ -52,14 +52,15 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list) -> DataFrame
     return df.withColumn("_first_rank", F.row_number().over(w)).filter(F.col("_first_rank") == 1).drop("_first_rank")
 
 
-def stored_rows(scored: DataFrame) -> DataFrame:
+def stored_rows(scored: DataFrame, tie_break: list[str] | None = None) -> DataFrame:
     """One row per transaction id: the earliest ``inserted_at``, then ``processed_at``.
 
-    Rows still tied should be copies; if they are not, the remaining columns
-    (NULLs last) decide, so the choice never depends on partitioning.
+    Rows still tied are copies of one insert, so any of them may be kept.
+    Only the two time columns order the rows, so a query still reads just
+    the columns it uses. ``tie_break`` names more columns (NULLs last) to
+    make the pick deterministic when tied rows are not true copies.
     """
-    rest = [c for c in SCORED_COLUMNS if c in scored.columns and c not in ("transaction_id", *FIRST_INSERT_ORDER)]
-    order = [F.col(c).asc_nulls_last() for c in (*FIRST_INSERT_ORDER, *rest)]
+    order = [F.col(c).asc_nulls_last() for c in (*FIRST_INSERT_ORDER, *(tie_break or []))]
     return first_per_key(scored, "transaction_id", order)
 
 
@@ -140,7 +141,7 @@ def write_rebuilt_store(store: DataFrame, path: str) -> DataFrame:
 STORED_ROWS_SQL = """
 stored AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY inserted_at, processed_at, """ + ", ".join(f"{c} ASC NULLS LAST" for c in SCORED_COLUMNS[1:-2]) + """) AS rn
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY inserted_at, processed_at) AS rn
     FROM scored_txns
   ) WHERE rn = 1
 )"""

@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from walletwatch.functions.rules import triage_action
 from walletwatch.operators.alerts import ALERT_COLUMNS, FEED_COLUMNS, FEED_SIZE, fraud_alerts, merge_feed
 from walletwatch.operators.analytics import time_bin
-from walletwatch.sources.store import FIRST_INSERT_ORDER, SCORED_COLUMNS, batch_path, read_table_if_present
+from walletwatch.sources.store import FIRST_INSERT_ORDER, batch_path, read_table_if_present
 
 IDLE_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
@@ -78,7 +79,8 @@ def new_first_rows(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
     )
 
 
-STORED_TIE_BREAK = [c for c in SCORED_COLUMNS if c not in ("transaction_id", *FIRST_INSERT_ORDER)]
+# Columns the live views need from a stored row.
+VIEW_COLUMNS = ["transaction_id", "customer_id", "amount_src", "prediction", "fraud_probability", "processed_at", "inserted_at"]
 
 
 def start_stored_view(
@@ -88,13 +90,15 @@ def start_stored_view(
     handle: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run ``handle(new_first_rows, batch_id)`` for each micro-batch of a stream of stored rows."""
-    columns = [c for c in SCORED_COLUMNS if c in stored.columns]
-    tie = [c for c in STORED_TIE_BREAK if c in stored.columns]
-    firsts = first_seen(stored, "transaction_id", list(FIRST_INSERT_ORDER), tie)
+    """Run ``handle(new_first_rows, batch_id)`` for each micro-batch of a stream of stored rows.
+
+    Only the columns the views use are kept in state.
+    """
+    carry = [c for c in VIEW_COLUMNS if c != "transaction_id" and c not in FIRST_INSERT_ORDER]
+    firsts = first_seen(stored, "transaction_id", list(FIRST_INSERT_ORDER), [], carry=carry)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        handle(new_first_rows(batch, "transaction_id", columns), batch_id)
+        handle(new_first_rows(batch, "transaction_id", VIEW_COLUMNS), batch_id)
 
     return (
         firsts.writeStream.outputMode("update")
@@ -235,8 +239,11 @@ def first_rows_path(workspace_path: str) -> str:
     return _output(workspace_path, "first_rows")
 
 
-def first_rows_stream(spark: SparkSession, workspace_path: str, schema) -> DataFrame:
-    """The new first stored rows, read as a stream of files from every batch folder."""
+def first_rows_stream(spark: SparkSession, workspace_path: str, stored_schema) -> DataFrame:
+    """The new first stored rows (the view columns), read as a stream of files from every batch folder."""
+    from pyspark.sql.types import StructType
+
+    schema = StructType([f for f in stored_schema.fields if f.name in VIEW_COLUMNS])
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(first_rows_path(workspace_path))
 
 
@@ -265,19 +272,32 @@ def start_customer_stream(first_rows: DataFrame, workspace_path: str, trigger: d
         for pdf in pdfs:
             if pdf.empty:
                 continue
-            us = pdf["_us"].astype("int64").to_numpy()
-            frame = pd.DataFrame(
-                {
-                    "bucket": us // width,
-                    "us": us,
-                    "amount": pdf["amount_src"].astype("float64").to_numpy(),
-                    "fraud": (pdf["prediction"].to_numpy() == 1.0).astype("int64"),
-                }
+            us = pdf["_us"].to_numpy(dtype="int64")
+            amount_col = pdf["amount_src"].to_numpy(dtype="float64", na_value=np.nan)
+            fraud_col = (pdf["prediction"].to_numpy(dtype="float64", na_value=np.nan) == 1.0).astype("int64")
+            bucket = us // width
+            order = np.argsort(bucket, kind="stable")
+            bucket, us, amount_col, fraud_col = bucket[order], us[order], amount_col[order], fraud_col[order]
+            keys, starts = np.unique(bucket, return_index=True)
+            sizes = np.diff(np.append(starts, len(bucket)))
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "first": np.minimum.reduceat(us, starts),
+                        "last": np.maximum.reduceat(us, starts),
+                        "n": sizes,
+                        "amount": np.add.reduceat(amount_col, starts),
+                        "fraud": np.add.reduceat(fraud_col, starts),
+                    },
+                    index=keys,
+                )
             )
-            parts.append(frame.groupby("bucket").agg(first=("us", "min"), last=("us", "max"), n=("us", "size"), amount=("amount", "sum"), fraud=("fraud", "sum")))
         if not parts:
             return
-        buckets = pd.concat(parts).groupby(level=0).agg({"first": "min", "last": "max", "n": "sum", "amount": "sum", "fraud": "sum"}).sort_index()
+        buckets = parts[0] if len(parts) == 1 else pd.concat(parts).groupby(level=0).agg(
+            {"first": "min", "last": "max", "n": "sum", "amount": "sum", "fraud": "sum"}
+        )
+        buckets = buckets.sort_index()
         if state.exists:
             count, amount, fraud, last_us = state.get
         else:
