@@ -335,3 +335,39 @@ SELECT transaction_id, prediction, fraud_probability,
        CASE WHEN prediction = 1.0 THEN 'pending' END AS case_status
 FROM stored"""
 )
+
+
+def review_turnaround(stored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per reviewer: decisions, button decisions, and mean and longest minutes from insert to decision.
+
+    Only applied reviews (a decision present) of stored transactions count; a
+    missing reviewer is the default analyst, as in the case view.
+    """
+    applied = reviews.filter(F.col("decision").isNotNull()).select(
+        "transaction_id", "decision", "reviewed_at", F.coalesce(F.col("reviewer"), F.lit(DEFAULT_REVIEWER)).alias("reviewer")
+    )
+    joined = applied.join(stored.select("transaction_id", "inserted_at"), "transaction_id", "inner")
+    minutes = (F.unix_micros("reviewed_at") - F.unix_micros("inserted_at")) / F.lit(60_000_000.0)
+    return joined.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_if(is_button(F.col("decision"))).alias("button_decisions"),
+        F.avg(minutes).alias("mean_minutes"),
+        F.max(minutes).alias("max_minutes"),
+    )
+
+
+REVIEW_TURNAROUND_SQL = (
+    "WITH"
+    + STORED_ROWS_SQL
+    + """,
+r AS (
+  SELECT coalesce(c.reviewer, 'analyst') AS reviewer, c.decision,
+         (epoch_us(c.reviewed_at) - epoch_us(s.inserted_at)) / 60000000.0 AS minutes
+  FROM case_reviews c JOIN stored s ON c.transaction_id = s.transaction_id
+  WHERE c.decision IS NOT NULL
+)
+SELECT reviewer, CAST(count(*) AS BIGINT) AS decisions,
+       CAST(count_if(decision IN ('block', 'alert', 'dismiss')) AS BIGINT) AS button_decisions,
+       avg(minutes) AS mean_minutes, max(minutes) AS max_minutes
+FROM r GROUP BY reviewer"""
+)

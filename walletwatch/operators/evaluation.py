@@ -256,3 +256,68 @@ seg AS (
 )
 SELECT CASE WHEN (SELECT sum(pos) FROM g) > 0 THEN sum(dr * hp) END AS auc_pr FROM seg"""
 )
+
+
+# Thresholds of the sweep, as decimal literals: 0.05 to 0.95 in steps of 0.05.
+SWEEP_THRESHOLDS = ["0.05", "0.10", "0.15", "0.20", "0.25", "0.30", "0.35", "0.40", "0.45", "0.50",
+                    "0.55", "0.60", "0.65", "0.70", "0.75", "0.80", "0.85", "0.90", "0.95"]
+
+
+def threshold_sweep(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
+    """Precision, recall and flagged share if rows above each threshold were flagged.
+
+    One pass: two conditional counts per threshold in a single aggregate, then
+    one output row per threshold. A probability equal to a threshold is not
+    flagged, as with the model's own rule.
+    """
+    rows = labelled(df, label, score)
+    p = F.col(score).cast("double")
+    y = F.col(label) == 1.0
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(y).alias("pos")]
+    for i, t in enumerate(SWEEP_THRESHOLDS):
+        above = (p > F.lit(float(t))) & ~F.isnan(p)
+        aggs += [F.count_if(above).alias(f"f{i}"), F.count_if(above & y).alias(f"tp{i}")]
+    wide = rows.agg(*aggs)
+    per = F.array(
+        *[
+            F.struct(
+                F.lit(float(t)).alias("threshold"),
+                F.col(f"f{i}").alias("flagged"),
+                F.col(f"tp{i}").alias("true_positives"),
+            )
+            for i, t in enumerate(SWEEP_THRESHOLDS)
+        ]
+    )
+    long = wide.select("n", "pos", F.inline(per))
+    return long.select(
+        "threshold",
+        "flagged",
+        "true_positives",
+        (F.col("flagged") - F.col("true_positives")).alias("false_positives"),
+        _ratio(F.col("true_positives"), F.col("flagged")).alias("precision"),
+        _ratio(F.col("true_positives"), F.col("pos")).alias("recall"),
+        (_ratio(F.col("flagged"), F.col("n")) * 100.0).alias("flagged_share"),
+    )
+
+
+THRESHOLD_SWEEP_SQL = (
+    "WITH"
+    + _STORED_LABELLED
+    + """,
+s AS (SELECT * FROM lab WHERE fraud_probability IS NOT NULL),
+t AS (SELECT CAST(x AS DOUBLE) AS threshold FROM (VALUES """
+    + ", ".join(f"({t})" for t in SWEEP_THRESHOLDS)
+    + """) v(x)),
+c AS (
+  SELECT t.threshold,
+         CAST(count_if(s.fraud_probability > t.threshold AND NOT isnan(s.fraud_probability)) AS BIGINT) AS flagged,
+         CAST(count_if(s.fraud_probability > t.threshold AND NOT isnan(s.fraud_probability) AND s.is_fraud = 1.0) AS BIGINT) AS true_positives,
+         count(s.is_fraud) AS n, count_if(s.is_fraud = 1.0) AS pos
+  FROM t LEFT JOIN s ON TRUE GROUP BY t.threshold
+)
+SELECT threshold, flagged, true_positives, flagged - true_positives AS false_positives,
+       CASE WHEN flagged > 0 THEN true_positives / flagged ELSE 0.0 END AS precision,
+       CASE WHEN pos > 0 THEN true_positives / pos ELSE 0.0 END AS recall,
+       CASE WHEN n > 0 THEN flagged * 100.0 / n ELSE 0.0 END AS flagged_share
+FROM c"""
+)

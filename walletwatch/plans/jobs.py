@@ -522,3 +522,14 @@ def customer_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     first_rows = ss.first_rows_stream(spark, ws, stored.schema)
     ss.run_to_end(ss.start_customer_stream(first_rows, ws, trigger=DRAIN))
     return ss.customer_table(spark, ws)
+
+
+# ---------------------------------------------------------------- model and review monitoring
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.threshold_sweep(_stored(spark, data_dir)).orderBy("threshold")
+
+
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.review_turnaround(_stored(spark, data_dir), _reviews(spark, data_dir)).orderBy(F.col("decisions").desc(), "reviewer")
