@@ -88,3 +88,22 @@ def test_empty_store_gives_zero_rows(spark):
     assert tuple(r) == (0, 0, 0.0, 0.0, 0.0, 0.0, 0.0)
     stats = {x.case_status: x["count"] for x in case_stats(apply_case_reviews(empty, _reviews(spark, []))).collect()}
     assert stats == {"pending": 0, "confirmed": 0, "false_positive": 0, "under_review": 0}
+
+
+def test_prior_button_on_one_busy_transaction_matches_plain_scan(spark):
+    import random
+
+    from walletwatch.operators.notices import prior_button_decisions
+
+    rng = random.Random(5)
+    choices = ["block", "alert", "dismiss", "under_review", "escalated"]
+    rows = [(i, "hot" if i % 10 else f"t{i}", rng.choice(choices), T0 + dt.timedelta(seconds=rng.randint(0, 500))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "review_id bigint, transaction_id string, decision string, reviewed_at timestamp")
+    got = {r.review_id: r._prior_button for r in prior_button_decisions(df, partitions=8).collect()}
+    expected = {}
+    last = {}
+    for rid, tid, decision, at in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
+        expected[rid] = last.get(tid)
+        if decision in ("block", "alert", "dismiss"):
+            last[tid] = decision
+    assert got == expected

@@ -82,14 +82,24 @@ def fraud_metrics(matrix: DataFrame) -> DataFrame:
 
 
 def score_counts(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
-    """Positives and negatives per distinct score, with a range bucket for prefix sums."""
+    """Positives and negatives per distinct score, with a range bucket for prefix sums.
+
+    Bucket edges are approximate quantiles of the distinct scores, so each
+    bucket holds about the same number of distinct scores however the
+    scores cluster; only the edges (at most ``SCORE_BUCKETS``) reach the driver.
+    """
+    from pyspark.ml.feature import Bucketizer
+
     s = F.col(score).cast("double")
     grouped = labelled(df, label, score).groupBy(s.alias("score")).agg(
         F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
     )
-    # Scores are probabilities; anything outside [0, 1] lands in the end buckets.
-    bucket = F.least(F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(-1)), F.lit(SCORE_BUCKETS))
-    return grouped.withColumn("bucket", F.when(F.isnan("score"), F.lit(SCORE_BUCKETS + 1)).otherwise(bucket))
+    probs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
+    finite = grouped.filter(~F.isnan("score"))
+    edges = finite.agg(F.percentile_approx("score", probs, 10 * SCORE_BUCKETS).alias("q")).first()["q"] or []
+    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket", handleInvalid="keep")
+    return bucketizer.transform(grouped).withColumn("bucket", F.col("_bucket").cast("int")).drop("_bucket")
 
 
 def with_running_totals(counts: DataFrame, descending: bool) -> DataFrame:

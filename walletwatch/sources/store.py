@@ -74,37 +74,6 @@ def batch_path(store_path: str, batch_id: int) -> str:
     return os.path.join(store_path, f"batch_id={int(batch_id)}")
 
 
-def write_store_batch(batch: DataFrame, store_path: str, batch_id: int, id_col: str = "transaction_id") -> DataFrame:
-    """Append one micro-batch to a store, idempotently.
-
-    Within the batch the first row per id wins; ids already stored by earlier
-    batches are skipped, and the rest of the batch is kept. The batch lands in
-    its own ``batch_id=N`` folder, overwritten on a replay, and that folder is
-    left out of the check against earlier batches so a replay does not drop
-    its own rows.
-    """
-    spark = batch.sparkSession
-    new_rows = batch
-    earlier = earlier_batches(spark, store_path, batch_id)
-    if earlier is not None:
-        new_rows = new_rows.join(earlier.select(id_col).distinct(), id_col, "left_anti")
-    new_rows.write.mode("overwrite").parquet(batch_path(store_path, batch_id))
-    return new_rows
-
-
-def earlier_batches(spark: SparkSession, store_path: str, batch_id: int) -> DataFrame | None:
-    """Rows stored by batches before ``batch_id``, or None when the store is empty.
-
-    Partition discovery turns the ``batch_id=N`` folders into a column, so the
-    filter prunes whole folders. Batches commit in order, so every folder
-    below ``batch_id`` is complete.
-    """
-    stored = read_table_if_present(spark, store_path)
-    if stored is None or "batch_id" not in stored.columns:
-        return None
-    return stored.filter(F.col("batch_id") < F.lit(int(batch_id)))
-
-
 def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
