@@ -112,11 +112,24 @@ def prediction_share(stats: DataFrame) -> DataFrame:
     return pairs.select("label", F.col("count").cast("long"), (F.col("count") * 100.0 / F.col("_total")).alias("share"))
 
 
-def monitor_kpis(stats: DataFrame, cases: DataFrame) -> DataFrame:
-    """The monitor's five figures; pending counts case rows whose status is exactly 'pending'."""
-    pending = cases.agg(F.count_if(F.col("case_status") == F.lit("pending")).alias("pending"))
-    return stats.crossJoin(pending).select(
-        "total_transactions", "total_fraud", F.col("pending").cast("long"), "fraud_rate", "avg_amount"
+def monitor_kpis(cases: DataFrame) -> DataFrame:
+    """The monitor's five figures in one aggregate over the case view.
+
+    ``pending`` counts case rows whose status is exactly 'pending', flagged or not.
+    """
+    flagged = is_flagged(F.col("prediction"))
+    agg = cases.agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if(flagged).alias("total_fraud"),
+        F.count_if(F.col("case_status") == F.lit("pending")).alias("pending"),
+        F.avg("amount_src").alias("avg_amount"),
+    )
+    return agg.select(
+        "total_transactions",
+        "total_fraud",
+        "pending",
+        _rate(F.col("total_fraud"), F.col("total_transactions")).alias("fraud_rate"),
+        F.coalesce(F.col("avg_amount"), F.lit(0.0)).alias("avg_amount"),
     )
 
 

@@ -133,7 +133,7 @@ def prediction_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.monitor_kpis(an.fraud_stats(_stored(spark, data_dir)), _cases(spark, data_dir))
+    return an.monitor_kpis(_cases(spark, data_dir))
 
 
 def triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,15 +190,24 @@ def send_review_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = _stored(spark, data_dir)
-    cases = cs.case_view(stored, _reviews(spark, data_dir))
+    """The operations summary.
+
+    The case view, with the stored columns every section needs, is written
+    once to the workspace and read back, so the store is resolved and the
+    reviews aggregated once; each section then scans only its own columns.
+    """
+    reviews = _reviews(spark, data_dir)
+    cases = cs.case_view(_stored(spark, data_dir), reviews, extra=["channel", "email", "username"])
+    path = fresh_folder(spark, "summary-cases")
+    cases.write.parquet(path)
+    cases = spark.read.parquet(path)
     return summary_report(
-        an.fraud_stats(stored),
+        an.fraud_stats(cases),
         cs.action_counts(cases),
         cs.case_stats(cases),
-        an.fraud_by_channel(stored),
+        an.fraud_by_channel(cases),
         ms.latest_metrics(_runs(spark, data_dir)),
-        nt.notification_stats(nt.review_notices(stored, _reviews(spark, data_dir))),
+        nt.notification_stats(nt.review_notices(cases, reviews)),
     )
 
 
