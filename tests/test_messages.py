@@ -35,6 +35,8 @@ def test_decode_and_quarantine_edge_records(spark):
         b'{"transaction_id": null}',
         b'{"transaction_id": "c", "txn": "\xff\xfe"}',
         b'{"transaction_id": "d"}' + b"\xc3\x28",
+        b'{"transaction_id": "e"} trailing',
+        b'  {"transaction_id": "f"}\n',
     ]
     recs = _records(spark, values)
     good = decode_messages(recs)
@@ -42,7 +44,9 @@ def test_decode_and_quarantine_edge_records(spark):
     assert good.count() + bad.count() == len(values)
     reasons = {r.offset: r.reason for r in bad.collect()}
     assert reasons == {0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json",
-                       6: "missing_id", 7: "missing_id", 8: "missing_id", 9: "not_json", 10: "not_json"}
+                       6: "missing_id", 7: "missing_id", 8: "missing_id", 9: "not_json", 10: "not_json",
+                       11: "not_json"}
+    assert good.filter(F.col("offset") == 12).first().transaction_id == "f"
     row = good.filter(F.col("offset") == 5).first()
     assert row.transaction_id == "bé"
     assert row.new_device == "true"

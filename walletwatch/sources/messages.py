@@ -69,7 +69,8 @@ def _text(value: Column) -> Column:
 def parsed(records: DataFrame) -> DataFrame:
     """Records with ``_text`` (the value as UTF-8 text or NULL), ``_msg`` and ``_reason``."""
     text = _text(F.col("value"))
-    is_object = F.json_object_keys(text).isNotNull()
+    # One JSON object: it parses as an object and nothing but blanks follows its closing brace.
+    is_object = F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
     msg = F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
     tid = msg["transaction_id"]
     reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json")).when(
