@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.sources.store import STORED_ROWS_SQL
 
-SCORE_BUCKETS = 4096
+SCORE_BUCKETS = 1024
 
 
 def labelled(df: DataFrame, label: str = "is_fraud", score: str | None = "fraud_probability") -> DataFrame:
@@ -96,7 +96,7 @@ def score_counts(df: DataFrame, label: str = "is_fraud", score: str = "fraud_pro
     )
     probs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
     finite = grouped.filter(~F.isnan("score"))
-    edges = finite.agg(F.percentile_approx("score", probs, 10 * SCORE_BUCKETS).alias("q")).first()["q"] or []
+    edges = finite.agg(F.percentile_approx("score", probs, 10_000).alias("q")).first()["q"] or []
     splits = [float("-inf"), *sorted(set(edges)), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket", handleInvalid="keep")
     return bucketizer.transform(grouped).withColumn("bucket", F.col("_bucket").cast("int")).drop("_bucket")
@@ -131,39 +131,45 @@ def with_running_totals(counts: DataFrame, descending: bool) -> DataFrame:
     ).withColumns({"prev_pos": F.col("cum_pos") - F.col("pos"), "prev_neg": F.col("cum_neg") - F.col("neg")})
 
 
-def auc_roc(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
-    """Exact ROC area: the share of (fraud, legit) pairs ordered correctly, ties counting half.
+def ranking_metrics(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
+    """Exact ROC and PR areas in one row, from one pass of running totals.
 
-    NULL when either class is absent.
+    ROC: the share of (fraud, legit) pairs ordered correctly, ties counting
+    half. PR: trapezoids over distinct scores from the highest down, the
+    curve starting at recall 0 with the precision of the highest score.
+    Running totals are kept in ascending order; the descending totals the PR
+    curve needs are the class totals minus the ascending ones.
     """
     totals = with_running_totals(score_counts(df, label, score), descending=False)
-    # Negatives strictly below each score are prev_neg in ascending order.
-    agg = totals.agg(
+    class_totals = totals.agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    t = totals.crossJoin(F.broadcast(class_totals))
+    # Descending order: rows with a score >= this one, and those strictly above it.
+    cum_pos = F.col("_p") - F.col("prev_pos")
+    cum_neg = F.col("_n") - F.col("prev_neg")
+    above_pos = F.col("_p") - F.col("cum_pos")
+    above_neg = F.col("_n") - F.col("cum_neg")
+    prec = cum_pos / (cum_pos + cum_neg)
+    prev_prec = F.when(above_pos + above_neg > 0, above_pos / (above_pos + above_neg)).otherwise(prec)
+    agg = t.agg(
         F.sum(F.col("pos") * (F.col("prev_neg") + 0.5 * F.col("neg"))).alias("_wins"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
+        F.sum((F.col("pos") / F.col("_p")) * (prec + prev_prec) / 2.0).alias("_area"),
+        F.first("_p").alias("_p"),
+        F.first("_n").alias("_n"),
     )
     return agg.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc_roc")
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc_roc"),
+        F.when(F.col("_p") > 0, F.col("_area")).alias("auc_pr"),
     )
 
 
-def auc_pr(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
-    """Exact area under the precision-recall curve, trapezoids over distinct scores.
+def auc_roc(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
+    """Exact ROC area; NULL when either class is absent."""
+    return ranking_metrics(df, label, score).select("auc_roc")
 
-    Points run from the highest score down; the curve starts at recall 0 with
-    the precision of the highest score. NULL when there is no positive row.
-    """
-    totals = with_running_totals(score_counts(df, label, score), descending=True)
-    all_pos = totals.agg(F.sum("pos").alias("_p"))
-    prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    prev_prec = F.when(
-        F.col("prev_pos") + F.col("prev_neg") > 0, F.col("prev_pos") / (F.col("prev_pos") + F.col("prev_neg"))
-    ).otherwise(prec)
-    area = totals.crossJoin(F.broadcast(all_pos)).agg(
-        F.sum((F.col("pos") / F.col("_p")) * (prec + prev_prec) / 2.0).alias("_area"), F.first("_p").alias("_p")
-    )
-    return area.select(F.when(F.col("_p") > 0, F.col("_area")).alias("auc_pr"))
+
+def auc_pr(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
+    """Exact area under the precision-recall curve; NULL when there is no positive row."""
+    return ranking_metrics(df, label, score).select("auc_pr")
 
 
 def auc_roc_binned(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability", num_bins: int = 1000) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.functions.features import CATEGORICAL_FEATURES, LABEL, engineer_features
 from walletwatch.functions.rules import triage_action, triage_status
-from walletwatch.operators.evaluation import auc_pr, auc_roc, confusion_matrix, metric_columns
+from walletwatch.operators.evaluation import confusion_matrix, metric_columns, ranking_metrics
 from walletwatch.operators.metrics_store import ALGORITHM, append_metrics, next_version
 from walletwatch.plans import model as mdl
 
@@ -55,11 +55,7 @@ def held_out_metrics(predictions: DataFrame) -> DataFrame:
         F.col("true_positives"), F.col("false_positives"), F.col("true_negatives"), F.col("false_negatives")
     )
     rates = matrix.select("*", *[c.alias(n) for n, c in cols.items()])
-    return (
-        auc_roc(predictions, LABEL, "fraud_probability")
-        .crossJoin(auc_pr(predictions, LABEL, "fraud_probability"))
-        .crossJoin(rates)
-    )
+    return ranking_metrics(predictions, LABEL, "fraud_probability").crossJoin(rates)
 
 
 def train_fraud_model(

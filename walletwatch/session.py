@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove RDD checkpoint files once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -34,23 +36,30 @@ def build_session(master: str | None = None, app_name: str = "walletwatch", conf
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent, as in a local test session, a fresh folder is
-    made under the system temporary directory and recorded in the setting, so
-    later calls in the same session agree.
+    made under the system temporary directory, used as the session's
+    checkpoint directory, and remembered so later calls in the same
+    application agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="walletwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        existing = spark.sparkContext.getCheckpointDir()
+        local = existing or tempfile.mkdtemp(prefix="walletwatch-")
+        if existing is None:
+            spark.sparkContext.setCheckpointDir(local)
+        _LOCAL_ROOTS[app] = local
+    return _LOCAL_ROOTS[app]
 
 
 def workspace(spark: SparkSession, name: str = "workspace") -> str:
