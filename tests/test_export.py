@@ -33,3 +33,22 @@ def test_export_job_returns_newest_flagged(spark, sf001):
     cases = jobs.apply_case_reviews(spark, sf001).filter("prediction = 1.0")
     assert out.count() == min(10_000, cases.count())
     assert out.exceptAll(cases).count() == 0
+
+
+def test_export_types(spark, sf001, scratch):
+    from walletwatch.operators.cases import apply_case_reviews
+    from walletwatch.operators.notices import review_notices
+    from walletwatch.sources.store import stored_rows
+    from walletwatch.tables import read_table
+
+    scored = read_table(spark, sf001, "scored_txns")
+    reviews = read_table(spark, sf001, "case_reviews")
+    cases = apply_case_reviews(scored, reviews)
+    notices = review_notices(stored_rows(scored), reviews)
+    blocked = export_csv(cases, notices, os.path.join(scratch, "b"), export_type="blocked")
+    assert blocked.count() == cases.filter("action = 'blocked'").count()
+    sent = export_csv(cases, notices, os.path.join(scratch, "n"), export_type="notifications", limit=50)
+    assert sent.count() == min(50, notices.count())
+    everything = export_csv(cases, notices, os.path.join(scratch, "a"), export_type="unknown-kind", limit=20)
+    newest = [r.transaction_id for r in cases.orderBy(cases.inserted_at.desc(), "transaction_id").limit(20).collect()]
+    assert sorted(r.transaction_id for r in everything.collect()) == sorted(newest)

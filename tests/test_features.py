@@ -82,3 +82,22 @@ def test_engineer_features_same_on_history_and_stream_shapes(spark, sf001):
     b = feats.select("new_device_flag").collect()
     assert a == b
     assert not math.isnan(feats.agg(F.avg("hour_of_day")).first()[0])
+
+
+def test_csv_history_reads_with_declared_schema(spark, sf001, scratch):
+    import os
+
+    from walletwatch.sources.history import HISTORY_SCHEMA, load_labelled_history
+    from walletwatch.tables import table_path
+
+    parquet = load_labelled_history(spark, table_path(sf001, "txn_history"))
+    path = os.path.join(scratch, "history-csv")
+    parquet.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).option("nullValue", "").csv(path)
+    csv = load_labelled_history(spark, path, fmt="csv")
+    assert csv.schema == HISTORY_SCHEMA
+    assert csv.count() == parquet.count()
+    # Padded and cased text survives: compare the text columns exactly.
+    text = ["transaction_id", "channel", "ip_country", "new_device", "location_mismatch"]
+    assert parquet.select(*text).exceptAll(csv.select(*text)).count() == 0

@@ -64,6 +64,8 @@ def test_views_equal_batch_in_four_batches(spark, scored_files, scratch):
     feed = ss.feed_table(spark, ws)
     assert_same(feed, spark_rows(al.recent_feed(stored, count=200)))
     assert_same(feed.limit(30), spark_rows(al.recent_feed(stored, count=30)))
+    ss.run_to_end(ss.start_counters_stream(_stream_of(spark, staged, scored.schema), ws, trigger=DRAIN))
+    assert_same(ss.counters_table(spark, ws), spark_rows(an.global_counters(stored)))
     ss.run_to_end(ss.start_first_rows_stream(_stream_of(spark, staged, scored.schema), ws, trigger=DRAIN))
     first_rows = ss.first_rows_stream(spark, ws, scored.schema)
     ss.run_to_end(ss.start_customer_stream(first_rows, ws, trigger=DRAIN))

@@ -542,3 +542,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.review_turnaround(_stored(spark, data_dir), _reviews(spark, data_dir)).orderBy(F.col("decisions").desc(), "reviewer")
+
+
+def global_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counters kept from the stream of stored rows; their final values equal the batch counters."""
+    ws = fresh_folder(spark, "counters-stream")
+    ss.run_to_end(ss.start_counters_stream(_stored_stream(spark, data_dir), ws, trigger=DRAIN))
+    return ss.counters_table(spark, ws)

@@ -7,6 +7,7 @@ built by :mod:`walletwatch.functions.features` before the pipeline.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
@@ -163,8 +164,11 @@ def standardize_features(features: DataFrame) -> DataFrame:
 
 def fit_coefficients(features: DataFrame) -> DataFrame:
     """Fit on every labelled row and report the 16 coefficients and the intercept."""
-    rows = labelled_rows(features)
-    model = build_pipeline().fit(rows)
+    rows = labelled_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = build_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
     lr = model.stages[-1]
     coefs = lr.coefficients.toArray().tolist()
     data = [(name, i, float(coefs[i])) for i, name in enumerate(MODEL_INPUTS)]

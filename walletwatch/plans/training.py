@@ -74,9 +74,14 @@ def train_fraud_model(
     features = mdl.labelled_rows(history_features(history)).withColumn("is_test", mdl.is_test_row(F.col("transaction_id")))
     distribution = mdl.class_distribution(features).first()
     log.info("class distribution: %s", distribution.asDict())
-    train = features.filter(~F.col("is_test"))
+    # The fit passes over the training rows once per stage and per solver
+    # iteration; keep them cached for the fit instead of re-deriving features.
+    train = features.filter(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
     test = features.filter(F.col("is_test"))
-    model = mdl.build_pipeline().fit(train)
+    try:
+        model = mdl.build_pipeline().fit(train)
+    finally:
+        train.unpersist()
     predictions = mdl.score(model, test).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = held_out_metrics(predictions).first().asDict()

@@ -212,6 +212,38 @@ def feed_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- global counters
+
+
+def start_counters_stream(stored: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running transaction and fraud counts: each batch stores the counts of its new ids."""
+    out = _output(workspace_path, "counters")
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        counts = rows.agg(
+            F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("prediction") == 1.0).alias("frauds")
+        )
+        _overwrite(counts, out, batch_id)
+
+    return start_stored_view(stored, workspace_path, "counters", handle, trigger)
+
+
+def counters_table(spark: SparkSession, workspace_path: str) -> DataFrame:
+    """The all-time counters: the per-batch counts summed; a replayed batch rewrote its own row."""
+    per_batch = spark.read.parquet(_output(workspace_path, "counters"))
+    totals = per_batch.agg(
+        F.coalesce(F.sum("transactions"), F.lit(0)).cast("long").alias("total_transactions"),
+        F.coalesce(F.sum("frauds"), F.lit(0)).cast("long").alias("total_frauds"),
+    )
+    return totals.select(
+        "total_transactions",
+        "total_frauds",
+        F.when((F.col("total_transactions") > 0) & (F.col("total_frauds") > 0), F.col("total_frauds") * 100.0 / F.col("total_transactions"))
+        .otherwise(F.lit(0.0))
+        .alias("fraud_rate"),
+    )
+
+
 # ---------------------------------------------------------------- customer totals
 
 CUSTOMER_STATE_SCHEMA = "transaction_count long, total_amount double, fraud_count long, last_us long"
