@@ -259,3 +259,40 @@ SELECT CAST(count(*) AS BIGINT) AS total_transactions, CAST(count_if(prediction
             ELSE 0.0 END AS fraud_rate
 FROM stored"""
 )
+
+
+def customer_risk_ranking(stored: DataFrame, limit: int = 100) -> DataFrame:
+    """Customers with the most flagged transactions, for account-level review.
+
+    One partial/final aggregate per customer (a very busy customer costs one
+    row per task before the shuffle), then the top ``limit`` by flagged count,
+    flagged share and customer id. Rows without a customer id are left out.
+    """
+    flagged = is_flagged(F.col("prediction"))
+    per_customer = (
+        stored.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if(flagged).alias("flagged"),
+            F.sum("amount_src").alias("total_amount"),
+            F.max("fraud_probability").alias("max_probability"),
+            F.max("inserted_at").alias("last_seen"),
+        )
+        .withColumn("flagged_share", F.col("flagged") * 100.0 / F.col("transactions"))
+    )
+    return per_customer.orderBy(F.col("flagged").desc(), F.col("flagged_share").desc(), F.col("customer_id")).limit(limit).select(
+        "customer_id", "transactions", "flagged", "flagged_share", "total_amount", "max_probability", "last_seen"
+    )
+
+
+CUSTOMER_RISK_RANKING_SQL = (
+    "WITH"
+    + STORED_ROWS_SQL
+    + """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS transactions, CAST(count_if(prediction = 1.0) AS BIGINT) AS flagged,
+       count_if(prediction = 1.0) * 100.0 / count(*) AS flagged_share, sum(amount_src) AS total_amount,
+       max(fraud_probability) AS max_probability, max(inserted_at) AS last_seen
+FROM stored WHERE customer_id IS NOT NULL GROUP BY customer_id
+ORDER BY flagged DESC, flagged_share DESC, customer_id LIMIT 100"""
+)

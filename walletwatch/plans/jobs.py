@@ -540,6 +540,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.threshold_sweep(_stored(spark, data_dir)).orderBy("threshold")
 
 
+def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.customer_risk_ranking(_stored(spark, data_dir), limit=100)
+
+
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.review_turnaround(_stored(spark, data_dir), _reviews(spark, data_dir)).orderBy(F.col("decisions").desc(), "reviewer")
 
