@@ -131,3 +131,20 @@ def engineer_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame
     label = [label_value(F.col(LABEL)).alias(LABEL)] if LABEL in df.columns else []
     rest = [exprs[c].alias(c) for c in FLAG_FEATURES + TIME_FEATURES]
     return df.select(*cols, *feats, *label, *rest)
+
+
+# Reference SQL (DuckDB) for the flag and number rules over the history table.
+BOOLEAN_FLAGS_SQL = """
+SELECT transaction_id, new_device, location_mismatch,
+       CAST(CASE WHEN upper(new_device) = 'TRUE' THEN 1 ELSE 0 END AS INTEGER) AS new_device_flag,
+       CAST(CASE WHEN upper(location_mismatch) = 'TRUE' THEN 1 ELSE 0 END AS INTEGER) AS location_mismatch_flag
+FROM txn_history"""
+
+NUMERIC_FEATURES_SQL = (
+    "SELECT transaction_id, "
+    + ", ".join(
+        f"coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END, 0.0) AS {c}"
+        for c in NUMERIC_FEATURES
+    )
+    + ", CAST(is_fraud AS DOUBLE) AS is_fraud FROM txn_history"
+)

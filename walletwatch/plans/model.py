@@ -174,3 +174,33 @@ def fit_coefficients(features: DataFrame) -> DataFrame:
     data = [(name, i, float(coefs[i])) for i, name in enumerate(MODEL_INPUTS)]
     data.append(("intercept", len(MODEL_INPUTS), float(lr.intercept)))
     return rows.sparkSession.createDataFrame(data, "feature string, position int, coefficient double")
+
+
+# Reference SQL (DuckDB) over the history table.
+CLASS_DISTRIBUTION_SQL = """
+WITH c AS (SELECT count_if(is_fraud = 1) AS f, count_if(is_fraud = 0) AS l FROM txn_history)
+SELECT CAST(f AS BIGINT) AS fraud_count, CAST(l AS BIGINT) AS legit_count, CAST(f + l AS BIGINT) AS total_count,
+       CASE WHEN f + l > 0 THEN f * 100.0 / (f + l) ELSE 0.0 END AS fraud_pct,
+       CASE WHEN f + l > 0 THEN l * 100.0 / (f + l) ELSE 0.0 END AS legit_pct
+FROM c"""
+
+INDEX_CATEGORIES_SQL = """
+WITH lab AS (SELECT channel, ip_country, kyc_tier FROM txn_history WHERE is_fraud IN (1, 0)),
+stacked AS (
+  SELECT 'channel' AS column_name, channel AS value FROM lab
+  UNION ALL SELECT 'ip_country', ip_country FROM lab
+  UNION ALL SELECT 'kyc_tier', kyc_tier FROM lab
+),
+counted AS (SELECT column_name, value, count(*) AS frequency FROM stacked GROUP BY ALL),
+ranked AS (
+  SELECT column_name, value, CAST(frequency AS BIGINT) AS frequency,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) - 1 AS DOUBLE) AS index
+  FROM counted WHERE value IS NOT NULL
+),
+names AS (SELECT * FROM (VALUES ('channel'), ('ip_country'), ('kyc_tier')) t(column_name))
+SELECT * FROM ranked
+UNION ALL
+SELECT n.column_name, NULL,
+       CAST(coalesce((SELECT frequency FROM counted c WHERE c.column_name = n.column_name AND c.value IS NULL), 0) AS BIGINT),
+       CAST((SELECT count(*) FROM ranked r WHERE r.column_name = n.column_name) AS DOUBLE)
+FROM names n"""

@@ -65,3 +65,9 @@ def load_labelled_history(spark: SparkSession, path: str, fmt: str = "parquet",
     else:
         raw = spark.read.parquet(path)
     return conform(raw)
+
+
+# Reference SQL (DuckDB): the history in the declared column order and types.
+LOAD_LABELLED_HISTORY_SQL = "SELECT " + ", ".join(
+    f"CAST({f.name} AS DOUBLE) AS {f.name}" if isinstance(f.dataType, T.DoubleType) else f.name for f in HISTORY_SCHEMA.fields
+) + " FROM txn_history"
