@@ -148,3 +148,42 @@ NUMERIC_FEATURES_SQL = (
     )
     + ", CAST(is_fraud AS DOUBLE) AS is_fraud FROM txn_history"
 )
+
+# Reference SQL (DuckDB) for the time parts: the same accepted forms, parsed as UTC.
+_TIME_SQL_PARTS = f"""
+parsed AS (
+  SELECT *,
+         CASE WHEN regexp_matches(trim(timestamp), '{EVENT_TIME_PATTERN}') THEN
+           TRY_CAST(regexp_extract(trim(timestamp), '{EVENT_TIME_PATTERN}', 1) || 'T'
+                    || coalesce(nullif(regexp_extract(trim(timestamp), '{EVENT_TIME_PATTERN}', 2), ''), '00:00')
+                    || coalesce(nullif(regexp_extract(trim(timestamp), '{EVENT_TIME_PATTERN}', 3), ''), ':00')
+                    || coalesce(nullif(regexp_extract(trim(timestamp), '{EVENT_TIME_PATTERN}', 4), ''), 'Z') AS TIMESTAMPTZ)
+         END AS _ts
+  FROM txn_history
+)"""
+
+TIME_FEATURES_SQL = (
+    "WITH"
+    + _TIME_SQL_PARTS
+    + """
+SELECT transaction_id, timestamp,
+       CAST(coalesce(hour(_ts), 0) AS INTEGER) AS hour_of_day,
+       CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week
+FROM parsed"""
+)
+
+ENGINEER_FEATURES_SQL = (
+    "WITH"
+    + _TIME_SQL_PARTS
+    + "\nSELECT transaction_id, customer_id, channel, ip_country, kyc_tier, "
+    + ", ".join(
+        f"coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END, 0.0) AS {c}"
+        for c in NUMERIC_FEATURES
+    )
+    + """, CAST(is_fraud AS DOUBLE) AS is_fraud,
+       CAST(CASE WHEN upper(new_device) = 'TRUE' THEN 1 ELSE 0 END AS INTEGER) AS new_device_flag,
+       CAST(CASE WHEN upper(location_mismatch) = 'TRUE' THEN 1 ELSE 0 END AS INTEGER) AS location_mismatch_flag,
+       CAST(coalesce(hour(_ts), 0) AS INTEGER) AS hour_of_day,
+       CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week
+FROM parsed"""
+)
