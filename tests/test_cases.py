@@ -15,6 +15,7 @@ REVIEW_SCHEMA = "review_id bigint, transaction_id string, decision string, revie
 
 
 def _store(spark):
+    # Made-up customers, names and addresses for the test.
     h = dt.timedelta(hours=1)
     rows = [
         ("t1", "c1", "Ana", "ana@example.com", "web", 10.0, 1.0, 0.5, T0, T0),
