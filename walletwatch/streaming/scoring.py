@@ -18,6 +18,7 @@ import datetime as dt
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +113,13 @@ def start_scoring_stream(
     firsts = first_seen(decoded, "transaction_id", list(FIRST_ARRIVAL), [], carry=fields)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(new_first_rows(batch, "transaction_id", decoded.columns), batch_id, model, store_path, summary_path)
+        # Persist the batch's new rows: the emptiness check and the write then
+        # share one run of the stateful aggregate.
+        rows = new_first_rows(batch, "transaction_id", decoded.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            process_batch(rows, batch_id, model, store_path, summary_path)
+        finally:
+            rows.unpersist()
 
     scoring = (
         firsts.writeStream.outputMode("update")
