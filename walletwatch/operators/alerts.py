@@ -7,7 +7,7 @@ so results are reproducible instead of following the wall clock.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletwatch.functions.rules import triage_action
@@ -44,30 +44,28 @@ def fraud_alerts(stored: DataFrame, ttl_seconds: int = ALERT_TTL_SECONDS) -> Dat
     )
 
 
-def clock(stored: DataFrame) -> DataFrame:
-    """One row, one column ``as_of``: the latest insert time of the store."""
-    return stored.agg(F.max("inserted_at").alias("as_of"))
+def clock(stored: DataFrame) -> Column:
+    """The latest insert time of the store, as a scalar subquery evaluated once."""
+    return stored.agg(F.max("inserted_at")).scalar()
 
 
-def alert_count(alerts: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Alerted ids in total, and those still active at ``as_of``.
+def alert_count(alerts: DataFrame, as_of: Column) -> DataFrame:
+    """Alerted ids in total, and those still active at ``as_of`` (a timestamp column or scalar).
 
     ``alerts`` holds one row per id (an upsert keyed by id), so plain counts
-    are distinct counts and no extra shuffle is needed. ``as_of`` is one row.
+    are distinct counts and no extra shuffle is needed.
     """
-    joined = alerts.crossJoin(F.broadcast(as_of))
-    return joined.agg(
+    return alerts.agg(
         F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("expires_at") > F.col("as_of")).alias("active"),
+        F.count_if(F.col("expires_at") > as_of).alias("active"),
     )
 
 
-def recent_alerts(alerts: DataFrame, as_of: DataFrame, count: int = 50) -> DataFrame:
+def recent_alerts(alerts: DataFrame, as_of: Column, count: int = 50) -> DataFrame:
     """The ``count`` newest alerts, then only those not yet expired at ``as_of``."""
     newest = top_rows(alerts, "alerted_at", count)
     return (
-        newest.crossJoin(F.broadcast(as_of))
-        .filter(F.col("expires_at") > F.col("as_of"))
+        newest.filter(F.col("expires_at") > as_of)
         .select(*ALERT_COLUMNS)
         .orderBy(F.col("alerted_at").desc(), "transaction_id")
     )

@@ -138,8 +138,7 @@ def table_counts(scored: DataFrame, model_runs: DataFrame) -> DataFrame:
     store = scored.agg(
         F.count_distinct("transaction_id").alias("transactions"), F.count(F.lit(1)).alias("raw_inserts")
     )
-    metrics = model_runs.agg(F.count(F.lit(1)).alias("model_metrics"))
-    return store.crossJoin(metrics)
+    return store.withColumn("model_metrics", model_runs.agg(F.count(F.lit(1))).scalar())
 
 
 def batch_summary(stored: DataFrame) -> DataFrame:

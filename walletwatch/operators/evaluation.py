@@ -140,9 +140,10 @@ def ranking_metrics(df: DataFrame, label: str = "is_fraud", score: str = "fraud_
     Running totals are kept in ascending order; the descending totals the PR
     curve needs are the class totals minus the ascending ones.
     """
-    totals = with_running_totals(score_counts(df, label, score), descending=False)
-    class_totals = totals.agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    t = totals.crossJoin(F.broadcast(class_totals))
+    counts = score_counts(df, label, score)
+    totals = with_running_totals(counts, descending=False)
+    classes = counts.agg(F.struct(F.sum("pos").alias("p"), F.sum("neg").alias("n"))).scalar()
+    t = totals.withColumns({"_p": classes["p"], "_n": classes["n"]})
     # Descending order: rows with a score >= this one, and those strictly above it.
     cum_pos = F.col("_p") - F.col("prev_pos")
     cum_neg = F.col("_n") - F.col("prev_neg")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALGORITHM = "logistic_regression_elastic_net"
@@ -29,15 +29,12 @@ def next_version(history: DataFrame) -> DataFrame:
     return history.agg((F.coalesce(F.max("version"), F.lit(0)) + 1).cast("long").alias("version"))
 
 
-def versioned_metrics(metrics: DataFrame, history: DataFrame, as_of: DataFrame) -> DataFrame:
-    """A metrics row stamped with the next version and ``saved_at``.
+def versioned_metrics(metrics: DataFrame, history: DataFrame, as_of: Column) -> DataFrame:
+    """A metrics row stamped with the next version and ``saved_at`` = ``as_of``.
 
-    ``metrics`` and ``as_of`` (column ``as_of``) are one-row frames; the
-    version comes from a one-row aggregate of the history, so the joins are
-    one row by one row.
+    The version is a scalar subquery over the history, evaluated once.
     """
-    stamped = metrics.crossJoin(next_version(history)).crossJoin(as_of.select(F.col("as_of").alias("saved_at")))
-    return stamped
+    return metrics.withColumns({"version": next_version(history).scalar(), "saved_at": as_of})
 
 
 def append_metrics(row: DataFrame, table_path: str) -> None:

@@ -332,7 +332,7 @@ def save_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("true_positives"), F.col("false_positives"), F.col("true_negatives"), F.col("false_negatives")
     )
     rates = matrix.select(*[cols[n].alias(n) for n in ("accuracy", "precision", "recall", "f1_score", "fraud_precision", "fraud_recall", "fraud_f1")])
-    metrics = ev.auc_roc(stored).crossJoin(rates)
+    metrics = rates.withColumn("auc_roc", ev.auc_roc(stored).scalar())
     row = ms.versioned_metrics(metrics, _runs(spark, data_dir), al.clock(stored)).select(
         "version",
         "saved_at",

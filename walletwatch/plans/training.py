@@ -55,7 +55,8 @@ def held_out_metrics(predictions: DataFrame) -> DataFrame:
         F.col("true_positives"), F.col("false_positives"), F.col("true_negatives"), F.col("false_negatives")
     )
     rates = matrix.select("*", *[c.alias(n) for n, c in cols.items()])
-    return ranking_metrics(predictions, LABEL, "fraud_probability").crossJoin(rates)
+    areas = ranking_metrics(predictions, LABEL, "fraud_probability").select(F.struct("auc_roc", "auc_pr")).scalar()
+    return rates.withColumns({"auc_roc": areas["auc_roc"], "auc_pr": areas["auc_pr"]})
 
 
 def train_fraud_model(

@@ -126,8 +126,7 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
     df = read_table_if_present(spark, path)
     if df is None:
         return None
-    top = df.agg(F.max("batch_id").alias("_top"))
-    return df.join(F.broadcast(top), df["batch_id"] == top["_top"]).drop("_top", "batch_id")
+    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 # ---------------------------------------------------------------- time bins
@@ -199,8 +198,7 @@ def start_feed_stream(stored: DataFrame, workspace_path: str, keep: int = FEED_S
         previous = None
         if old is not None:
             earlier = old.filter(F.col("batch_id") < batch_id)
-            top = earlier.agg(F.max("batch_id").alias("_top"))
-            previous = earlier.join(F.broadcast(top), earlier["batch_id"] == top["_top"]).drop("_top", "batch_id")
+            previous = earlier.filter(F.col("batch_id") == earlier.agg(F.max("batch_id")).scalar()).drop("batch_id")
         _overwrite(merge_feed(previous, feed_rows, keep), out, batch_id)
 
     return start_stored_view(stored, workspace_path, "feed", handle, trigger)
@@ -381,9 +379,10 @@ def customer_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     df = spark.read.parquet(_output(workspace_path, "customers"))
     w = Window.partitionBy("customer_id").orderBy(F.col("batch_id").desc())
     latest = df.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    as_of = df.agg(F.max("last_us").alias("_as_of"))
-    latest = latest.filter(F.col("customer_id").isNotNull())
-    live = latest.crossJoin(F.broadcast(as_of)).filter(F.col("_as_of") - F.col("last_us") <= F.lit(IDLE_HOURS * _MICROS_PER_HOUR))
+    as_of = df.agg(F.max("last_us")).scalar()
+    live = latest.filter(
+        F.col("customer_id").isNotNull() & (as_of - F.col("last_us") <= F.lit(IDLE_HOURS * _MICROS_PER_HOUR))
+    )
     return live.select(
         "customer_id",
         "transaction_count",
