@@ -139,3 +139,16 @@ def test_train_then_evaluate_agree_and_reload_scores_identically(spark, sf001):
     bad = scored.filter((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1) |
                         ((F.col("fraud_probability") > 0.35) != (F.col("prediction") == 1.0)))
     assert bad.count() == 0
+
+
+def test_random_split_option_trains_too(spark, sf0001, scratch):
+    import os
+
+    from walletwatch.sources.history import load_labelled_history
+    from walletwatch.tables import read_table
+    from walletwatch.plans.training import train_fraud_model
+
+    hist = load_labelled_history(spark, table_path(sf0001, "txn_history"))
+    _, result = train_fraud_model(spark, hist, read_table(spark, sf0001, "model_runs"), os.path.join(scratch, "m"), split="random")
+    r = result.first()
+    assert r.train_size + r.test_size == r.total_count

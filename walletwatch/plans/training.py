@@ -65,30 +65,36 @@ def train_fraud_model(
     model_runs: DataFrame,
     model_path: str,
     metrics_path: str | None = None,
+    split: str = "hash",
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training rows, evaluate on the held-out fifth, save, record the run.
 
     Returns the fitted model and a one-row frame of metrics, sizes and the
     new version. The model directory is overwritten; the metrics row, with
     ``saved_at`` and ``version``, is appended to ``metrics_path`` when given.
+    ``split="hash"`` (the default) holds out rows by a hash of their id, so
+    evaluation can find them again; ``split="random"`` uses an 80/20
+    ``randomSplit`` with seed 42 instead, whose result depends on partitioning.
     """
     features = mdl.labelled_rows(history_features(history)).withColumn("is_test", mdl.is_test_row(F.col("transaction_id")))
     distribution = mdl.class_distribution(features).first()
     log.info("class distribution: %s", distribution.asDict())
     # The fit passes over the training rows once per stage and per solver
     # iteration; keep them cached for the fit instead of re-deriving features.
-    train = features.filter(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
-    test = features.filter(F.col("is_test"))
+    if split == "random":
+        train, test = features.randomSplit([0.8, 0.2], seed=mdl.SPLIT_SEED)
+    else:
+        train, test = features.filter(~F.col("is_test")), features.filter(F.col("is_test"))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = mdl.build_pipeline().fit(train)
+        train_size = train.count()
     finally:
         train.unpersist()
     predictions = mdl.score(model, test).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = held_out_metrics(predictions).first().asDict()
-        sizes = features.agg(
-            F.count_if(~F.col("is_test")).alias("train_size"), F.count_if(F.col("is_test")).alias("test_size")
-        ).first()
+        sizes = {"train_size": train_size, "test_size": predictions.count()}
         version = next_version(model_runs).first()["version"]
     finally:
         predictions.unpersist()
@@ -145,25 +151,42 @@ def load_or_train(
     return model
 
 
+EVALUATION_COLUMNS = [
+    "auc_roc",
+    "auc_pr",
+    "accuracy",
+    "precision",
+    "recall",
+    "f1_score",
+    "fraud_precision",
+    "fraud_recall",
+    "true_positives",
+    "false_positives",
+    "true_negatives",
+    "false_negatives",
+]
+EVALUATION_SCHEMA = (
+    "auc_roc double, auc_pr double, accuracy double, precision double, recall double, f1_score double, "
+    "fraud_precision double, fraud_recall double, true_positives bigint, false_positives bigint, "
+    "true_negatives bigint, false_negatives bigint"
+)
+
+
 def evaluate_saved_model(model: PipelineModel, history: DataFrame) -> DataFrame:
-    """Score the held-out fifth again with a saved model and report twelve metrics."""
+    """Score the held-out fifth again with a saved model and report twelve metrics.
+
+    The held-out predictions are persisted while the metrics are computed
+    (the exact curve areas read them more than once); the one row of
+    metrics is returned as a small frame.
+    """
+    spark = history.sparkSession
     features = mdl.labelled_rows(history_features(history)).filter(mdl.is_test_row(F.col("transaction_id")))
-    predictions = mdl.score(model, features)
-    m = held_out_metrics(predictions)
-    return m.select(
-        "auc_roc",
-        "auc_pr",
-        "accuracy",
-        "precision",
-        "recall",
-        "f1_score",
-        "fraud_precision",
-        "fraud_recall",
-        "true_positives",
-        "false_positives",
-        "true_negatives",
-        "false_negatives",
-    )
+    predictions = mdl.score(model, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = held_out_metrics(predictions).select(*EVALUATION_COLUMNS).first()
+    finally:
+        predictions.unpersist()
+    return spark.createDataFrame([tuple(row)], EVALUATION_SCHEMA)
 
 
 def score_rows(model: PipelineModel, features: DataFrame) -> DataFrame:

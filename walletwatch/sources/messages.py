@@ -112,14 +112,17 @@ def unique_transactions(decoded: DataFrame) -> DataFrame:
     return out.select("transaction_id", "partition", "offset", "broker_time", *[f for f in MESSAGE_FIELDS if f != "transaction_id"])
 
 
-def encode_messages(history: DataFrame, ingestion_time: Column, restamp: bool = False) -> DataFrame:
+def encode_messages(history: DataFrame, ingestion_time: Column, restamp: bool = False, limit: int | None = None) -> DataFrame:
     """Keyed JSON messages for the topic from history rows.
 
     The value holds the 20 history columns under their own names plus
     ``ingestion_time``; NaN is sent as NULL, and NULL fields are left out.
     ``restamp`` replaces the id with a fresh UUID and the event time with the
-    current time, as a producer replaying old data would.
+    current time, as a producer replaying old data would. ``limit`` sends
+    only the first rows, for a short replay; by default every row is sent.
     """
+    if limit is not None:
+        history = history.limit(int(limit))
     cols = []
     for field in HISTORY_SCHEMA.fields:
         c = F.col(field.name)
