@@ -100,7 +100,7 @@ def test_prior_button_on_one_busy_transaction_matches_plain_scan(spark):
     choices = ["block", "alert", "dismiss", "under_review", "escalated"]
     rows = [(i, "hot" if i % 10 else f"t{i}", rng.choice(choices), T0 + dt.timedelta(seconds=rng.randint(0, 500))) for i in range(3000)]
     df = spark.createDataFrame(rows, "review_id bigint, transaction_id string, decision string, reviewed_at timestamp")
-    got = {r.review_id: r._prior_button for r in prior_button_decisions(df, partitions=8).collect()}
+    got = {r.review_id: r._prior_button for r in prior_button_decisions(df, portions=8).collect()}
     expected = {}
     last = {}
     for rid, tid, decision, at in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
