@@ -94,3 +94,25 @@ def test_replay_round_trip(spark, odd):
 def test_decode_counts_on_table(spark, sf001):
     recs = read_table(spark, sf001, "txn_messages")
     assert decode_messages(recs).count() + quarantine_bad_messages(recs).count() == recs.count()
+
+
+def test_split_law_and_first_wins_on_odd_records(spark, odd):
+    recs = read_table(spark, odd, "txn_messages")
+    good, bad = decode_messages(recs), quarantine_bad_messages(recs)
+    assert good.count() + bad.count() == recs.count()
+    assert good.join(bad, ["partition", "offset"], "inner").count() == 0
+    firsts = unique_transactions(good)
+    assert firsts.count() == good.select("transaction_id").distinct().count()
+    # The kept record is the earliest arrival of its id.
+    earliest = good.groupBy("transaction_id").agg(F.min("broker_time").alias("t"))
+    assert firsts.join(earliest, "transaction_id").filter(F.col("broker_time") != F.col("t")).count() == 0
+
+
+def test_subscription_skips_records_already_in_the_topic(spark, sf0001):
+    from walletwatch.streaming.scoring import after_start, start_offsets_at
+
+    recs = read_table(spark, sf0001, "txn_messages")
+    start = recs.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    later = after_start(recs, start_offsets_at(recs, start))
+    assert later.filter(F.col("timestamp") <= F.lit(start)).count() == 0
+    assert later.count() == recs.filter(F.col("timestamp") > F.lit(start)).count()

@@ -52,3 +52,18 @@ def file_stream(
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish keyed messages (``key``, ``value`` text columns) to a topic in one batch write.
+
+    Pairs with :func:`walletwatch.sources.messages.encode_messages` to replay
+    history. Needs the Kafka connector on the classpath.
+    """
+    (
+        messages.selectExpr("CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
