@@ -101,3 +101,51 @@ def test_csv_history_reads_with_declared_schema(spark, sf001, scratch):
     # Padded and cased text survives: compare the text columns exactly.
     text = ["transaction_id", "channel", "ip_country", "new_device", "location_mismatch"]
     assert parquet.select(*text).exceptAll(csv.select(*text)).count() == 0
+
+
+def test_time_parts_match_python_on_generated_text(spark):
+    import datetime as dt
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    instants = st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2040, 12, 31))
+    offsets = st.sampled_from([None, "Z", "+00:00", "+05:30", "-08:00", "+14:00"])
+    shapes = st.sampled_from(["date", "hm", "hms", "frac"])
+    seps = st.sampled_from(["T", " "])
+
+    cases = []
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(instants, offsets, shapes, seps)
+    def collect(moment, offset, shape, sep):
+        cases.append((moment, offset, shape, sep))
+
+    collect()
+    rows, expected = [], []
+    for i, (moment, offset, shape, sep) in enumerate(cases):
+        if shape == "date":
+            text, offset = moment.strftime("%Y-%m-%d"), None
+            local = dt.datetime(moment.year, moment.month, moment.day)
+        elif shape == "hm":
+            text = moment.strftime(f"%Y-%m-%d{sep}%H:%M")
+            local = moment.replace(second=0, microsecond=0)
+        elif shape == "hms":
+            text = moment.strftime(f"%Y-%m-%d{sep}%H:%M:%S")
+            local = moment.replace(microsecond=0)
+        else:
+            text = moment.strftime(f"%Y-%m-%d{sep}%H:%M:%S.%f")
+            local = moment
+        shift = dt.timedelta(0)
+        if offset and offset != "Z":
+            sign = 1 if offset[0] == "+" else -1
+            shift = sign * dt.timedelta(hours=int(offset[1:3]), minutes=int(offset[4:6]))
+        if offset:
+            text += offset
+        utc = local - shift
+        rows.append((str(i), text))
+        expected.append((utc.hour, utc.isoweekday() % 7 + 1))
+    df = spark.createDataFrame(rows, "transaction_id string, timestamp string")
+    got = {int(r.transaction_id): (r.hour_of_day, r.day_of_week) for r in with_time_features(df).collect()}
+    for i, want in enumerate(expected):
+        assert got[i] == want, (rows[i], got[i], want)

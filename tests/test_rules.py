@@ -50,3 +50,18 @@ def test_money_rounds_exact_binary_half_even(spark):
     df = spark.createDataFrame([(0.125,), (2.675,), (1234567.895,), (-12.5,), (1234.5,)], "a double")
     got = [r.t for r in df.select(money_text(F.col("a")).alias("t")).collect()]
     assert got == ["$0.12", "$2.67", "$1,234,567.90", "$-12.50", "$1,234.50"]
+
+
+def test_money_and_fixed_text_match_python_formatting(spark):
+    import random
+
+    from walletwatch.functions.text import fixed_text
+
+    rng = random.Random(11)
+    values = [round(rng.uniform(-1e7, 1e7), rng.randint(0, 4)) for _ in range(2000)]
+    values += [rng.random() for _ in range(1000)] + [0.125, 2.675, 1234567.895, 0.005, 1.005, -0.0]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    got = df.select("a", money_text(F.col("a")).alias("m"), fixed_text(F.col("a"), 3).alias("f")).collect()
+    for r in got:
+        assert r.m == "$" + f"{r.a:,.2f}", r
+        assert r.f == f"{r.a:.3f}", r
