@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletwatch.functions.rules import (
-    BUTTON_EFFECTS,
     button_action,
     button_status,
     flag_reasons,

@@ -48,7 +48,8 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if os.path.isfile(path):
+        # A single table file: stream its folder, keeping only that file.
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
