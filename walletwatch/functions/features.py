@@ -187,3 +187,8 @@ ENGINEER_FEATURES_SQL = (
        CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week
 FROM parsed"""
 )
+
+
+def event_time_parts_sql(table: str) -> str:
+    """DuckDB CTE body adding ``_ts`` (the parsed event time) to ``table``, with the same accepted forms."""
+    return _TIME_SQL_PARTS.replace("FROM txn_history", f"FROM {table}")

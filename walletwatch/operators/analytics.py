@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletwatch.functions.features import day_of_week, event_time_parts_sql, hour_of_day, parse_event_time
 from walletwatch.functions.rules import is_flagged, triage_action
 from walletwatch.sources.store import STORED_ROWS_SQL
 
@@ -295,3 +296,31 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS transactions, CAST(count_if(pred
 FROM stored WHERE customer_id IS NOT NULL GROUP BY customer_id
 ORDER BY flagged DESC, flagged_share DESC, customer_id LIMIT 100"""
 )
+
+
+def fraud_by_hour(stored: DataFrame) -> DataFrame:
+    """Stored rows and flagged rows per event hour and weekday, the model's two time inputs.
+
+    Event time is read with the feature rules, so unreadable times fall in
+    hour 0, weekday 0, as they do for the model.
+    """
+    ts = parse_event_time(F.col("timestamp"))
+    agg = stored.groupBy(hour_of_day(ts).alias("hour_of_day"), day_of_week(ts).alias("day_of_week")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(is_flagged(F.col("prediction"))).alias("fraud_count")
+    )
+    return agg.select(
+        "hour_of_day", "day_of_week", "total", "fraud_count", _rate(F.col("fraud_count"), F.col("total")).alias("fraud_rate")
+    ).orderBy("day_of_week", "hour_of_day")
+
+
+FRAUD_BY_HOUR_SQL = (
+    "WITH"
+    + STORED_ROWS_SQL
+    + ","
+    + event_time_parts_sql("stored")
+    + """
+SELECT CAST(coalesce(hour(_ts), 0) AS INTEGER) AS hour_of_day, CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week,
+       CAST(count(*) AS BIGINT) AS total, CAST(count_if(prediction = 1.0) AS BIGINT) AS fraud_count,
+       count_if(prediction = 1.0) * 100.0 / count(*) AS fraud_rate
+FROM parsed GROUP BY 1, 2 ORDER BY 2, 1"""
+)

@@ -542,6 +542,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.threshold_sweep(_stored(spark, data_dir)).orderBy("threshold")
 
 
+def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.fraud_by_hour(_stored(spark, data_dir))
+
+
 def customer_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.customer_risk_ranking(_stored(spark, data_dir), limit=100)
 
