@@ -7,16 +7,19 @@ and last seen, so a batch's new ids are those first and last seen in that
 batch. This runs in the JVM with its state in the checkpoint. Each batch of
 new first rows then updates the view:
 
-* time bins: the batch's partial bin aggregates are stored per batch and the
-  view sums them, so a row arriving after its bin was reported updates it;
+* time bins: running per-bin sums, the previous version plus the batch's new
+  rows, so a row arriving after its bin was reported updates it;
 * fraud alerts: one per new flagged id, appended per batch, so the append is
   the upsert;
 * the live feed: the newest 200 of the old feed and the batch;
+* counters: running totals of transactions and flagged fraud;
 * customer totals: a second query reads the new first rows and keeps keyed
   state per customer, reset by a 24-hour idle gap and expiring by event time.
 
-All writes go to a ``batch_id=N`` folder that a replay of batch N rewrites
-with the same rows, and a restart resumes from the checkpoint.
+Append-style outputs (alerts, first rows, customer updates) go to a
+``batch_id=N`` folder that a replay of batch N rewrites with the same rows;
+running views (bins, feed, counters) keep two versions in alternating slots,
+each built from the previous one. A restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -121,19 +124,54 @@ def _overwrite(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the highest ``batch_id`` folder under ``path``."""
-    df = read_table_if_present(spark, path)
+def _slot_version(spark: SparkSession, path: str, slot: int, below: int | None) -> int | None:
+    """The version held in one slot (older than ``below`` when given), read from its version column."""
+    df = read_table_if_present(spark, os.path.join(path, f"slot={slot}"))
     if df is None:
         return None
-    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
+    if below is not None:
+        df = df.filter(F.col("version") < F.lit(int(below)))
+    return df.agg(F.max("version")).first()[0]
+
+
+def _previous_version(spark: SparkSession, path: str, batch_id: int) -> tuple[DataFrame | None, int]:
+    """The newest version older than ``batch_id`` and the slot to write the next one into.
+
+    A running view keeps two versions in two slots. The next version always
+    goes into the slot that does not hold the one it is built from, so the
+    source is never overwritten while it is read, a failed or replayed batch
+    rebuilds from the same source, and reads list two folders however long
+    the stream runs.
+    """
+    versions = {slot: _slot_version(spark, path, slot, batch_id) for slot in (0, 1)}
+    held = {slot: v for slot, v in versions.items() if v is not None}
+    if not held:
+        return None, 0
+    source = max(held, key=held.get)
+    df = spark.read.parquet(os.path.join(path, f"slot={source}"))
+    return df.filter(F.col("version") == F.lit(held[source])).drop("version"), 1 - source
+
+
+def _write_version(df: DataFrame, path: str, slot: int, batch_id: int) -> None:
+    df.withColumn("version", F.lit(int(batch_id))).write.mode("overwrite").parquet(os.path.join(path, f"slot={slot}"))
+
+
+def _read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a two-slot running view."""
+    versions = {slot: _slot_version(spark, path, slot, None) for slot in (0, 1)}
+    held = {slot: v for slot, v in versions.items() if v is not None}
+    if not held:
+        return None
+    source = max(held, key=held.get)
+    df = spark.read.parquet(os.path.join(path, f"slot={source}"))
+    return df.filter(F.col("version") == F.lit(held[source])).drop("version")
 
 
 # ---------------------------------------------------------------- time bins
 
 
 def start_time_bins_stream(stored: DataFrame, workspace_path: str, width_minutes: int = 5, trigger: dict | None = None) -> StreamingQuery:
-    """Per-bin counts, fraud and amount sums of each batch's new rows, stored per batch."""
+    """Running per-bin counts, fraud and amount sums: the previous bins plus each batch's new rows."""
     out = _output(workspace_path, "bins")
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -143,23 +181,25 @@ def start_time_bins_stream(stored: DataFrame, workspace_path: str, width_minutes
             F.sum("amount_src").alias("amount_sum"),
             F.count("amount_src").alias("amount_n"),
         )
-        _overwrite(partial, out, batch_id)
+        previous, slot = _previous_version(rows.sparkSession, out, batch_id)
+        merged = partial if previous is None else previous.unionByName(partial)
+        running = merged.groupBy("bin_start").agg(
+            F.sum("total").cast("long").alias("total"),
+            F.sum("fraud_count").cast("long").alias("fraud_count"),
+            F.sum("amount_sum").alias("amount_sum"),
+            F.sum("amount_n").cast("long").alias("amount_n"),
+        )
+        _write_version(running, out, slot, batch_id)
 
     return start_stored_view(stored, workspace_path, "bins", handle, trigger)
 
 
 def time_bins_table(spark: SparkSession, workspace_path: str) -> DataFrame:
-    """The bin series: the per-batch partials summed per bin, oldest first."""
-    partials = spark.read.parquet(_output(workspace_path, "bins"))
-    return (
-        partials.groupBy("bin_start")
-        .agg(
-            F.sum("total").cast("long").alias("total"),
-            F.sum("fraud_count").cast("long").alias("fraud_count"),
-            (F.sum("amount_sum") / F.sum("amount_n")).alias("avg_amount"),
-        )
-        .orderBy("bin_start")
-    )
+    """The bin series as of the latest batch, oldest first."""
+    bins = _read_version(spark, _output(workspace_path, "bins"))
+    return bins.select(
+        "bin_start", "total", "fraud_count", (F.col("amount_sum") / F.col("amount_n")).alias("avg_amount")
+    ).orderBy("bin_start")
 
 
 # ---------------------------------------------------------------- alerts
@@ -194,18 +234,14 @@ def start_feed_stream(stored: DataFrame, workspace_path: str, keep: int = FEED_S
         feed_rows = rows.select(
             *FEED_COLUMNS[:-1], triage_action(F.col("prediction"), F.col("fraud_probability")).alias("action")
         )
-        old = read_table_if_present(spark, out)
-        previous = None
-        if old is not None:
-            earlier = old.filter(F.col("batch_id") < batch_id)
-            previous = earlier.filter(F.col("batch_id") == earlier.agg(F.max("batch_id")).scalar()).drop("batch_id")
-        _overwrite(merge_feed(previous, feed_rows, keep), out, batch_id)
+        previous, slot = _previous_version(spark, out, batch_id)
+        _write_version(merge_feed(previous, feed_rows, keep), out, slot, batch_id)
 
     return start_stored_view(stored, workspace_path, "feed", handle, trigger)
 
 
 def feed_table(spark: SparkSession, workspace_path: str) -> DataFrame:
-    return latest_batch(spark, _output(workspace_path, "feed")).select(*FEED_COLUMNS).orderBy(
+    return _read_version(spark, _output(workspace_path, "feed")).select(*FEED_COLUMNS).orderBy(
         F.col("inserted_at").desc(), "transaction_id"
     )
 
@@ -221,15 +257,20 @@ def start_counters_stream(stored: DataFrame, workspace_path: str, trigger: dict
         counts = rows.agg(
             F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("prediction") == 1.0).alias("frauds")
         )
-        _overwrite(counts, out, batch_id)
+        previous, slot = _previous_version(rows.sparkSession, out, batch_id)
+        merged = counts if previous is None else previous.unionByName(counts)
+        running = merged.agg(
+            F.sum("transactions").cast("long").alias("transactions"), F.sum("frauds").cast("long").alias("frauds")
+        )
+        _write_version(running, out, slot, batch_id)
 
     return start_stored_view(stored, workspace_path, "counters", handle, trigger)
 
 
 def counters_table(spark: SparkSession, workspace_path: str) -> DataFrame:
-    """The all-time counters: the per-batch counts summed; a replayed batch rewrote its own row."""
-    per_batch = spark.read.parquet(_output(workspace_path, "counters"))
-    totals = per_batch.agg(
+    """The all-time counters as of the latest batch; a replayed batch rebuilt them from the previous version."""
+    running = _read_version(spark, _output(workspace_path, "counters"))
+    totals = running.agg(
         F.coalesce(F.sum("transactions"), F.lit(0)).cast("long").alias("total_transactions"),
         F.coalesce(F.sum("frauds"), F.lit(0)).cast("long").alias("total_frauds"),
     )
