@@ -109,8 +109,8 @@ def case_stats(cases: DataFrame) -> DataFrame:
     counted = flagged.groupBy(F.coalesce(F.col("case_status"), F.lit("pending")).alias("case_status")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    spark = cases.sparkSession
-    known = spark.createDataFrame([(s, 0) for s in KNOWN_STATUSES], "case_status string, count bigint")
+    zeros = F.array(*[F.struct(F.lit(s).alias("case_status"), F.lit(0).cast("long").alias("count")) for s in KNOWN_STATUSES])
+    known = cases.sparkSession.range(1).select(F.inline(zeros))
     return counted.unionByName(known).groupBy("case_status").agg(F.sum("count").cast("long").alias("count"))
 
 

@@ -130,7 +130,7 @@ def index_categories(features: DataFrame) -> DataFrame:
     w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
     ranked = seen.withColumn("index", (F.row_number().over(w) - 1).cast("double"))
     distinct = seen.groupBy("column_name").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    names = rows.sparkSession.createDataFrame([(c,) for c in CATEGORICAL_FEATURES], "column_name string")
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in CATEGORICAL_FEATURES])).alias("column_name"))
     nulls = (
         names.join(counts.filter(F.col("value").isNull()), "column_name", "left")
         .join(distinct, "column_name", "left")
