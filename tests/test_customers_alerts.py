@@ -67,3 +67,34 @@ def test_histogram_edges(spark):
     rows = [(f"t{i}", "c", 1.0, 0.0, p, T0, T0) for i, p in enumerate(ps)]
     got = {r.bucket: r["count"] for r in probability_histogram(_rows(spark, rows)).collect()}
     assert got == {"0.0": 1, "0.8": 1, "0.9": 1, "0.1": 1, "other": 4}
+
+
+def test_sessions_match_a_plain_gap_scan_on_generated_gaps(spark):
+    import random
+
+    rng = random.Random(3)
+    us = dt.timedelta(microseconds=1)
+    gaps = [dt.timedelta(hours=1), dt.timedelta(hours=23), dt.timedelta(hours=24), dt.timedelta(hours=24) + us,
+            dt.timedelta(hours=24) - us, dt.timedelta(hours=25), dt.timedelta(hours=47), dt.timedelta(seconds=1)]
+    rows = []
+    for c in range(40):
+        t = T0 + dt.timedelta(minutes=rng.randint(0, 3000))
+        for i in range(rng.randint(1, 30)):
+            rows.append((f"c{c}-{i}", f"c{c}", float(rng.randint(1, 100)), 1.0 if rng.random() < 0.2 else 0.0, 0.5, t, t))
+            t = t + rng.choice(gaps)
+    df = _rows(spark, rows)
+    as_of = max(r[5] for r in rows)
+    expected = {}
+    by_customer = {}
+    for r in rows:
+        by_customer.setdefault(r[1], []).append(r)
+    for cid, items in by_customer.items():
+        items.sort(key=lambda r: r[5])
+        session = [items[0]]
+        for prev, cur in zip(items, items[1:]):
+            session = session + [cur] if cur[5] - prev[5] <= dt.timedelta(hours=24) else [cur]
+        last = session[-1][5]
+        if as_of - last <= dt.timedelta(hours=24):
+            expected[cid] = (len(session), sum(r[2] for r in session), sum(1 for r in session if r[3] == 1.0))
+    got = {r.customer_id: (r.transaction_count, r.total_amount, r.fraud_count) for r in customer_stats(df).collect()}
+    assert got == expected

@@ -119,3 +119,30 @@ def test_scoring_stream_restart_replay_and_batch_agreement(spark, sf0001, scratc
     assert quarantined == jobs.quarantine_bad_messages(spark, sf0001).count()
     summary = spark.read.parquet(os.path.join(ws, "batches")).agg(F.sum("total")).first()[0]
     assert summary == out.count()
+
+
+def test_customer_stream_matches_batch_on_generated_gaps(spark, scratch):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(9)
+    t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    gaps = [dt.timedelta(hours=1), dt.timedelta(hours=24), dt.timedelta(hours=24, microseconds=1), dt.timedelta(hours=30)]
+    rows = []
+    for c in range(25):
+        t = t0 + dt.timedelta(minutes=rng.randint(0, 2000))
+        for i in range(rng.randint(1, 20)):
+            rows.append((f"c{c}-{i}", f"c{c}", float(rng.randint(1, 50)), 1.0 if rng.random() < 0.3 else 0.0, 0.5, t, t))
+            t = t + rng.choice(gaps)
+    schema = "transaction_id string, customer_id string, amount_src double, prediction double, fraud_probability double, inserted_at timestamp, processed_at timestamp"
+    df = spark.createDataFrame(rows, schema)
+    staged = os.path.join(scratch, "gen")
+    ranked = df.withColumn("_p", F.ntile(5).over(Window.orderBy("inserted_at")))
+    for i in range(1, 6):
+        ranked.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(staged, f"part-{i}"))
+    ws = os.path.join(scratch, "ws-gen")
+    ss.run_to_end(ss.start_first_rows_stream(_stream_of(spark, staged, df.schema), ws, trigger=DRAIN))
+    ss.run_to_end(ss.start_customer_stream(ss.first_rows_stream(spark, ws, df.schema), ws, trigger=DRAIN))
+    assert_same(ss.customer_table(spark, ws), spark_rows(cu.customer_stats(df)))
