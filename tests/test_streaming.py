@@ -81,6 +81,8 @@ def test_views_survive_restart_and_replay(spark, scored_files, scratch):
     _stage(staged, incoming, names[:2])
     ss.run_to_end(ss.start_time_bins_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
     ss.run_to_end(ss.start_alerts_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
+    ss.run_to_end(ss.start_first_rows_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
+    ss.run_to_end(ss.start_customer_stream(ss.first_rows_stream(spark, ws, scored.schema), ws, trigger=DRAIN))
     _stage(staged, incoming, names[2:])
     # Forget the last commit: the restarted query runs that batch again.
     _forget_last_commit(os.path.join(ws, "alerts", "_checkpoint", "commits"))
@@ -88,6 +90,9 @@ def test_views_survive_restart_and_replay(spark, scored_files, scratch):
     ss.run_to_end(ss.start_time_bins_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
     ss.run_to_end(ss.start_alerts_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
     assert_same(ss.time_bins_table(spark, ws), spark_rows(an.transactions_over_time(stored)))
+    ss.run_to_end(ss.start_first_rows_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
+    ss.run_to_end(ss.start_customer_stream(ss.first_rows_stream(spark, ws, scored.schema), ws, trigger=DRAIN))
+    assert_same(ss.customer_table(spark, ws), spark_rows(cu.customer_stats(stored)))
     assert_same(ss.alerts_table(spark, ws), spark_rows(al.fraud_alerts(stored)))
 
 
