@@ -167,8 +167,8 @@ TIME_FEATURES_SQL = (
     + _TIME_SQL_PARTS
     + """
 SELECT transaction_id, timestamp,
-       CAST(coalesce(hour(_ts), 0) AS INTEGER) AS hour_of_day,
-       CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week
+       CAST(coalesce(hour(_ts AT TIME ZONE 'UTC'), 0) AS INTEGER) AS hour_of_day,
+       CAST(coalesce(dayofweek(_ts AT TIME ZONE 'UTC') + 1, 0) AS INTEGER) AS day_of_week
 FROM parsed"""
 )
 
@@ -183,8 +183,8 @@ ENGINEER_FEATURES_SQL = (
     + """, CAST(is_fraud AS DOUBLE) AS is_fraud,
        CAST(CASE WHEN upper(new_device) = 'TRUE' THEN 1 ELSE 0 END AS INTEGER) AS new_device_flag,
        CAST(CASE WHEN upper(location_mismatch) = 'TRUE' THEN 1 ELSE 0 END AS INTEGER) AS location_mismatch_flag,
-       CAST(coalesce(hour(_ts), 0) AS INTEGER) AS hour_of_day,
-       CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week
+       CAST(coalesce(hour(_ts AT TIME ZONE 'UTC'), 0) AS INTEGER) AS hour_of_day,
+       CAST(coalesce(dayofweek(_ts AT TIME ZONE 'UTC') + 1, 0) AS INTEGER) AS day_of_week
 FROM parsed"""
 )
 

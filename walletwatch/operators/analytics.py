@@ -200,7 +200,7 @@ TRANSACTIONS_OVER_TIME_SQL = (
 binned AS (
   SELECT *, epoch_us(inserted_at) AS us FROM stored
 )
-SELECT make_timestamp(us - (((us - 946684800000000) % 300000000) + 300000000) % 300000000)::TIMESTAMPTZ AS bin_start,
+SELECT to_timestamp(0) + to_microseconds(us - (((us - 946684800000000) % 300000000) + 300000000) % 300000000) AS bin_start,
        CAST(count(*) AS BIGINT) AS total, CAST(count_if(prediction = 1.0) AS BIGINT) AS fraud_count,
        avg(amount_src) AS avg_amount
 FROM binned GROUP BY 1 ORDER BY 1"""
@@ -319,7 +319,7 @@ FRAUD_BY_HOUR_SQL = (
     + ","
     + event_time_parts_sql("stored")
     + """
-SELECT CAST(coalesce(hour(_ts), 0) AS INTEGER) AS hour_of_day, CAST(coalesce(dayofweek(_ts) + 1, 0) AS INTEGER) AS day_of_week,
+SELECT CAST(coalesce(hour(_ts AT TIME ZONE 'UTC'), 0) AS INTEGER) AS hour_of_day, CAST(coalesce(dayofweek(_ts AT TIME ZONE 'UTC') + 1, 0) AS INTEGER) AS day_of_week,
        CAST(count(*) AS BIGINT) AS total, CAST(count_if(prediction = 1.0) AS BIGINT) AS fraud_count,
        count_if(prediction = 1.0) * 100.0 / count(*) AS fraud_rate
 FROM parsed GROUP BY 1, 2 ORDER BY 2, 1"""
