@@ -296,32 +296,28 @@ def recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- metrics of stored predictions
 
 
-def _labelled_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir)
-
-
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.auc_roc(_labelled_stored(spark, data_dir))
+    return ev.auc_roc(_stored(spark, data_dir))
 
 
 def auc_roc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.auc_roc_binned(_labelled_stored(spark, data_dir))
+    return ev.auc_roc_binned(_stored(spark, data_dir))
 
 
 def auc_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.auc_pr(_labelled_stored(spark, data_dir))
+    return ev.auc_pr(_stored(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.confusion_matrix(_labelled_stored(spark, data_dir))
+    return ev.confusion_matrix(_stored(spark, data_dir))
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.weighted_metrics(ev.confusion_matrix(_labelled_stored(spark, data_dir)))
+    return ev.weighted_metrics(ev.confusion_matrix(_stored(spark, data_dir)))
 
 
 def fraud_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.fraud_metrics(ev.confusion_matrix(_labelled_stored(spark, data_dir)))
+    return ev.fraud_metrics(ev.confusion_matrix(_stored(spark, data_dir)))
 
 
 def save_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
