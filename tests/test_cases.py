@@ -108,3 +108,33 @@ def test_prior_button_on_one_busy_transaction_matches_plain_scan(spark):
         if decision in ("block", "alert", "dismiss"):
             last[tid] = decision
     assert got == expected
+
+
+def test_queue_status_filter_and_listing_defaults(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from walletwatch.operators.cases import REASON_INPUTS, case_queue, case_view, query_transactions
+    from walletwatch.tables import read_table
+
+    scored = read_table(spark, sf001, "scored_txns")
+    reviews = read_table(spark, sf001, "case_reviews")
+    cases = case_view(stored_rows(scored), reviews, extra=REASON_INPUTS)
+    flagged = cases.filter("prediction = 1.0").count()
+    assert case_queue(cases, status=None, limit=10_000).count() == flagged
+    assert case_queue(cases, status="all", limit=10_000).count() == flagged
+    confirmed = case_queue(cases, status="confirmed", limit=10_000)
+    assert confirmed.filter(F.col("case_status") != "confirmed").count() == 0
+    listing = query_transactions(cases).collect()
+    assert len(listing) == 100
+    times = [r.inserted_at for r in listing]
+    assert times == sorted(times, reverse=True)
+
+
+def test_empty_inputs_give_no_share_and_no_latest_run(spark):
+    from walletwatch.operators.analytics import fraud_stats, prediction_share
+    from walletwatch.operators.metrics_store import latest_metrics
+
+    empty = _store(spark).limit(0)
+    assert prediction_share(fraud_stats(empty)).count() == 0
+    runs = spark.createDataFrame([], "run_id string, version bigint, saved_at timestamp")
+    assert latest_metrics(runs).count() == 0
