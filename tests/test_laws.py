@@ -60,3 +60,16 @@ def test_unknown_reviews_change_nothing(spark, sf001):
     a = case_view(stored_rows(scored), reviews)
     b = case_view(stored_rows(scored), known)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_case_view_join_reuses_the_dedupe_partitioning(spark, sf0001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.apply_case_reviews(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    # One shuffle per side, both on the transaction id: the join adds none of its own.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and all("transaction_id" in line for line in exchanges)
