@@ -324,3 +324,45 @@ SELECT CAST(coalesce(hour(_ts AT TIME ZONE 'UTC'), 0) AS INTEGER) AS hour_of_day
        count_if(prediction = 1.0) * 100.0 / count(*) AS fraud_rate
 FROM parsed GROUP BY 1, 2 ORDER BY 2, 1"""
 )
+
+
+# 2000-01-03T00:00:00Z (a Monday) in microseconds: weekly bins start on Mondays.
+MONDAY_ORIGIN_MICROS = 946_857_600_000_000
+
+
+def weekly_score_drift(stored: DataFrame) -> DataFrame:
+    """Per week of insert time (Monday to Sunday, UTC): rows, mean probability, flagged share, labelled fraud share.
+
+    A model whose scores drift shows a moving mean probability or flagged
+    share while the labelled fraud share stays put.
+    """
+    week = time_bin(F.col("inserted_at"), width_minutes=7 * 24 * 60, origin_micros=MONDAY_ORIGIN_MICROS)
+    labelled = F.col("is_fraud").isin(1.0, 0.0)
+    agg = stored.groupBy(week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.avg("fraud_probability").alias("mean_probability"),
+        F.count_if(is_flagged(F.col("prediction"))).alias("_flagged"),
+        F.count_if(labelled).alias("_labelled"),
+        F.count_if(labelled & (F.col("is_fraud") == 1.0)).alias("_fraud"),
+    )
+    return agg.select(
+        "week_start",
+        "total",
+        "mean_probability",
+        _rate(F.col("_flagged"), F.col("total")).alias("flagged_share"),
+        _rate(F.col("_fraud"), F.col("_labelled")).alias("labelled_fraud_share"),
+    ).orderBy("week_start")
+
+
+WEEKLY_SCORE_DRIFT_SQL = (
+    "WITH"
+    + STORED_ROWS_SQL
+    + """,
+w AS (SELECT *, epoch_us(inserted_at) AS us FROM stored)
+SELECT to_timestamp(0) + to_microseconds(us - (((us - 946857600000000) % 604800000000) + 604800000000) % 604800000000) AS week_start,
+       CAST(count(*) AS BIGINT) AS total, avg(fraud_probability) AS mean_probability,
+       count_if(prediction = 1.0) * 100.0 / count(*) AS flagged_share,
+       CASE WHEN count_if(is_fraud IN (1.0, 0.0)) > 0
+            THEN count_if(is_fraud = 1.0) * 100.0 / count_if(is_fraud IN (1.0, 0.0)) ELSE 0.0 END AS labelled_fraud_share
+FROM w GROUP BY 1 ORDER BY 1"""
+)

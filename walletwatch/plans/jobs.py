@@ -538,6 +538,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.threshold_sweep(_stored(spark, data_dir)).orderBy("threshold")
 
 
+def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.weekly_score_drift(_stored(spark, data_dir))
+
+
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.fraud_by_hour(_stored(spark, data_dir))
 
