@@ -122,6 +122,7 @@ def with_running_totals(counts: DataFrame, descending: bool) -> DataFrame:
     )
     w = Window.partitionBy("bucket").orderBy(score_order).rowsBetween(Window.unboundedPreceding, 0)
     local = counts.withColumns({"l_pos": F.sum("pos").over(w), "l_neg": F.sum("neg").over(w)})
+    # At most SCORE_BUCKETS + 2 offset rows (the quantile buckets, below-range and NaN).
     out = local.join(F.broadcast(offsets), "bucket")
     return out.withColumns(
         {

@@ -161,6 +161,7 @@ def start_offsets_at(records: DataFrame, started_at) -> DataFrame:
 
 def after_start(records: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """Records beyond the start offsets (a stream-static join on the small offsets table)."""
+    # The offsets table has one row per topic partition, so it is always small.
     joined = records.join(F.broadcast(start_offsets), ["topic", "partition"], "left")
     return joined.filter(F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))).drop("start_offset")
 
