@@ -116,3 +116,41 @@ def test_subscription_skips_records_already_in_the_topic(spark, sf0001):
     later = after_start(recs, start_offsets_at(recs, start))
     assert later.filter(F.col("timestamp") <= F.lit(start)).count() == 0
     assert later.count() == recs.filter(F.col("timestamp") > F.lit(start)).count()
+
+
+def test_generated_text_survives_encode_then_decode(spark):
+    import datetime as dt
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from walletwatch.sources.history import HISTORY_SCHEMA
+
+    texts = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
+    samples = []
+
+    @settings(max_examples=200, deadline=None, database=None)
+    @given(texts, texts, st.floats(allow_nan=True, allow_infinity=False, width=64))
+    def collect(name, channel, amount):
+        samples.append((name, channel, amount))
+
+    collect()
+    rows = []
+    for i, (name, channel, amount) in enumerate(samples):
+        row = {f.name: None for f in HISTORY_SCHEMA.fields}
+        row.update({"transaction_id": f"t{i}", "customer_id": name, "channel": channel, "amount_src": amount, "timestamp": name})
+        rows.append(tuple(row[f.name] for f in HISTORY_SCHEMA.fields))
+    hist = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    msgs = encode_messages(hist, F.lit(0.0))
+    t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    recs = msgs.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.lit(t0).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    got = {r.transaction_id: r for r in decode_messages(recs).collect()}
+    assert len(got) == len(rows)
+    for i, (name, channel, amount) in enumerate(samples):
+        r = got[f"t{i}"]
+        assert (r.customer_id, r.channel, r.timestamp) == (name, channel, name)
+        assert (r.amount_src is None) if amount != amount else r.amount_src == amount
