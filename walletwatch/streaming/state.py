@@ -16,10 +16,10 @@ new first rows then updates the view:
 * customer totals: a second query reads the new first rows and keeps keyed
   state per customer, reset by a 24-hour idle gap and expiring by event time.
 
-Append-style outputs (alerts, first rows, customer updates) go to a
-``batch_id=N`` folder that a replay of batch N rewrites with the same rows;
-running views (bins, feed, counters) keep two versions in alternating slots,
-each built from the previous one. A restart resumes from the checkpoint.
+Append-style outputs (alerts, first rows) go to a ``batch_id=N`` folder that
+a replay of batch N rewrites with the same rows; running views (bins, feed,
+counters, live customers) keep two versions in alternating slots, each built
+from the previous one. A restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -404,7 +405,27 @@ def start_customer_stream(first_rows: DataFrame, workspace_path: str, trigger: d
     out = _output(workspace_path, "customers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+        # The live-customer table: the previous version with this batch's updates
+        # applied, keeping only customers seen within the idle window of the
+        # latest insert. It stays as large as the set of live customers.
+        updates = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            spark = batch.sparkSession
+            previous, slot = _previous_version(spark, out, batch_id)
+            rows = updates.withColumn("_newer", F.lit(1))
+            if previous is not None:
+                rows = previous.withColumn("_newer", F.lit(0)).unionByName(rows)
+            w = Window.partitionBy("customer_id").orderBy(F.col("_newer").desc())
+            latest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_newer")
+            latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                as_of = latest.agg(F.max("last_us")).first()[0]
+                live = latest if as_of is None else latest.filter(F.lit(as_of) - F.col("last_us") <= F.lit(width))
+                _write_version(live, out, slot, batch_id)
+            finally:
+                latest.unpersist()
+        finally:
+            updates.unpersist()
 
     return (
         totals.writeStream.outputMode("append")
@@ -417,10 +438,8 @@ def start_customer_stream(first_rows: DataFrame, workspace_path: str, trigger: d
 
 def customer_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """Latest totals per customer, for customers live at the latest insert time seen."""
-    df = spark.read.parquet(_output(workspace_path, "customers"))
-    w = Window.partitionBy("customer_id").orderBy(F.col("batch_id").desc())
-    latest = df.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    as_of = df.agg(F.max("last_us")).scalar()
+    latest = _read_version(spark, _output(workspace_path, "customers"))
+    as_of = latest.agg(F.max("last_us")).scalar()
     live = latest.filter(
         F.col("customer_id").isNotNull() & (as_of - F.col("last_us") <= F.lit(IDLE_HOURS * _MICROS_PER_HOUR))
     )
