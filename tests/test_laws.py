@@ -73,3 +73,9 @@ def test_case_view_join_reuses_the_dedupe_partitioning(spark, sf0001):
     # One shuffle per side, both on the transaction id: the join adds none of its own.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2 and all("transaction_id" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
+def test_batch_plans_have_no_cross_joins(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
