@@ -138,3 +138,18 @@ def test_empty_inputs_give_no_share_and_no_latest_run(spark):
     assert prediction_share(fraud_stats(empty)).count() == 0
     runs = spark.createDataFrame([], "run_id string, version bigint, saved_at timestamp")
     assert latest_metrics(runs).count() == 0
+
+
+def test_rebuilt_store_write_is_idempotent(spark, sf0001, scratch):
+    import os
+
+    from walletwatch.sources.store import rebuild_scored_store, write_rebuilt_store
+    from walletwatch.tables import read_table
+
+    store = rebuild_scored_store(read_table(spark, sf0001, "scored_txns"))
+    path = os.path.join(scratch, "store")
+    first = write_rebuilt_store(store, path).collect()
+    again = write_rebuilt_store(store, path)
+    assert again.count() == len(first) == store.count()
+    assert again.select("transaction_id").distinct().count() == len(first)
+    assert again.exceptAll(spark.createDataFrame(first, again.schema)).count() == 0
