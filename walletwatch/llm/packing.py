@@ -198,7 +198,7 @@ def pack_documents(
     id_type = df.select(id_col).schema
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = word_encoder(definition.value)
         end = array("I", [separator]).tobytes()
 
         def documents() -> Iterator[tuple[object, bytes]]:
@@ -239,7 +239,7 @@ def _batch(rows: list[tuple], id_type: pa.DataType, names: list[str]) -> pa.Reco
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
-def _encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str) -> WordEncoder:
     """One encoder per worker process, shared by its tasks."""
     key = hash(definition)
     if key not in _ENCODERS:

@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -255,3 +255,19 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = stored(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint-groups")
     return marked.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``df`` with one of each group of near duplicates: that with the smallest id.
+
+    Rows without an id stay only if no row of their group has one, and then one of them does; of repeated
+    rows one stays. All columns are kept.
+    """
+    row = F.struct(F.col(id_col).isNull().alias("without_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = df.withColumn("row_key_", row)
+    groups = near_duplicate_groups(keyed, "row_key_", text_col, words, distance)
+    first = groups.where(F.col("row_key_") == F.col("component_id")).select("row_key_").distinct()
+    # The join has already brought equal keys together, so numbering them costs no further shuffle.
+    repeats = Window.partitionBy("row_key_").orderBy("row_key_")
+    kept = keyed.join(first, "row_key_", "left_semi").withColumn("repeat_", F.row_number().over(repeats))
+    return kept.where("repeat_ = 1").select(df.columns)
