@@ -22,7 +22,8 @@ import base64
 import codecs
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -32,9 +33,12 @@ from pyspark.sql import types as T
 #: How a text is cut into pieces, each encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Transducer states and remembered pieces kept per worker before both are dropped and grown anew.
-MAX_STATES = 200_000
-MAX_PIECES = 300_000
+#: Transducer states a worker holds before it starts anew, and words or pieces in one table of remembered ones.
+MAX_STATES = 250_000
+MAX_PIECES = 120_000
+
+#: Rows returned at a time, which bounds a worker's memory.
+ROWS = 500
 
 #: Ids decoded at a time.
 DECODE_BLOCK = 65_536
@@ -52,19 +56,28 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+#: Parts at the end of a token and the ranks below which they may still be joined to what follows.
+Border = tuple[tuple[bytes, int], ...]
+
+
 class BytePairTransducer:
     """Encodes pieces of text with a transducer grown on demand from ``ranks``."""
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.starts = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        #: Ranks of the tokens that start with some bytes, in order.
+        self.starts: dict[bytes, list[int]] = {}
+        for rank, token in sorted(self.tokens.items()):
+            for size in range(1, len(token) + 1):
+                self.starts.setdefault(token[:size], []).append(rank)
+        self.borders: dict[int, Border] = {}
         self.max_states = max_states
         self.edges: dict[int, dict] = {0: {}, -1: {}}
         self._reset()
 
     def _reset(self) -> None:
-        start = ((None, (), b""),)
+        start = (((), (), b""),)
         self.states = [start]
         self.numbers = {start: 0}
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
@@ -80,45 +93,57 @@ class BytePairTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def edge(self, token: int, side: int) -> list[tuple[bytes, int, int]] | None:
+    def edge(self, token: int, side: int) -> list[tuple[bytes, int]] | None:
         """Parts that stand at one end (0 left, -1 right) of a token while it is merged.
 
-        Each comes with the ranks at which it is made and merged away; None if the
-        merges never make this token.
+        Each comes with the rank at which it is merged away; None if the merges never make
+        this token.
         """
         known = self.edges[side].get(token, self)
         if known is self:
-            part, until, known = self.tokens[token], NEVER, []
-            if self.merged(part) != [part]:
-                known = None
-            while known is not None:
-                made = self.ranks[part] if len(part) > 1 else -1
-                known.append((part, made, until))
-                if len(part) == 1:
-                    break
-                part, until = self.merged(part, down_to=2)[side], made
+            part, until = self.tokens[token], NEVER
+            known = [(part, until)] if self.merged(part) == [part] else None
+            while known is not None and len(part) > 1:
+                part, until = self.merged(part, down_to=2)[side], self.ranks[part]
+                known.append((part, until))
             self.edges[side][token] = known
         return known
 
-    def may_follow(self, before: int | None, token: int) -> bool:
-        """Whether the merges keep ``token`` whole and apart from the token before it.
+    def border(self, token: int) -> Border:
+        """What a token's right end says about the next one: parts that may still be joined, below which rank.
+
+        Parts that start no token of such a rank are left out and ranks are rounded up to the
+        next that matters, so that tokens with the same effect have equal borders.
+        """
+        known = self.borders.get(token)
+        if known is None:
+            parts = []
+            for part, until in self.edge(token, -1):
+                ranks = self.starts[part]
+                at = bisect_left(ranks, until)
+                if at > 1:  # more than the part itself
+                    parts.append((part, ranks[at] if at < len(ranks) else NEVER))
+            known = self.borders[token] = tuple(parts)
+        return known
+
+    def may_follow(self, border: Border, token: int) -> bool:
+        """Whether the merges keep ``token`` whole and apart from what stands before it.
 
-        They join the two if, while some part stands at either side of the border, the
-        pair of them ranks before the merges that would take them away.
+        They join the two if a pair of parts at the border ranks before the merges that would
+        take either away.
         """
-        right = self.edge(token, 0)
-        if before is None or right is None:
-            return right is not None
-        for a, made_a, until_a in self.edge(before, -1):
-            for b, made_b, until_b in right:
-                if made_a < until_b and made_b < until_a:
-                    rank = self.ranks.get(a + b)
-                    if rank is not None and rank < until_a and rank <= until_b:
-                        return False
+        edge = self.edge(token, 0)
+        if edge is None:
+            return False
+        for a, until_a in border:
+            for b, until_b in edge:
+                rank = self.ranks.get(a + b)
+                if rank is not None and rank < until_a and rank <= until_b:
+                    return False
         return True
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Determinise one move. A guess is (token before, tokens held back, bytes of the open token)."""
+        """Determinise one move. A guess is (border before, tokens held back, bytes of the open token)."""
         guesses = []
         for before, held, part in self.states[state]:
             part += bytes((byte,))
@@ -127,7 +152,7 @@ class BytePairTransducer:
             guesses.append((before, held, part))
             token = self.ranks.get(part)
             if token is not None and self.may_follow(before, token):
-                guesses.append((token, (*held, token), b""))
+                guesses.append((self.border(token), (*held, token), b""))
         emitted = os.path.commonprefix([held for _, held, _ in guesses])
         reached = tuple((before, held[len(emitted) :], part) for before, held, part in guesses)
         number = self.numbers.get(reached)
@@ -154,44 +179,40 @@ class BytePairTransducer:
         return ids
 
 
-class Words(dict):
-    """Ids of words that follow one space; None where a word's ids depend on its neighbours."""
+class Remembered(dict):
+    """Results of ``make`` for strings met lately: a full table becomes the old one, and what is used moves back."""
 
-    def __init__(self, encode_pieces):
-        self.encode_pieces = encode_pieces
+    def __init__(self, make: Callable[[str], bytes | None]):
+        self.make = make
+        self.old: dict[str, bytes | None] = {}
 
-    def __missing__(self, word: str) -> bytes | None:
-        alone = bool(word) and not word[0].isspace() and not word[-1].isspace()
-        ids = self.encode_pieces(" " + word) if alone else None
+    def __missing__(self, text: str) -> bytes | None:
+        ids = self.old[text] if text in self.old else self.make(text)
         if len(self) >= MAX_PIECES:
+            self.old = dict(self)
             self.clear()
-        if len(word) <= 64:
-            self[word] = ids
+        if len(text) <= 64:
+            self[text] = ids
         return ids
 
 
 class Encoder:
-    """Whole texts to ids; words and pieces met before are remembered, up to ``MAX_PIECES`` of each."""
+    """Whole texts to ids; words and pieces met lately are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = BytePairTransducer(ranks)
-        self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.split = regex.compile(pattern).findall
+        self.pieces = Remembered(lambda piece: array("I", self.transducer.encode_piece(piece.encode("utf-8"))).tobytes())
         # With this pattern a single space always joins the word after it, so words can be looked up whole.
-        self.words = Words(self.encode_pieces) if pattern == SPLIT_PATTERN else None
+        self.words = Remembered(self._word) if pattern == SPLIT_PATTERN else None
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a word that follows one space; None if they depend on the white space around it."""
+        alone = bool(word) and not word[0].isspace() and not word[-1].isspace()
+        return self.encode_pieces(" " + word) if alone else None
 
     def encode_pieces(self, text: str) -> bytes:
-        known, out = self.known, []
-        for piece in self.pieces(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("I", self.transducer.encode_piece(piece.encode("utf-8"))).tobytes()
-                if len(known) >= MAX_PIECES:
-                    known.clear()
-                if len(piece) <= 64:
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         if self.words is not None:
@@ -229,6 +250,12 @@ def _once(key: object, make) -> object:
     return _LOADED[key]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def encode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every whole text: columns ``id_col`` and ``ids`` (binary, see the module's text).
 
@@ -242,7 +269,7 @@ def encode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _once(("encode", hash(ranks.value), pattern), lambda: Encoder(read_ranks(ranks.value), pattern))
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
 
@@ -267,7 +294,7 @@ def decode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str =
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _once(("decode", hash(ranks.value)), lambda: {rank: token for token, rank in read_ranks(ranks.value).items()})
-        for batch in batches:
+        for batch in slices(batches):
             texts = [text_of(tokens, packed.as_py()) for packed in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, "ids", "text"])
 
