@@ -8,7 +8,8 @@ the largest imbalance are merged so that the heavy windows of one meet the
 light windows of the other, until one partition with near-equal windows is
 left. What then stands over the capacity of a window is cut off and fills the
 windows that lack a few ids; what still exceeds the capacity of all opens
-another window. So only the last sequence of each task has room to spare.
+another window. So the sequences of a task have less room to spare than one of
+them holds.
 
 Each task packs the documents of its own partition, with no shuffle and with
 memory for one group of windows and its longest document.

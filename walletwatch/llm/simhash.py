@@ -200,7 +200,8 @@ def close_links(prints: DataFrame, distance: int = MAX_DISTANCE, max_bucket: int
 
 def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that join those of a few values which are connected within the distance."""
-    rows, columns = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values[None, :]) <= distance, 1))
+    bits = values.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
+    rows, columns = np.nonzero(np.triu(np.bitwise_count(bits[:, None] ^ bits[None, :]) <= distance, 1))
     root = list(range(len(values)))
 
     def top(i: int) -> int:

@@ -70,14 +70,14 @@ def count_tokens(blocks: DataFrame, separator: int) -> DataFrame:
         "ends",
     )
     # The end of the file closes a document that no separator has closed.
-    open_end = F.col("last") & (F.col("size") > 0) & (F.coalesce(F.element_at("ends", -1), F.lit(-1)) < F.col("size") - 1)
+    open_end = F.col("last") & (F.col("size") > 0) & (F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(-1)) < F.col("size") - 1)
     closing = F.when(open_end, F.concat("ends", F.array("size"))).otherwise(F.col("ends"))
     placed = placed.withColumn("ends", F.transform(closing, lambda end: end + F.col("first_id")))
 
     # The last separator before each block, again over stretches and then within them.
-    tops = placed.groupBy("file", "stretch").agg(F.max(F.element_at("ends", -1)).alias("top"))
+    tops = placed.groupBy("file", "stretch").agg(F.max(F.try_element_at("ends", F.lit(-1))).alias("top"))
     tops = tops.select("file", "stretch", F.max("top").over(earlier).alias("top_before"))
-    previous = F.coalesce(F.max(F.element_at("ends", -1)).over(near), F.col("top_before"), F.lit(-1))
+    previous = F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(near), F.col("top_before"), F.lit(-1))
     stitched = placed.join(tops, ["file", "stretch"]).select("file", "document", "ends", previous.alias("previous")).where(F.size("ends") > 0)
     starts = F.concat(F.array(F.col("previous") + 1), F.transform("ends", lambda end: end + 1))
     documents = stitched.select("file", F.col("document").alias("first"), starts.alias("starts"), F.posexplode("ends").alias("place", "end"))
