@@ -29,7 +29,7 @@ LABEL = "is_fraud"
 
 # Accepted event-time text: a date, optionally 'T' or a space and hh:mm or
 # hh:mm:ss with up to six fraction digits, optionally 'Z' or a +hh:mm/-hh:mm offset.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000

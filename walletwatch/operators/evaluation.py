@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletwatch.functions.ranges import with_quantile_range
+from walletwatch.session import fresh_folder
 from walletwatch.sources.store import STORED_ROWS_SQL
 
 SCORE_BUCKETS = 1024
@@ -88,18 +90,15 @@ def score_counts(df: DataFrame, label: str = "is_fraud", score: str = "fraud_pro
     bucket holds about the same number of distinct scores however the
     scores cluster; only the edges (at most ``SCORE_BUCKETS``) reach the driver.
     """
-    from pyspark.ml.feature import Bucketizer
-
     s = F.col(score).cast("double")
     grouped = labelled(df, label, score).groupBy(s.alias("score")).agg(
         F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
     )
-    probs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
-    finite = grouped.filter(~F.isnan("score"))
-    edges = finite.agg(F.percentile_approx("score", probs, 10_000).alias("q")).first()["q"] or []
-    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket", handleInvalid="keep")
-    return bucketizer.transform(grouped).withColumn("bucket", F.col("_bucket").cast("int")).drop("_bucket")
+    # Written once: the edges, the totals and the areas all read the counts, not the rows behind them.
+    path = fresh_folder(df.sparkSession, "score-counts")
+    grouped.write.parquet(path)
+    counts = df.sparkSession.read.schema(grouped.schema).parquet(path)
+    return with_quantile_range(counts, "score", SCORE_BUCKETS, "_bucket").withColumn("bucket", F.col("_bucket").cast("int")).drop("_bucket")
 
 
 def with_running_totals(counts: DataFrame, descending: bool) -> DataFrame:
@@ -141,7 +140,11 @@ def ranking_metrics(df: DataFrame, label: str = "is_fraud", score: str = "fraud_
     Running totals are kept in ascending order; the descending totals the PR
     curve needs are the class totals minus the ascending ones.
     """
-    counts = score_counts(df, label, score)
+    return ranking_areas(score_counts(df, label, score))
+
+
+def ranking_areas(counts: DataFrame) -> DataFrame:
+    """The areas of :func:`ranking_metrics` from its per-score counts; products of counts are doubles, so they cannot overflow."""
     totals = with_running_totals(counts, descending=False)
     classes = counts.agg(F.struct(F.sum("pos").alias("p"), F.sum("neg").alias("n"))).scalar()
     t = totals.withColumns({"_p": classes["p"], "_n": classes["n"]})
@@ -153,13 +156,13 @@ def ranking_metrics(df: DataFrame, label: str = "is_fraud", score: str = "fraud_
     prec = cum_pos / (cum_pos + cum_neg)
     prev_prec = F.when(above_pos + above_neg > 0, above_pos / (above_pos + above_neg)).otherwise(prec)
     agg = t.agg(
-        F.sum(F.col("pos") * (F.col("prev_neg") + 0.5 * F.col("neg"))).alias("_wins"),
+        F.sum(F.col("pos").cast("double") * (F.col("prev_neg") + 0.5 * F.col("neg"))).alias("_wins"),
         F.sum((F.col("pos") / F.col("_p")) * (prec + prev_prec) / 2.0).alias("_area"),
         F.first("_p").alias("_p"),
         F.first("_n").alias("_n"),
     )
     return agg.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc_roc"),
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc_roc"),
         F.when(F.col("_p") > 0, F.col("_area")).alias("auc_pr"),
     )
 

@@ -42,10 +42,11 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent, as in a local test session, a fresh folder is
-    made under the system temporary directory, used as the session's
+    When the setting is absent in a local session, as in tests, a fresh folder
+    is made under the system temporary directory, used as the session's
     checkpoint directory, and remembered so later calls in the same
-    application agree.
+    application agree. On a cluster such a folder would be another one on each
+    machine, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -54,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_ROOTS:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         existing = spark.sparkContext.getCheckpointDir()
         local = existing or tempfile.mkdtemp(prefix="walletwatch-")
         if existing is None:

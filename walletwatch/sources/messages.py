@@ -69,8 +69,11 @@ def _text(value: Column) -> Column:
 def parsed(records: DataFrame) -> DataFrame:
     """Records with ``_text`` (the value as UTF-8 text or NULL), ``_msg`` and ``_reason``."""
     text = _text(F.col("value"))
-    # One JSON object: it parses as an object and nothing but blanks follows its closing brace.
-    is_object = F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
+    # One strict JSON object and nothing else. The parsers ignore what follows a value, but text that
+    # holds more than one value, or a stray bracket, cannot stand both in an array and in an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
+    is_object = F.json_object_keys(text).isNotNull() & listed.isNotNull() & member.isNotNull()
     msg = F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
     tid = msg["transaction_id"]
     reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json")).when(

@@ -74,6 +74,12 @@ def batch_path(store_path: str, batch_id: int) -> str:
     return os.path.join(store_path, f"batch_id={int(batch_id)}")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been committed, not just begun."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -96,14 +102,15 @@ def write_rebuilt_store(store: DataFrame, path: str) -> DataFrame:
     rewrite the same folders, so applying it twice changes nothing.
     """
     spark = store.sparkSession
+    dated = store.withColumn("processed_day", F.to_date(F.col("processed_at")))
     (
-        store.withColumn("processed_day", F.to_date(F.col("processed_at")))
-        .write.mode("overwrite")
+        dated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("processed_day")
         .parquet(path)
     )
-    return spark.read.parquet(path).drop("processed_day").select(*store.columns)
+    # With its schema given, a store without rows can be read too.
+    return spark.read.schema(dated.schema).parquet(path).drop("processed_day").select(*store.columns)
 
 
 # Reference SQL (DuckDB) for the stored rows: every id once, first insert wins.

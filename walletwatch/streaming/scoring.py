@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from walletwatch.functions.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, engineer_features
+from walletwatch.functions.features import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, engineer_features
 from walletwatch.plans.training import score_rows
-from walletwatch.sources.messages import FIRST_ARRIVAL, decode_messages, quarantine_bad_messages
-from walletwatch.sources.store import batch_path
+from walletwatch.sources.messages import FIRST_ARRIVAL, MESSAGE_SCHEMA, decode_messages, quarantine_bad_messages
+from walletwatch.sources.store import batch_path, read_table_if_present
 from walletwatch.streaming.state import first_seen, new_first_rows
 
 log = logging.getLogger(__name__)
@@ -142,7 +142,12 @@ def start_scoring_stream(
 
 def scored_table(spark, workspace_path: str) -> DataFrame:
     """The rows the scoring query has stored so far."""
-    return spark.read.parquet(os.path.join(workspace_path, "scored")).select(*SCORED_STREAM_COLUMNS)
+    rows = read_table_if_present(spark, os.path.join(workspace_path, "scored"))
+    if rows is None:
+        kinds = {"prediction": "double", "fraud_probability": "double", "processed_at": "timestamp", "inserted_at": "timestamp"}
+        kinds |= {f.name: f.dataType.simpleString() for f in MESSAGE_SCHEMA.fields} | dict.fromkeys(FLAG_FEATURES, "int")
+        rows = spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in SCORED_STREAM_COLUMNS))
+    return rows.select(*SCORED_STREAM_COLUMNS)
 
 
 def start_offsets_at(records: DataFrame, started_at) -> DataFrame:

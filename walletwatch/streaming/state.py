@@ -38,7 +38,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from walletwatch.functions.rules import triage_action
 from walletwatch.operators.alerts import ALERT_COLUMNS, FEED_COLUMNS, FEED_SIZE, fraud_alerts, merge_feed
 from walletwatch.operators.analytics import time_bin
-from walletwatch.sources.store import FIRST_INSERT_ORDER, batch_path, read_table_if_present
+from walletwatch.sources.store import FIRST_INSERT_ORDER, batch_path, is_complete, read_table_if_present
 
 IDLE_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
@@ -84,6 +84,10 @@ def new_first_rows(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 # Columns the live views need from a stored row.
+VIEW_SCHEMA = (
+    "transaction_id string, customer_id string, amount_src double, prediction double, fraud_probability double, "
+    "processed_at timestamp, inserted_at timestamp"
+)
 VIEW_COLUMNS = ["transaction_id", "customer_id", "amount_src", "prediction", "fraud_probability", "processed_at", "inserted_at"]
 
 
@@ -157,12 +161,12 @@ def _write_version(df: DataFrame, path: str, slot: int, batch_id: int) -> None:
     df.withColumn("version", F.lit(int(batch_id))).write.mode("overwrite").parquet(os.path.join(path, f"slot={slot}"))
 
 
-def _read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of a two-slot running view."""
+def _read_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest version of a two-slot running view; without rows, of ``schema``, before the first."""
     versions = {slot: _slot_version(spark, path, slot, None) for slot in (0, 1)}
     held = {slot: v for slot, v in versions.items() if v is not None}
     if not held:
-        return None
+        return spark.createDataFrame([], schema)
     source = max(held, key=held.get)
     df = spark.read.parquet(os.path.join(path, f"slot={source}"))
     return df.filter(F.col("version") == F.lit(held[source])).drop("version")
@@ -197,7 +201,8 @@ def start_time_bins_stream(stored: DataFrame, workspace_path: str, width_minutes
 
 def time_bins_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """The bin series as of the latest batch, oldest first."""
-    bins = _read_version(spark, _output(workspace_path, "bins"))
+    schema = "bin_start timestamp, total long, fraud_count long, amount_sum double, amount_n long"
+    bins = _read_version(spark, _output(workspace_path, "bins"), schema)
     return bins.select(
         "bin_start", "total", "fraud_count", (F.col("amount_sum") / F.col("amount_n")).alias("avg_amount")
     ).orderBy("bin_start")
@@ -218,7 +223,9 @@ def start_alerts_stream(stored: DataFrame, workspace_path: str, ttl_seconds: int
 
 def alerts_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """The alerts, the latest write winning per transaction id."""
-    df = spark.read.parquet(_output(workspace_path, "alerts"))
+    df = read_table_if_present(spark, _output(workspace_path, "alerts"))
+    if df is None:
+        return fraud_alerts(spark.createDataFrame([], VIEW_SCHEMA)).select(*ALERT_COLUMNS)
     w = Window.partitionBy("transaction_id").orderBy(F.col("batch_id").desc())
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(*ALERT_COLUMNS)
 
@@ -242,7 +249,8 @@ def start_feed_stream(stored: DataFrame, workspace_path: str, keep: int = FEED_S
 
 
 def feed_table(spark: SparkSession, workspace_path: str) -> DataFrame:
-    return _read_version(spark, _output(workspace_path, "feed")).select(*FEED_COLUMNS).orderBy(
+    schema = "transaction_id string, customer_id string, amount_src double, prediction double, fraud_probability double, inserted_at timestamp, action string"
+    return _read_version(spark, _output(workspace_path, "feed"), schema).select(*FEED_COLUMNS).orderBy(
         F.col("inserted_at").desc(), "transaction_id"
     )
 
@@ -270,7 +278,7 @@ def start_counters_stream(stored: DataFrame, workspace_path: str, trigger: dict
 
 def counters_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """The all-time counters as of the latest batch; a replayed batch rebuilt them from the previous version."""
-    running = _read_version(spark, _output(workspace_path, "counters"))
+    running = _read_version(spark, _output(workspace_path, "counters"), "transactions long, frauds long")
     totals = running.agg(
         F.coalesce(F.sum("transactions"), F.lit(0)).cast("long").alias("total_transactions"),
         F.coalesce(F.sum("frauds"), F.lit(0)).cast("long").alias("total_frauds"),
@@ -295,12 +303,14 @@ def start_first_rows_stream(stored: DataFrame, workspace_path: str, trigger: dic
 
     A replayed batch produces the same rows, so a batch folder that is
     already complete is left as it is and the reader never sees a row twice.
+    The batch is computed all the same, because its state must be built again.
     """
     out = first_rows_path(workspace_path)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         target = batch_path(out, batch_id)
-        if read_table_if_present(rows.sparkSession, target) is not None:
+        if is_complete(rows.sparkSession, target):
+            rows.write.format("noop").mode("overwrite").save()
             return
         rows.write.mode("overwrite").parquet(target)
 
@@ -438,7 +448,7 @@ def start_customer_stream(first_rows: DataFrame, workspace_path: str, trigger: d
 
 def customer_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """Latest totals per customer, for customers live at the latest insert time seen."""
-    latest = _read_version(spark, _output(workspace_path, "customers"))
+    latest = _read_version(spark, _output(workspace_path, "customers"), CUSTOMER_OUT_SCHEMA)
     as_of = latest.agg(F.max("last_us")).scalar()
     live = latest.filter(
         F.col("customer_id").isNotNull() & (as_of - F.col("last_us") <= F.lit(IDLE_HOURS * _MICROS_PER_HOUR))
