@@ -85,7 +85,8 @@ def test_views_survive_restart_and_replay(spark, scored_files, scratch):
     ss.run_to_end(ss.start_customer_stream(ss.first_rows_stream(spark, ws, scored.schema), ws, trigger=DRAIN))
     _stage(staged, incoming, names[2:])
     # Forget the last commit: the restarted query runs that batch again.
-    _forget_last_commit(os.path.join(ws, "alerts", "_checkpoint", "commits"))
+    for name in ("alerts", "first_rows", "customers"):
+        _forget_last_commit(os.path.join(ws, name, "_checkpoint", "commits"))
     _forget_last_commit(os.path.join(ws, "bins", "_checkpoint", "commits"))
     ss.run_to_end(ss.start_time_bins_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
     ss.run_to_end(ss.start_alerts_stream(_stream_of(spark, incoming, scored.schema), ws, trigger=DRAIN))
@@ -126,7 +127,8 @@ def test_scoring_stream_restart_replay_and_batch_agreement(spark, sf0001, scratc
     assert summary == out.count()
 
 
-def test_customer_stream_matches_batch_on_generated_gaps(spark, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_customer_stream_matches_batch_on_generated_gaps(spark, scratch, newest_first):
     import datetime as dt
     import random
 
@@ -144,10 +146,11 @@ def test_customer_stream_matches_batch_on_generated_gaps(spark, scratch):
     schema = "transaction_id string, customer_id string, amount_src double, prediction double, fraud_probability double, inserted_at timestamp, processed_at timestamp"
     df = spark.createDataFrame(rows, schema)
     staged = os.path.join(scratch, "gen")
-    ranked = df.withColumn("_p", F.ntile(5).over(Window.orderBy("inserted_at")))
+    ranked = df.withColumn("_p", F.ntile(5).over(Window.orderBy(F.desc("inserted_at") if newest_first else "inserted_at")))
     for i in range(1, 6):
         ranked.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(os.path.join(staged, f"part-{i}"))
     ws = os.path.join(scratch, "ws-gen")
     ss.run_to_end(ss.start_first_rows_stream(_stream_of(spark, staged, df.schema), ws, trigger=DRAIN))
-    ss.run_to_end(ss.start_customer_stream(ss.first_rows_stream(spark, ws, df.schema), ws, trigger=DRAIN))
+    one_by_one = ss.first_rows_stream(spark, ws, df.schema, files_per_batch=1)
+    ss.run_to_end(ss.start_customer_stream(one_by_one, ws, trigger=DRAIN))
     assert_same(ss.customer_table(spark, ws), spark_rows(cu.customer_stats(df)))

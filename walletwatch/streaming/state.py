@@ -13,35 +13,30 @@ new first rows then updates the view:
   the upsert;
 * the live feed: the newest 200 of the old feed and the batch;
 * counters: running totals of transactions and flagged fraud;
-* customer totals: a second query reads the new first rows and keeps keyed
-  state per customer, reset by a 24-hour idle gap and expiring by event time.
+* customer totals: a second query reduces the new first rows to sums per
+  customer and 24-hour bucket, from which sessions are worked out when read.
 
-Append-style outputs (alerts, first rows) go to a ``batch_id=N`` folder that
+Append-style outputs (alerts, first rows, customer sums) go to a ``batch_id=N`` folder that
 a replay of batch N rewrites with the same rows; running views (bins, feed,
-counters, live customers) keep two versions in alternating slots, each built
+counters) keep two versions in alternating slots, each built
 from the previous one. A restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from walletwatch.functions.rules import triage_action
 from walletwatch.operators.alerts import ALERT_COLUMNS, FEED_COLUMNS, FEED_SIZE, fraud_alerts, merge_feed
 from walletwatch.operators.analytics import time_bin
+from walletwatch.operators.customers import customer_buckets, live_customers, merge_buckets, totals_of_buckets
 from walletwatch.sources.store import FIRST_INSERT_ORDER, batch_path, is_complete, read_table_if_present
 
-IDLE_HOURS = 24
-_MICROS_PER_HOUR = 3_600_000_000
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
@@ -294,8 +289,7 @@ def counters_table(spark: SparkSession, workspace_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer totals
 
-CUSTOMER_STATE_SCHEMA = "transaction_count long, total_amount double, fraud_count long, last_us long"
-CUSTOMER_OUT_SCHEMA = "customer_id string, transaction_count long, total_amount double, fraud_count long, last_us long"
+CUSTOMER_BUCKET_SCHEMA = "customer_id string, bucket long, first_us long, last_us long, n long, amount double, fraud long"
 
 
 def start_first_rows_stream(stored: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
@@ -321,146 +315,43 @@ def first_rows_path(workspace_path: str) -> str:
     return _output(workspace_path, "first_rows")
 
 
-def first_rows_stream(spark: SparkSession, workspace_path: str, stored_schema) -> DataFrame:
+def first_rows_stream(spark: SparkSession, workspace_path: str, stored_schema, files_per_batch: int | None = None) -> DataFrame:
     """The new first stored rows (the view columns), read as a stream of files from every batch folder."""
     from pyspark.sql.types import StructType
 
     schema = StructType([f for f in stored_schema.fields if f.name in VIEW_COLUMNS])
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(first_rows_path(workspace_path))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(first_rows_path(workspace_path))
 
 
 def start_customer_stream(first_rows: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-customer totals kept live from a stream of first stored rows.
+    """Keep each batch's rows as sums per (customer, 24-hour bucket of insert time).
 
-    State expires after 24 idle hours of event time. The input is the sink of
-    :func:`start_first_rows_stream` read as a stream, so repeats are already gone.
-    Rows without a customer id are kept under a NULL key: they advance the
-    clock (the latest insert seen) but are left out of the reported totals.
+    The input is the sink of :func:`start_first_rows_stream` read as a stream, so repeats are
+    already gone. Sums can be added up in any order: a row counts however late it comes, a busy
+    customer costs one small row per task, and no state is kept between batches.
     """
-    width = IDLE_HOURS * _MICROS_PER_HOUR
-    idle_ms = IDLE_HOURS * 3_600_000
-
-    def customer_totals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold a batch of one customer's rows into its running session totals.
-
-        Rows are reduced chunk by chunk to 24-hour buckets, so memory stays
-        bounded by the batch's active days even for a very busy customer; a
-        session can only restart at a bucket's first row.
-        """
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = []
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            us = pdf["_us"].to_numpy(dtype="int64")
-            amount_col = pdf["amount_src"].to_numpy(dtype="float64", na_value=np.nan)
-            fraud_col = (pdf["prediction"].to_numpy(dtype="float64", na_value=np.nan) == 1.0).astype("int64")
-            bucket = us // width
-            order = np.argsort(bucket, kind="stable")
-            bucket, us, amount_col, fraud_col = bucket[order], us[order], amount_col[order], fraud_col[order]
-            keys, starts = np.unique(bucket, return_index=True)
-            sizes = np.diff(np.append(starts, len(bucket)))
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "first": np.minimum.reduceat(us, starts),
-                        "last": np.maximum.reduceat(us, starts),
-                        "n": sizes,
-                        "amount": np.add.reduceat(amount_col, starts),
-                        "fraud": np.add.reduceat(fraud_col, starts),
-                    },
-                    index=keys,
-                )
-            )
-        if not parts:
-            return
-        buckets = parts[0] if len(parts) == 1 else pd.concat(parts).groupby(level=0).agg(
-            {"first": "min", "last": "max", "n": "sum", "amount": "sum", "fraud": "sum"}
-        )
-        buckets = buckets.sort_index()
-        if state.exists:
-            count, amount, fraud, last_us = state.get
-        else:
-            count, amount, fraud, last_us = 0, 0.0, 0, None
-        for first, last, n, amt, fr in buckets[["first", "last", "n", "amount", "fraud"]].itertuples(index=False):
-            if last_us is None or first - last_us > width:
-                count, amount, fraud = 0, 0.0, 0
-            count += int(n)
-            amount += float(amt)
-            fraud += int(fr)
-            last_us = int(last) if last_us is None else max(int(last), last_us)
-        state.update((count, amount, fraud, last_us))
-        expiry_ms = int(last_us // 1000) + idle_ms + 1
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            {
-                "customer_id": [key[0]],
-                "transaction_count": [count],
-                "total_amount": [amount],
-                "fraud_count": [fraud],
-                "last_us": [last_us],
-            }
-        )
-
-    totals = (
-        first_rows.withWatermark("inserted_at", f"{IDLE_HOURS} hours")
-        .select("customer_id", "inserted_at", F.unix_micros("inserted_at").alias("_us"), "amount_src", "prediction")
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            customer_totals, CUSTOMER_OUT_SCHEMA, CUSTOMER_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
     out = _output(workspace_path, "customers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The live-customer table: the previous version with this batch's updates
-        # applied, keeping only customers seen within the idle window of the
-        # latest insert. It stays as large as the set of live customers.
-        updates = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            spark = batch.sparkSession
-            previous, slot = _previous_version(spark, out, batch_id)
-            rows = updates.withColumn("_newer", F.lit(1))
-            if previous is not None:
-                rows = previous.withColumn("_newer", F.lit(0)).unionByName(rows)
-            w = Window.partitionBy("customer_id").orderBy(F.col("_newer").desc())
-            latest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_newer")
-            latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                as_of = latest.agg(F.max("last_us")).first()[0]
-                live = latest if as_of is None else latest.filter(F.lit(as_of) - F.col("last_us") <= F.lit(width))
-                _write_version(live, out, slot, batch_id)
-            finally:
-                latest.unpersist()
-        finally:
-            updates.unpersist()
+        _overwrite(customer_buckets(batch), out, batch_id)
 
     return (
-        totals.writeStream.outputMode("append")
-        .foreachBatch(write)
+        first_rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", _checkpoint(workspace_path, "customers"))
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+        .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
 def customer_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """Latest totals per customer, for customers live at the latest insert time seen."""
-    latest = _read_version(spark, _output(workspace_path, "customers"), CUSTOMER_OUT_SCHEMA)
-    as_of = latest.agg(F.max("last_us")).scalar()
-    live = latest.filter(
-        F.col("customer_id").isNotNull() & (as_of - F.col("last_us") <= F.lit(IDLE_HOURS * _MICROS_PER_HOUR))
-    )
-    return live.select(
-        "customer_id",
-        "transaction_count",
-        "total_amount",
-        "fraud_count",
-        (F.col("total_amount") / F.col("transaction_count")).alias("avg_amount"),
-        F.timestamp_micros("last_us").alias("last_seen"),
-    )
+    parts = read_table_if_present(spark, _output(workspace_path, "customers"))
+    if parts is None:
+        parts = spark.createDataFrame([], CUSTOMER_BUCKET_SCHEMA)
+    return live_customers(totals_of_buckets(merge_buckets(parts)))
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
