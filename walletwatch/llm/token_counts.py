@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletwatch.llm.stored import stored
+
 #: Blocks scanned together; a long file is scanned in stretches of this many, and then over the stretches.
 STRETCH = 1024
 
@@ -41,7 +43,8 @@ def count_tokens(blocks: DataFrame, separator: int) -> DataFrame:
     empty document. Ids after the last separator are a document of their own. NULL or empty
     blocks hold nothing; a block that is given twice is read twice. Other columns are ignored.
     """
-    found = separator_blocks(blocks, separator).withColumn("stretch", F.floor(F.col("block") / STRETCH))
+    searched = separator_blocks(blocks, separator).withColumn("stretch", F.floor(F.col("block") / STRETCH))
+    found = stored(searched, "token-blocks")  # the steps below all read it, and the files only once
     sums = {"size": F.sum("size"), "closed": F.sum(F.size("ends"))}
 
     # Over stretches: ids and documents that come before each.
