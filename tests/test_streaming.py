@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, spark_rows
@@ -20,7 +21,7 @@ DRAIN = {"availableNow": True}
 
 def _split(df, order_col, parts, out):
     """Write ``df`` as ``parts`` files in time order, one folder each, so files arrive in order."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     for i in range(1, parts + 1):
         ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(out, f"part-{i:03d}"))
 
@@ -132,8 +133,6 @@ def test_customer_stream_matches_batch_on_generated_gaps(spark, scratch, newest_
     import datetime as dt
     import random
 
-    from pyspark.sql import Window
-
     rng = random.Random(9)
     t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
     gaps = [dt.timedelta(hours=1), dt.timedelta(hours=24), dt.timedelta(hours=24, microseconds=1), dt.timedelta(hours=30)]
