@@ -101,3 +101,19 @@ def test_search_over_shards_and_query_blocks(spark):
     hits = [len({*found[found["query_id"] == q]["vec_id"]} & {*np.argsort(-exact[q])[:5]}) for q in range(0, 1500, 50)]
     assert sum(hits) >= 0.9 * 5 * 30 and found["query_id"].max() < 9000
     assert search_index(build_index(frame.limit(0)), frame, 5).count() == 0
+
+
+def test_shards_of_one_task_together_are_exact(spark):
+    data = vectors(900).round(1)
+    data[200:500] = data[200]  # copies in every shard
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(data)], "vec_id long, embedding array<double>")
+    index = build_index(frame, shard_rows=100).coalesce(1)
+    found = search_index(index, frame.where("vec_id % 30 = 0"), 7, relax=1.0).orderBy("query_id", "rank").toPandas()
+    for query in range(0, 900, 30):
+        scores = np.einsum("j,ij->i", data[query], data)
+        order = [n for n in np.lexsort((np.arange(900), -scores.round(9))) if n != query][:7]
+        got = found[found["query_id"] == query]
+        assert np.allclose(got["score"], scores[order]) and sorted(got["score"], reverse=True) == list(got["score"])
+        assert query not in set(got["vec_id"]) and len(set(got["vec_id"])) == 7
+        if 200 <= query < 500:
+            assert list(got["vec_id"]) == order

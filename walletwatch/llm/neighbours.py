@@ -89,9 +89,13 @@ class Tree:
             self.nodes[number] = (point, float(distances[split[middle]]), near, far, start, end)
         return number
 
-    def search(self, queries: np.ndarray, count: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and rows of the best ``count`` distinct vectors for each query, in no order; -inf where there are fewer."""
+    def search(self, queries: np.ndarray, count: int, relax: float, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and rows of the best ``count`` distinct vectors for each query, in no order; -inf where there are fewer.
+
+        Vectors that score less than a query's ``floor`` need not be found.
+        """
         lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
+        self.floor = floor * (self.length / lengths)
         self.scaled = queries * (self.length / lengths)[:, None]  # as long as the vectors; the order of products stays
         self.best = np.full((len(queries), count), -np.inf)
         self.found = np.full((len(queries), count), -1)
@@ -99,8 +103,9 @@ class Tree:
         return self.best, self.found
 
     def _reach(self, some: np.ndarray) -> np.ndarray:
-        """Distance to the worst neighbour found so far."""
-        return np.sqrt(np.maximum(2 * self.length**2 - 2 * self.best[some].min(axis=1), 0))
+        """Distance to the worst neighbour found so far, in this tree or before it."""
+        worst = np.maximum(self.best[some].min(axis=1), self.floor[some])
+        return np.sqrt(np.maximum(2 * self.length**2 - 2 * worst, 0))
 
     def _visit(self, number: int, some: np.ndarray, relax: float) -> None:
         if not len(some):
@@ -137,18 +142,29 @@ def build_index(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     return stored(dealt.mapInPandas(grow, "size int, tree binary"), "vector-index")
 
 
-def nearest(tree: Tree, ids: np.ndarray, queries: np.ndarray, count: int, relax: float) -> pd.DataFrame:
-    """The best ``count`` vectors of one tree for each query, the query's own id left out."""
-    _, found = tree.search(queries, count + 1, relax)
+def closest(found: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The best ``count`` rows of each query; equal scores go to the smaller id."""
+    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(count)
+
+
+def nearest(tree: Tree, ids: np.ndarray, queries: np.ndarray, count: int, relax: float, known: pd.DataFrame | None = None) -> pd.DataFrame:
+    """The best ``count`` vectors for each query, its own id left out, of one tree and those ``known`` from others."""
+    floor = np.full(len(ids), -np.inf)
+    if known is not None:
+        worst = known.groupby("query_id")["score"].agg(["size", "min"])
+        floor = worst["min"].where(worst["size"] >= count).reindex(ids).fillna(-np.inf).to_numpy()
+    _, found = tree.search(queries, count + 1, relax, floor)
     query, place = np.nonzero(found >= 0)
     row = found[query, place]
     score = np.einsum("ij,ij->i", queries[query], tree.vectors[row])
+    better = score >= floor[query]
+    query, row, score = query[better], row[better], score[better]
     # Of equal vectors only the smallest ids can be among the best, and one more for the query's own.
     copies = np.minimum(tree.bounds[row + 1] - tree.bounds[row], count + 1)
     each = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
     out = pd.DataFrame({"query_id": np.repeat(ids[query], copies), "vec_id": tree.ids[np.repeat(tree.bounds[row], copies) + each], "score": np.repeat(score, copies)})
-    out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return out.groupby("query_id").head(count)
+    out = out[out["query_id"] != out["vec_id"]]
+    return closest(out if known is None else pd.concat([known, out]), count)
 
 
 def search_index(index: DataFrame, queries: DataFrame, count: int, relax: float = RELAX, id_col: str = "vec_id", vector_col: str = "embedding", query_block: int = QUERY_BLOCK) -> DataFrame:
@@ -159,7 +175,9 @@ def search_index(index: DataFrame, queries: DataFrame, count: int, relax: float
     of them if they are fewer than ``count``. Unusable queries find nothing; of queries with
     the same id one is searched.
 
-    Queries reach the shards in blocks of about ``query_block``, each sent to the workers once.
+    Queries reach the shards in blocks of about ``query_block``, each sent to the workers once. A
+    task searches its shards one after the other: what it has found rules out branches of the
+    next tree, and only the best of all its shards leave it.
     """
     spark = index.sparkSession
     asked = queries.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -173,10 +191,12 @@ def search_index(index: DataFrame, queries: DataFrame, count: int, relax: float
         })
 
         def look(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+            best: dict[int, pd.DataFrame] = {}
             for batch in batches:
                 for size, content in zip(batch["size"], batch["tree"]):
                     if size in sent.value:
-                        yield nearest(Tree.from_bytes(content), *sent.value[size], count, relax)
+                        best[size] = nearest(Tree.from_bytes(content), *sent.value[size], count, relax, best.get(size))
+            yield from best.values()
 
         found = index.mapInPandas(look, "query_id long, vec_id long, score double")
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
