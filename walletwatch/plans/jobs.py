@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_key(data_dir: str) -> str:
     """A short stable name for a data folder, to keep its models apart from others'."""
-    norm = os.path.abspath(data_dir).rstrip("/")
+    # The address of a remote folder does not depend on the working directory.
+    norm = (data_dir if urlsplit(data_dir).scheme else os.path.abspath(data_dir)).rstrip("/")
     return f"{os.path.basename(norm)}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
 
 

@@ -95,6 +95,21 @@ def read_store(spark: SparkSession, store_path: str, columns: list[str] | None =
     return df.select(*columns) if columns else df
 
 
+def apply_batch(scored: DataFrame, store_path: str, batch_id: int) -> None:
+    """Add one batch of scored rows to a store of batch folders.
+
+    Ids that other batches have stored are skipped, and the rest is written under the batch id,
+    so applying a batch again, or after a write that broke off, gives the same store. Batches
+    come in insert order, so that the first insert of an id wins; one may hold days of inserts.
+    """
+    rows = rebuild_scored_store(scored)
+    store = read_table_if_present(scored.sparkSession, store_path)
+    if store is not None:
+        known = store.filter(F.col("batch_id") != F.lit(int(batch_id))).select(F.col("transaction_id").alias("known_id"))
+        rows = rows.join(known, F.col("transaction_id").eqNullSafe(F.col("known_id")), "left_anti")
+    rows.write.mode("overwrite").parquet(batch_path(store_path, batch_id))
+
+
 def write_rebuilt_store(store: DataFrame, path: str) -> DataFrame:
     """Write a rebuilt store partitioned by processing day, replacing only the days it holds.
 
