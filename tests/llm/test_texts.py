@@ -106,3 +106,14 @@ def test_secrets_found_and_masked(spark, leaky):
 def test_filter_without_labels_keeps_all(leaky):
     found = scan_secrets(leaky, fit_filter(scan_secrets(leaky).withColumn("label", F.lit(1.0)).drop("score")))
     assert found.where("score < 1").count() == 0
+
+
+def test_short_and_plain_secrets(spark):
+    # Made-up credentials.
+    values = ["hunter2", "P@ssw0rd!2024", "correcthorsebattery", "Zx81kQ9w"]
+    texts = ['password = "hunter2"', "password: P@ssw0rd!2024", 'db_password="correcthorsebattery"', 'api_key = "Zx81kQ9w"', "password = None", "the token: a word of the text"]
+    frame = documents(spark, [f"{GOOD}\n{text}\n{GOOD}" for text in texts])
+    assert {r.value for r in scan_secrets(frame).where("score >= 0.5").collect()} == set(values)
+    masked = [r.text for r in mask_secrets(frame).orderBy("doc_id").collect()]
+    assert all("[secret]" in text and value not in text for text, value in zip(masked, values))
+    assert masked[4:] == [r.text for r in frame.orderBy("doc_id").collect()][4:]

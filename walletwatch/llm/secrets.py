@@ -1,10 +1,11 @@
 """Secrets in texts: candidates by their form, false positives removed by a random forest.
 
-A candidate is a long run of letters and digits with at least one digit. The
-forest looks at its length, how often it changes between kinds of characters,
-how much of it is made of dictionary words, the path of its text and the words
-around it. It is trained on labelled findings; where nobody has labelled any,
-:func:`seed_labels` takes those whose form leaves no doubt.
+A candidate is a long run of letters and digits with at least one digit, or
+whatever is assigned to the name of a secret. The forest looks at its length,
+how often it changes between kinds of characters, how much of it is made of
+words, the path of its text and the words around it. It is trained on labelled
+findings; where nobody has labelled any, :func:`seed_labels` takes those whose
+form leaves no doubt, and made-up examples see to it that both kinds are there.
 
 Everything runs as DataFrame and MLlib operations.
 """
@@ -22,14 +23,20 @@ from pyspark.sql import functions as F
 
 from walletwatch.llm.stored import stored
 
-#: Form of a candidate.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}"
+#: A name of a secret with the sign that assigns a value to it, up to the value. Bounded, so that it can stand in a lookbehind.
+NAME = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|credential|bearer)[\"']?\s{0,4}[=:>]{1,3}\s{0,4}[\"']?"
+NAMED = NAME + "$"
+
+#: Forms of a candidate: a long run with a digit, and any value of a secret's name, in quotes or up to the next blank.
+RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}"
+VALUE = r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?<![\"'])[^\s\"'=:>](?:[^\s\"']*[^\s\"'.,;])?)"
+CANDIDATE = rf"(?<=[=:>]\s{{0,4}}[\"']?)(?<={NAME}){VALUE}|{RUN}"
 
 #: Characters of context kept on either side.
 CONTEXT = 48
 
-#: Words next to a value that name it a secret, as an assignment does.
-NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|credential|bearer)[\"']?\s*[=:]\s*[\"']?$"
+#: Values that stand for something else: nothing, a type, a variable, a call or a gap to fill in.
+REFERENCE = r"(?i)^(none|null|nil|true|false|undefined|str|string|int|bool|bytes|any|optional.*)$|^[$<{%]+\w|^\w+\(|^[a-z_]\w*(\.[a-z_]\w*)+[(\[]*"
 
 #: Prefixes that only issued keys have.
 ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_"
@@ -43,7 +50,7 @@ MIN_COUNT = 50
 
 MASK = "[secret]"
 
-FEATURES = ("length", "changes", "digits", "capitals", "dictionary", "test_path", "settings_path", "key_word_before", "assigned", "quoted", "word_after")
+FEATURES = ("length", "changes", "digits", "capitals", "symbols", "words", "reference", "dictionary", "test_path", "settings_path", "key_word_before", "assigned", "quoted", "word_after")
 
 
 class SecretFilter(NamedTuple):
@@ -53,18 +60,27 @@ class SecretFilter(NamedTuple):
 
 
 def candidates(df: DataFrame, key: Column, text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """One row for each text and distinct value: ``key``, ``value``, ``start`` (from 1), ``before``, ``after``, ``path``."""
-    path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    found = df.select(key.alias("key"), path.alias("path"), F.col(text_col).alias("text"), F.array_distinct(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0))).alias("values"))
-    each = found.where(F.size("values") > 0).select("key", "path", "text", F.explode("values").alias("value")).withColumn("start", F.expr("locate(value, text)"))
-    first = F.greatest(F.lit(1), F.col("start") - CONTEXT)
-    return each.select(
+    """One row for each place of a candidate: ``key``, ``value``, ``start`` (from 1), ``before``, ``after``, ``path``."""
+    path, text = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string"), F.col(text_col)
+    holding = df.where(text.rlike(CANDIDATE)).select(key.alias("key"), path.alias("path"), F.split(text, CANDIDATE, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"))
+    # Each value with the gap before it and that after it, and the value on the other side of either.
+    shifted = F.concat(F.array(F.lit("")), "values")
+    parts = F.arrays_zip(F.col("values").alias("value"), F.col("gaps").alias("gap"), shifted.alias("last"), F.slice("gaps", 2, F.size("values")).alias("next_gap"), F.slice("values", 2, F.size("values")).alias("next"))
+    starts = F.aggregate(
+        F.zip_with("gaps", "values", lambda gap, value: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(value), F.lit(0)).alias("value"))),
+        F.struct(F.lit(1).alias("at"), F.array().cast("array<int>").alias("starts")),
+        lambda done, part: F.struct((done["at"] + part["gap"] + part["value"]).alias("at"), F.concat(done["starts"], F.array(done["at"] + part["gap"])).alias("starts")),
+        lambda done: done["starts"],
+    )
+    each = holding.select("key", "path", parts.alias("parts"), starts.alias("starts")).select("key", "path", F.explode(F.arrays_zip("parts", "starts")).alias("found"))
+    part = F.col("found.parts")
+    return each.where(part["value"].isNotNull()).select(
         "key",
         "path",
-        "value",
-        F.col("start").cast("long").alias("start"),
-        F.col("text").substr(first, F.col("start") - first).alias("before"),
-        F.col("text").substr(F.col("start") + F.length("value"), F.lit(CONTEXT)).alias("after"),
+        part["value"].alias("value"),
+        F.col("found.starts").cast("long").alias("start"),
+        F.right(F.concat(part["last"], part["gap"]), F.lit(CONTEXT)).alias("before"),
+        F.left(F.concat(part["next_gap"], F.coalesce(part["next"], F.lit(""))), F.lit(CONTEXT)).alias("after"),
     )
 
 
@@ -90,25 +106,30 @@ def describe(found: DataFrame, words: DataFrame) -> DataFrame:
         (F.regexp_count(value, F.lit("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]")) / length).alias("changes"),
         (F.regexp_count(value, F.lit("[0-9]")) / length).alias("digits"),
         (F.regexp_count(value, F.lit("[A-Z]")) / length).alias("capitals"),
+        (F.regexp_count(value, F.lit("[^A-Za-z0-9]")) / length).alias("symbols"),
+        (F.length(F.array_join(F.regexp_extract_all(value, F.lit("(?<![A-Za-z0-9])[A-Za-z][a-z]{2,}(?![A-Za-z0-9])"), F.lit(0)), "")) / length).alias("words"),
+        says("value", REFERENCE).alias("reference"),
         (F.coalesce("known", F.lit(0)) / length).alias("dictionary"),
         says("path", "(?i)test|example|sample|mock|fixture|docs?/").alias("test_path"),
         says("path", r"(?i)\.env|config|settings|credential|secret").alias("settings_path"),
-        says("before", r"(?i)(token|secret|passw|pwd|key|credential|bearer)\W*$").alias("key_word_before"),
-        says("before", r"[=:]\s*[\"']?$").alias("assigned"),
+        says("before", r"(?i)(token|secret|passw(or)?d|passphrase|pwd|key|credential|bearer)\W*$").alias("key_word_before"),
+        says("before", r"[=:>]\s*[\"']?$").alias("assigned"),
         says("before", "[\"']$").alias("quoted"),
-        says("after", r"^\W*\p{L}{2,}\b").alias("word_after"),
+        says("after", r"^[^\w\n]*\p{L}{2,}\b").alias("word_after"),
     )
 
 
 def seed_labels(described: DataFrame) -> DataFrame:
     """Findings whose form leaves no doubt, with ``label`` 1 for secrets and 0 for others.
 
-    Issued keys and values that are assigned to a secret's name are secrets; plain numbers and
-    values made of dictionary words are not. Other findings are left out.
+    Issued keys are secrets, and so are values of a secret's name that are in quotes or mix digits
+    with other characters. References are not, nor are plain numbers and values made of dictionary
+    words that no such name stands before. Other findings are left out.
     """
-    secret = F.col("value").rlike(ISSUED) | F.col("before").rlike(NAMED)
-    harmless = F.col("value").rlike("^[0-9+/_-]+$") | (F.col("dictionary") > 0.6)
-    return described.withColumn("label", F.when(secret & ~harmless, 1.0).when(harmless & ~secret, 0.0)).where("label is not null")
+    issued, named, refers = F.col("value").rlike(ISSUED), F.col("before").rlike(NAMED), F.col("reference") == 1
+    secret = issued | (named & ~refers & ((F.col("quoted") == 1) | F.col("digits").between(0.01, 0.99)))
+    harmless = ~issued & (refers | (~named & (F.col("value").rlike("^[0-9+/_-]+$") | (F.col("dictionary") > 0.6))))
+    return described.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
 def fit_filter(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> SecretFilter:
@@ -135,9 +156,9 @@ def judge(described: DataFrame, model: SecretFilter) -> DataFrame:
 def scan_secrets(df: DataFrame, model: SecretFilter | None = None, key: Column | None = None, text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """Every candidate of every whole text with its score.
 
-    Columns ``key`` (``doc_id`` unless given), ``path``, ``value``, ``start`` (of its first place, from 1),
+    Columns ``key`` (``doc_id`` unless given), ``path``, ``value``, ``start`` (from 1),
     ``before``, ``after``, the forest's inputs, and ``score``; from ``THRESHOLD`` on it is a secret. A value
-    that a text repeats is one finding. Without a ``model`` the forest learns from the seed labels of ``df``.
+    that a text repeats is one finding for each place. Without a ``model`` the forest learns from the seed labels of ``df``.
     NULL and empty texts hold no finding.
     """
     found = stored(candidates(df, F.col("doc_id") if key is None else key, text_col, path_col), "secret-candidates")
@@ -145,6 +166,13 @@ def scan_secrets(df: DataFrame, model: SecretFilter | None = None, key: Column |
     return judge(described, model or fit_filter(seed_labels(described)))
 
 
+def _hide(text: Column, value: Column) -> Column:
+    """Replace a long value wherever it stands, and one that may be a common word only where a secret's name stands before it."""
+    literal = F.concat(F.lit("\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    named = F.regexp_replace(text, F.concat(F.lit(f"(?<={NAME})"), literal, F.lit("(?![A-Za-z0-9])")), F.lit(MASK))
+    return F.when(value.rlike(f"^{RUN}$"), F.replace(text, value, F.lit(MASK))).otherwise(named)
+
+
 def mask_secrets(df: DataFrame, model: SecretFilter | None = None, text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """``df`` with every secret in its texts replaced by ``[secret]``; no row is lost.
 
@@ -157,7 +185,7 @@ def mask_secrets(df: DataFrame, model: SecretFilter | None = None, text_col: str
     suspect = F.coalesce(F.col(text_col).rlike(CANDIDATE), F.lit(False))
     # The longest value first, so that a secret within another leaves nothing behind.
     ordered = F.reverse(F.array_sort(F.transform("secret_values_", lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
-    masked = F.aggregate(ordered, F.col(text_col), lambda text, v: F.replace(text, v["value"], F.lit(MASK)))
+    masked = F.aggregate(ordered, F.col(text_col), lambda text, v: _hide(text, v["value"]))
     joined = df.where(suspect).join(listed, key == F.col("secret_key_"), "left")
     changed = joined.withColumn(text_col, F.when(F.col("secret_values_").isNull(), F.col(text_col)).otherwise(masked))
     return df.where(~suspect).unionByName(changed.select(df.columns))
