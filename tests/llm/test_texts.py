@@ -7,7 +7,7 @@ from walletwatch.llm import queries
 from walletwatch.llm.language import fit_languages, identify_languages
 from walletwatch.llm.licenses import find_licenses
 from walletwatch.llm.quality import BASE_RULES, Measures, judge_documents
-from walletwatch.llm.secrets import fit_filter, mask_secrets, scan_secrets
+from walletwatch.llm.secrets import dictionary, fit_filter, mask_secrets, scan_secrets
 from walletwatch.llm.toxicity import fit_toxicity, score_toxicity, segments
 
 GOOD = "A plain sentence with more than ten different words stands here.\nAnd another line follows it."
@@ -117,3 +117,10 @@ def test_short_and_plain_secrets(spark):
     masked = [r.text for r in mask_secrets(frame).orderBy("doc_id").collect()]
     assert all("[secret]" in text and value not in text for text, value in zip(masked, values))
     assert masked[4:] == [r.text for r in frame.orderBy("doc_id").collect()][4:]
+
+
+def test_copied_key_makes_no_words(spark):
+    # A made-up key that many texts share, and one word in copies of one text.
+    texts = [f"{GOOD} token = ghp_abcdefgh1ijklmnop2qrstuvwx3yzabcdefg and {n}" for n in range(80)] + ["grobnik"] * 80
+    words = {r.word for r in dictionary(documents(spark, texts)).collect()}
+    assert "sentence" in words and not words & {"ghp", "abcdefgh", "ijklmnop", "qrstuvwx", "yzabcdefg", "grobnik"}

@@ -45,8 +45,8 @@ ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^s
 MAX_LABELLED = 50_000
 THRESHOLD = 0.5
 
-#: Times a word must stand in the texts to be in their dictionary.
-MIN_COUNT = 50
+#: Different texts that must hold a word before it is in their dictionary.
+MIN_TEXTS = 50
 
 MASK = "[secret]"
 
@@ -84,10 +84,14 @@ def candidates(df: DataFrame, key: Column, text_col: str = "text", path_col: str
     )
 
 
-def dictionary(df: DataFrame, text_col: str = "text", min_count: int = MIN_COUNT) -> DataFrame:
-    """Lower-case ``word`` of at least three letters that stand ``min_count`` times or more in the texts."""
-    words = df.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 3)
-    return words.groupBy("word").count().where(F.col("count") >= min_count).select("word")
+def dictionary(df: DataFrame, text_col: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:
+    """Lower-case ``word`` of at least three letters that stand in about ``min_texts`` different texts or more.
+
+    Candidates are left out, so that a key in many texts does not make words of its own parts.
+    """
+    prose = F.lower(F.regexp_replace(text_col, CANDIDATE, " "))
+    words = df.select(F.xxhash64(text_col).alias("text"), F.explode(F.array_distinct(F.split(prose, r"[^\p{L}]+"))).alias("word")).where(F.length("word") >= 3)
+    return words.groupBy("word").agg(F.approx_count_distinct("text").alias("texts")).where(F.col("texts") >= min_texts).select("word")
 
 
 def describe(found: DataFrame, words: DataFrame) -> DataFrame:
