@@ -124,3 +124,8 @@ def test_copied_key_makes_no_words(spark):
     texts = [f"{GOOD} token = ghp_abcdefgh1ijklmnop2qrstuvwx3yzabcdefg and {n}" for n in range(80)] + ["grobnik"] * 80
     words = {r.word for r in dictionary(documents(spark, texts)).collect()}
     assert "sentence" in words and not words & {"ghp", "abcdefgh", "ijklmnop", "qrstuvwx", "yzabcdefg", "grobnik"}
+
+
+def test_texts_without_secrets_stay(spark):
+    texts = [f"{GOOD} See https://www.site.com/2024/05/some-article-title for more.", f"{GOOD} From 2024-05-01/2024-06-01 on.", GOOD]
+    assert [r.text for r in mask_secrets(documents(spark, texts)).orderBy("doc_id").collect()] == texts

@@ -12,6 +12,7 @@ Everything runs as DataFrame and MLlib operations.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletwatch.llm.secret_examples import examples
 from walletwatch.llm.stored import stored
 
 #: A name of a secret with the sign that assigns a value to it, up to the value. Bounded, so that it can stand in a lookbehind.
@@ -136,17 +138,18 @@ def seed_labels(described: DataFrame) -> DataFrame:
     return described.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
-def fit_filter(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> SecretFilter:
+def fit_filter(*labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> SecretFilter:
     """Train the forest on findings with the columns of :func:`describe` and a ``label`` of 0 or 1.
 
-    Without findings of both kinds nothing can be told apart, and every candidate is kept.
+    Several tables are taken together. Without findings of both kinds nothing can be told apart, and every candidate is kept.
     """
-    sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    rows = reduce(DataFrame.unionByName, [table.select("label", *FEATURES) for table in labelled])
+    sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if not sizes.get(0.0) or not sizes.get(1.0):
         return SecretFilter(None)
-    drawn = labelled.sample(min(1.0, max_labelled / sum(sizes.values())), seed=5) if sum(sizes.values()) > max_labelled else labelled
+    drawn = rows.sample(min(1.0, max_labelled / sum(sizes.values())), seed=5) if sum(sizes.values()) > max_labelled else rows
     forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=3, labelCol="label", featuresCol="features")
-    return SecretFilter(Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(drawn.select("label", *FEATURES)))
+    return SecretFilter(Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(drawn))
 
 
 def judge(described: DataFrame, model: SecretFilter) -> DataFrame:
@@ -162,12 +165,18 @@ def scan_secrets(df: DataFrame, model: SecretFilter | None = None, key: Column |
 
     Columns ``key`` (``doc_id`` unless given), ``path``, ``value``, ``start`` (from 1),
     ``before``, ``after``, the forest's inputs, and ``score``; from ``THRESHOLD`` on it is a secret. A value
-    that a text repeats is one finding for each place. Without a ``model`` the forest learns from the seed labels of ``df``.
+    that a text repeats is one finding for each place. Without a ``model`` the forest learns from the seed labels of ``df`` and from
+    made-up examples of both kinds.
     NULL and empty texts hold no finding.
     """
     found = stored(candidates(df, F.col("doc_id") if key is None else key, text_col, path_col), "secret-candidates")
-    described = stored(describe(found, dictionary(df, text_col)), "secret-findings")
-    return judge(described, model or fit_filter(seed_labels(described)))
+    words = stored(dictionary(df, text_col), "secret-words")
+    described = stored(describe(found, words), "secret-findings")
+    if model is None:
+        made_up = df.sparkSession.createDataFrame(examples(), "text string, label double").coalesce(1)
+        shown = describe(candidates(made_up, F.col("label")), words).withColumn("label", F.col("key"))
+        model = fit_filter(seed_labels(described), shown)
+    return judge(described, model)
 
 
 def _hide(text: Column, value: Column) -> Column:
