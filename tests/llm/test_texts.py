@@ -7,7 +7,7 @@ from walletwatch.llm import queries
 from walletwatch.llm.language import fit_languages, identify_languages
 from walletwatch.llm.licenses import find_licenses
 from walletwatch.llm.quality import BASE_RULES, Measures, judge_documents
-from walletwatch.llm.secrets import dictionary, fit_filter, mask_secrets, scan_secrets
+from walletwatch.llm.secrets import dictionary, fit_filter, judge, mask_secrets, scan_secrets
 from walletwatch.llm.toxicity import fit_toxicity, score_toxicity, segments
 
 GOOD = "A plain sentence with more than ten different words stands here.\nAnd another line follows it."
@@ -129,3 +129,11 @@ def test_copied_key_makes_no_words(spark):
 def test_texts_without_secrets_stay(spark):
     texts = [f"{GOOD} See https://www.site.com/2024/05/some-article-title for more.", f"{GOOD} From 2024-05-01/2024-06-01 on.", GOOD]
     assert [r.text for r in mask_secrets(documents(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_rare_secrets_are_learned(spark, leaky):
+    found = scan_secrets(leaky).drop("score")
+    secrets = found.where("value rlike '[a-f]'").withColumn("label", F.lit(1.0)).limit(3)
+    numbers = found.where("value not rlike '[a-f]'").withColumn("label", F.lit(0.0)).crossJoin(spark.range(500).select())
+    model = fit_filter(secrets.unionByName(numbers), max_labelled=200)
+    assert judge(found, model).where("value rlike '[a-f]' and score < 0.5").count() == 0

@@ -43,8 +43,12 @@ REFERENCE = r"(?i)^(none|null|nil|true|false|undefined|str|string|int|bool|bytes
 #: Prefixes that only issued keys have.
 ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-|^sk_live_"
 
-#: Findings to train on, at most about this many, and the score from which a finding is a secret.
+#: Findings of a table to train on, at most about this many; findings from which a kind has its full weight; depth of the trees.
 MAX_LABELLED = 50_000
+FULL_WEIGHT = 100
+MAX_DEPTH = 8
+
+#: Score from which a finding is a secret.
 THRESHOLD = 0.5
 
 #: Different texts that must hold a word before it is in their dictionary.
@@ -141,15 +145,22 @@ def seed_labels(described: DataFrame) -> DataFrame:
 def fit_filter(*labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> SecretFilter:
     """Train the forest on findings with the columns of :func:`describe` and a ``label`` of 0 or 1.
 
-    Several tables are taken together. Without findings of both kinds nothing can be told apart, and every candidate is kept.
+    Of each table and each kind in it at most about ``max_labelled`` / 2 findings are drawn, and all of
+    them together weigh the same, however rare the kind is; only kinds of under ``FULL_WEIGHT`` findings
+    weigh less. Without findings of both kinds nothing can be told apart, and every candidate is kept.
     """
-    rows = reduce(DataFrame.unionByName, [table.select("label", *FEATURES) for table in labelled])
-    sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
-    if not sizes.get(0.0) or not sizes.get(1.0):
+    drawn, kinds = [], set()
+    for table in labelled:
+        sizes = {row["label"]: row["count"] for row in table.groupBy("label").count().collect()}
+        for label, size in sizes.items():
+            share = min(1.0, max_labelled / 2 / size)
+            rows = table.where(F.col("label") == label).select("label", *FEATURES)
+            drawn.append((rows.sample(share, seed=5) if share < 1 else rows).withColumn("weight", F.lit(FULL_WEIGHT / max(FULL_WEIGHT, size * share))))
+        kinds |= set(sizes)
+    if not kinds >= {0.0, 1.0}:
         return SecretFilter(None)
-    drawn = rows.sample(min(1.0, max_labelled / sum(sizes.values())), seed=5) if sum(sizes.values()) > max_labelled else rows
-    forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=3, labelCol="label", featuresCol="features")
-    return SecretFilter(Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(drawn))
+    forest = RandomForestClassifier(numTrees=20, maxDepth=MAX_DEPTH, seed=3, labelCol="label", featuresCol="features", weightCol="weight")
+    return SecretFilter(Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(reduce(DataFrame.unionByName, drawn)))
 
 
 def judge(described: DataFrame, model: SecretFilter) -> DataFrame:
