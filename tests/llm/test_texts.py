@@ -137,3 +137,12 @@ def test_rare_secrets_are_learned(spark, leaky):
     numbers = found.where("value not rlike '[a-f]'").withColumn("label", F.lit(0.0)).crossJoin(spark.range(500).select())
     model = fit_filter(secrets.unionByName(numbers), max_labelled=200)
     assert judge(found, model).where("value rlike '[a-f]' and score < 0.5").count() == 0
+
+
+def test_every_place_of_a_secret(spark):
+    # A made-up credential, first in prose and then assigned.
+    value = "4d44c79e8bf7c55759c4958dd60ed83d2ef8cd4e"
+    text = f'é {value} is the commit of {GOOD} token = "{value}"'
+    found = scan_secrets(documents(spark, [text])).orderBy("start").collect()
+    assert [text[r.start - 1 : r.start - 1 + len(value)] for r in found] == [value] * 2
+    assert found[0].score == found[1].score >= 0.5

@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletwatch.llm.secret_examples import examples
@@ -171,23 +171,29 @@ def judge(described: DataFrame, model: SecretFilter) -> DataFrame:
     return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
+def _judged(df: DataFrame, model: SecretFilter | None, key: Column, text_col: str, path_col: str | None) -> DataFrame:
+    """Every place of a candidate with a score of its own."""
+    found = stored(candidates(df, key, text_col, path_col), "secret-candidates")
+    words = stored(dictionary(df, text_col), "secret-words")
+    described = stored(describe(found, words), "secret-findings")
+    if model is None:
+        made_up = df.sparkSession.createDataFrame(examples(), "text string, label double").coalesce(1)
+        shown = describe(candidates(made_up, F.col("label")), words).withColumn("label", F.col("key"))
+        model = fit_filter(seed_labels(described), shown)
+    return judge(described, model)
+
+
 def scan_secrets(df: DataFrame, model: SecretFilter | None = None, key: Column | None = None, text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """Every candidate of every whole text with its score.
 
     Columns ``key`` (``doc_id`` unless given), ``path``, ``value``, ``start`` (from 1),
     ``before``, ``after``, the forest's inputs, and ``score``; from ``THRESHOLD`` on it is a secret. A value
-    that a text repeats is one finding for each place. Without a ``model`` the forest learns from the seed labels of ``df`` and from
+    that a text repeats is one finding for each place, and all have the highest score among them. Without a ``model`` the forest learns from the seed labels of ``df`` and from
     made-up examples of both kinds.
     NULL and empty texts hold no finding.
     """
-    found = stored(candidates(df, F.col("doc_id") if key is None else key, text_col, path_col), "secret-candidates")
-    words = stored(dictionary(df, text_col), "secret-words")
-    described = stored(describe(found, words), "secret-findings")
-    if model is None:
-        made_up = df.sparkSession.createDataFrame(examples(), "text string, label double").coalesce(1)
-        shown = describe(candidates(made_up, F.col("label")), words).withColumn("label", F.col("key"))
-        model = fit_filter(seed_labels(described), shown)
-    return judge(described, model)
+    judged = _judged(df, model, F.col("doc_id") if key is None else key, text_col, path_col)
+    return judged.withColumn("score", F.max("score").over(Window.partitionBy("key", "value")))
 
 
 def _hide(text: Column, value: Column) -> Column:
@@ -204,7 +210,7 @@ def mask_secrets(df: DataFrame, model: SecretFilter | None = None, text_col: str
     of the text, so rows need no id; a secret of another text with the same hash does no harm.
     """
     key = F.xxhash64(text_col)
-    secrets = scan_secrets(df, model, key, text_col, path_col).where(F.col("score") >= THRESHOLD)
+    secrets = _judged(df, model, key, text_col, path_col).where(F.col("score") >= THRESHOLD)
     listed = secrets.groupBy(F.col("key").alias("secret_key_")).agg(F.collect_set("value").alias("secret_values_"))
     suspect = F.coalesce(F.col(text_col).rlike(CANDIDATE), F.lit(False))
     # The longest value first, so that a secret within another leaves nothing behind.
