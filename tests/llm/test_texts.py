@@ -133,10 +133,10 @@ def test_texts_without_secrets_stay(spark):
 
 def test_rare_secrets_are_learned(spark, leaky):
     found = scan_secrets(leaky).drop("score")
-    secrets = found.where("value rlike '[a-f]'").withColumn("label", F.lit(1.0)).limit(3)
-    numbers = found.where("value not rlike '[a-f]'").withColumn("label", F.lit(0.0)).crossJoin(spark.range(500).select())
+    secrets = found.where("before like '%token%'").withColumn("label", F.lit(1.0)).limit(3)
+    numbers = found.where("before not like '%token%'").withColumn("label", F.lit(0.0)).crossJoin(spark.range(500).select())
     model = fit_filter(secrets.unionByName(numbers), max_labelled=200)
-    assert judge(found, model).where("value rlike '[a-f]' and score < 0.5").count() == 0
+    assert judge(found, model).where("before like '%token%' and score < 0.5").count() == 0
 
 
 def test_every_place_of_a_secret(spark):
