@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Transducer states a worker holds before it starts anew, and words or pieces in one table of remembered ones.
 MAX_STATES = 250_000
-MAX_PIECES = 120_000
+MAX_PIECES = 300_000
 
 #: Rows returned at a time, which bounds a worker's memory.
 ROWS = 500
@@ -182,13 +182,13 @@ class BytePairTransducer:
 class Remembered(dict):
     """Results of ``make`` for strings met lately: a full table becomes the old one, and what is used moves back."""
 
-    def __init__(self, make: Callable[[str], bytes | None]):
-        self.make = make
+    def __init__(self, make: Callable[[str], bytes | None], most: int = MAX_PIECES):
+        self.make, self.most = make, most
         self.old: dict[str, bytes | None] = {}
 
     def __missing__(self, text: str) -> bytes | None:
         ids = self.old[text] if text in self.old else self.make(text)
-        if len(self) >= MAX_PIECES:
+        if len(self) >= self.most:
             self.old = dict(self)
             self.clear()
         if len(text) <= 64:
@@ -242,7 +242,7 @@ class StreamingDecoder:
 _LOADED: dict[object, object] = {}
 
 
-def _once(key: object, make) -> object:
+def once(key: object, make) -> object:
     """One instance per worker process, shared by its tasks."""
     if key not in _LOADED:
         _LOADED.clear()
@@ -256,25 +256,40 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS)
 
 
-def encode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def text_of(tokens: dict[int, bytes], packed: bytes | None) -> str | None:
+    """The text that packed ids stand for, decoded block by block."""
+    if packed is None:
+        return None
+    ids, decoder = array("I", packed), StreamingDecoder(tokens)
+    blocks = [decoder.feed(ids[at : at + DECODE_BLOCK]) for at in range(0, len(ids), DECODE_BLOCK)]
+    return "".join([*blocks, decoder.feed((), last=True)])
+
+
+def encode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
     """Encode every whole text: columns ``id_col`` and ``ids`` (binary, see the module's text).
 
-    ``vocabulary`` is the path of a rank file readable by the calling program; its content,
+    With ``decode`` a third column, ``text``, has what the ids decode to, at the price of no other
+    pass. ``vocabulary`` is the path of a rank file readable by the calling program; its content,
     under a megabyte, is sent to the workers once. A NULL or empty text has empty ids. Rows
     are encoded one by one, so repeated ids and rows give repeated results; other columns are
     ignored.
     """
     with open(vocabulary or default_vocabulary(), "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
+    names = [id_col, "ids"] + ["text"] * decode
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _once(("encode", hash(ranks.value), pattern), lambda: Encoder(read_ranks(ranks.value), pattern))
+        encoder = once(("encode", hash(ranks.value), pattern), lambda: Encoder(read_ranks(ranks.value), pattern))
+        tokens = {rank: token for token, rank in read_ranks(ranks.value).items()} if decode else {}
         for batch in slices(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
+            columns = [batch.column(0), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array([text_of(tokens, packed) for packed in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = T.StructType([df.schema[id_col], T.StructField("ids", T.BinaryType())])
-    return df.select(id_col, text_col).mapInArrow(encode, schema)
+    fields = [df.schema[id_col], T.StructField("ids", T.BinaryType())] + [T.StructField("text", T.StringType())] * decode
+    return df.select(id_col, text_col).mapInArrow(encode, T.StructType(fields))
 
 
 def decode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -285,15 +300,8 @@ def decode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str =
     with open(vocabulary or default_vocabulary(), "rb") as file:
         ranks = df.sparkSession.sparkContext.broadcast(file.read())
 
-    def text_of(tokens: dict[int, bytes], packed: bytes | None) -> str | None:
-        if packed is None:
-            return None
-        ids, decoder = array("I", packed), StreamingDecoder(tokens)
-        blocks = [decoder.feed(ids[at : at + DECODE_BLOCK]) for at in range(0, len(ids), DECODE_BLOCK)]
-        return "".join([*blocks, decoder.feed((), last=True)])
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _once(("decode", hash(ranks.value)), lambda: {rank: token for token, rank in read_ranks(ranks.value).items()})
+        tokens = once(("decode", hash(ranks.value)), lambda: {rank: token for token, rank in read_ranks(ranks.value).items()})
         for batch in slices(batches):
             texts = [text_of(tokens, packed.as_py()) for packed in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, "ids", "text"])

@@ -5,15 +5,19 @@ Every function takes ``(spark, data_dir)``; tables lie in ``data_dir`` as Parque
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletwatch.llm.bpe import decode_documents, encode_documents
+from walletwatch.llm.alignment import align_documents
+from walletwatch.llm.bpe import encode_documents
 from walletwatch.llm.language import fit_languages, identify_languages
 from walletwatch.llm.neighbours import build_index, search_index
 from walletwatch.llm.packing import pack_documents
 from walletwatch.llm.quality import judge_documents
 from walletwatch.llm.secrets import THRESHOLD, scan_secrets
+from walletwatch.llm.sentence_pieces import encode_pieces
 from walletwatch.llm.simhash import near_duplicate_groups
 from walletwatch.llm.toxicity import fit_toxicity, score_toxicity
 from walletwatch.tables import read_table
@@ -21,7 +25,7 @@ from walletwatch.tables import read_table
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to, to compare tokenizer versions."""
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents")))
+    decoded = encode_documents(read_table(spark, data_dir, "documents"), decode=True)
     return decoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
@@ -79,3 +83,24 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_secrets(read_table(spark, data_dir, "documents"), path_col="source")
     shown = F.concat(F.substring("value", 1, 4), F.lit("..."))
     return found.select(F.col("key").alias("doc_id"), "start", F.length("value").alias("length"), shown.alias("value_start"), "score", (F.col("score") >= THRESHOLD).alias("secret"))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest() if text else ""
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two tokenizers' tokens match in every document, to carry a model over from one to the other."""
+    aligned = align_documents(read_table(spark, data_dir, "documents"), show=_digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to, to compare library versions."""
+    decoded = encode_pieces(read_table(spark, data_dir, "documents"), decode=True)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
