@@ -71,6 +71,13 @@ def day_of_week(ts: Column) -> Column:
     return F.coalesce((F.pmod(days + 4, F.lit(7)) + 1).cast("int"), F.lit(0))
 
 
+def week_start(ts: Column) -> Column:
+    """The Monday of a timestamp's UTC week, as a date; NULL when NULL."""
+    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+    # Day 0 was a Thursday, three days after a Monday.
+    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
+
+
 def true_flag(value: Column) -> Column:
     """1 when the value upper-cased is exactly 'TRUE', else 0 (NULL included)."""
     return F.when(F.upper(value.cast("string")) == "TRUE", F.lit(1)).otherwise(F.lit(0)).cast("int")

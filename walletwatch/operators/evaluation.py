@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletwatch.functions.features import week_start
 from walletwatch.functions.ranges import with_quantile_range
 from walletwatch.session import fresh_folder
 from walletwatch.sources.store import STORED_ROWS_SQL
@@ -177,6 +178,50 @@ def auc_pr(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probabili
     return ranking_metrics(df, label, score).select("auc_pr")
 
 
+def auc_roc_by(df: DataFrame, group: str, label: str = "is_fraud", score: str = "fraud_probability") -> DataFrame:
+    """:func:`auc_roc` of every group in one pass: ``group`` and ``auc_roc``.
+
+    Rows are counted per group and distinct score. Running totals are taken within ranges of
+    scores and then over the ranges, so a large group is spread over many tasks.
+    """
+    value = F.col(score).cast("double")
+    counts = labelled(df, label, score).groupBy(group, value.alias("score")).agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
+    )
+    # Wider or narrower, ranges are right as long as they follow the order of the scores; NaN is the highest.
+    place = F.floor(F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)) * SCORE_BUCKETS)
+    ranged = counts.withColumn("range", F.when(F.isnan("score"), SCORE_BUCKETS + 1).otherwise(place))
+    lower = Window.partitionBy(group, "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    negatives_below = F.coalesce(F.sum("neg").over(lower), F.lit(0))
+    within = ranged.withColumn("below", negatives_below).groupBy(group, "range").agg(
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        F.sum(F.col("pos").cast("double") * (F.col("below") + 0.5 * F.col("neg"))).alias("wins"),
+    )
+    earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("neg").over(earlier), F.lit(0))
+    totals = within.withColumn("wins", F.col("wins") + F.col("pos").cast("double") * before).groupBy(group).agg(
+        F.sum("wins").alias("wins"), F.sum("pos").cast("double").alias("pos"), F.sum("neg").alias("neg")
+    )
+    return totals.select(group, F.when((F.col("pos") > 0) & (F.col("neg") > 0), F.col("wins") / (F.col("pos") * F.col("neg"))).alias("auc_roc"))
+
+
+def weekly_metrics(stored: DataFrame) -> DataFrame:
+    """ROC area, weighted and fraud-class metrics of each week of insert time that has stored rows."""
+    rows = stored.withColumn("week_start", week_start(F.col("inserted_at")))
+    y, flagged = F.col("is_fraud"), F.col("prediction") == 1.0
+    counts = rows.groupBy("week_start").agg(
+        F.count_if(flagged & (y == 1.0)).alias("tp"),
+        F.count_if(flagged & (y == 0.0)).alias("fp"),
+        F.count_if(~flagged & (y == 0.0)).alias("tn"),
+        F.count_if(~flagged & (y == 1.0)).alias("fn"),
+    )
+    rates = metric_columns(*(F.col(name) for name in ("tp", "fp", "tn", "fn")))
+    return counts.join(auc_roc_by(rows, "week_start"), "week_start", "left").select(
+        "week_start", "auc_roc", *(rate.alias(name) for name, rate in rates.items())
+    )
+
+
 def auc_roc_binned(df: DataFrame, label: str = "is_fraud", score: str = "fraud_probability", num_bins: int = 1000) -> DataFrame:
     """ROC area with scores down-sampled to at most ``num_bins`` thresholds.
 

@@ -26,10 +26,12 @@ from walletwatch.operators import notices as nt
 from walletwatch.operators.report import summary_report
 from walletwatch.plans import model as mdl
 from walletwatch.plans import training as tr
+from walletwatch.plans import weekly as wk
 from walletwatch.session import fresh_folder, workspace
 from walletwatch.sources import export as ex
 from walletwatch.sources import messages as msg
 from walletwatch.sources.history import load_labelled_history
+from walletwatch.sources.lasting import LastingTable
 from walletwatch.sources.store import rebuild_scored_store, stored_rows, write_rebuilt_store
 from walletwatch.streaming import scoring as sc
 from walletwatch.streaming import state as ss
@@ -561,3 +563,50 @@ def global_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = fresh_folder(spark, "counters-stream")
     ss.run_to_end(ss.start_counters_stream(_stored_stream(spark, data_dir), ws, trigger=DRAIN))
     return ss.counters_table(spark, ws)
+
+
+# ---------------------------------------------------------------- weekly runs and their lasting tables
+
+
+def lasting_table(spark: SparkSession, data_dir: str, name: str, schema) -> LastingTable:
+    """A table kept for a data folder from run to run."""
+    return LastingTable(spark, os.path.join(workspace(spark), "lasting", data_key(data_dir), name), schema)
+
+
+def load_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every week of inserts that the lasting store lacks, and report all loads."""
+    inserts = _scored(spark, data_dir)
+    store = lasting_table(spark, data_dir, "store", inserts.schema)
+    loads = lasting_table(spark, data_dir, "loads", wk.LOAD_SCHEMA)
+    for monday, rows in wk.weeks_of(inserts, "inserted_at"):
+        wk.load_week(rows, monday, store, loads)
+    return wk.load_report(loads)
+
+
+def keep_notice_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the notices of every week of reviews that the lasting outbox lacks, and report all runs.
+
+    The reviewed transactions, a small share of the store, are written once for all weeks.
+    """
+    reviews = _reviews(spark, data_dir)
+    path = fresh_folder(spark, "reviewed-transactions")
+    _stored(spark, data_dir).join(reviews.select("transaction_id"), "transaction_id", "left_semi").write.parquet(path)
+    stored = spark.read.parquet(path)
+    outbox = lasting_table(spark, data_dir, "outbox", nt.review_notices(stored.limit(0), reviews.limit(0)).schema)
+    sent = lasting_table(spark, data_dir, "sent", wk.SENT_SCHEMA)
+    for monday, _ in wk.weeks_of(reviews, "reviewed_at"):
+        wk.send_week(stored, reviews, monday, outbox, sent)
+    return wk.outbox_report(sent)
+
+
+def evaluate_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the weeks that the lasting metrics history lacks, and return all weekly evaluations."""
+    history = lasting_table(spark, data_dir, "metrics", wk.HISTORY_SCHEMA)
+    wk.start_history(history, _runs(spark, data_dir))
+    return wk.evaluate_weeks(_stored(spark, data_dir), history)
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a store by daily batches and compact it every week."""
+    inserts = _scored(spark, data_dir)
+    return wk.grow_and_compact(inserts, LastingTable(spark, fresh_folder(spark, "compacted-store"), inserts.schema))

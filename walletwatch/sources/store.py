@@ -65,9 +65,14 @@ def stored_rows(scored: DataFrame, tie_break: list[str] | None = None) -> DataFr
 
 
 def rebuild_scored_store(scored: DataFrame) -> DataFrame:
-    """The store as it should be: every id once, all stored columns kept."""
+    """The store as it should be: every id once, all stored columns kept.
+
+    Rows that tie on both times but differ are ordered by their other columns, so every run
+    keeps the same one.
+    """
     cols = [c for c in SCORED_COLUMNS if c in scored.columns]
-    return stored_rows(scored).select(*cols)
+    others = [c for c in cols if c not in ("transaction_id", *FIRST_INSERT_ORDER)]
+    return stored_rows(scored, tie_break=others).select(*cols)
 
 
 def batch_path(store_path: str, batch_id: int) -> str:
@@ -88,25 +93,29 @@ def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_store(spark: SparkSession, store_path: str, columns: list[str] | None = None) -> DataFrame:
-    """The stored rows of every committed batch, without the batch column."""
-    df = spark.read.parquet(store_path)
-    if "batch_id" in df.columns:
-        df = df.drop("batch_id")
+    """The stored rows of all batches, the earliest insert of an id taking the place of later ones."""
+    df = rebuild_scored_store(spark.read.parquet(store_path))
     return df.select(*columns) if columns else df
 
 
+def not_yet_stored(rows: DataFrame, store: DataFrame) -> DataFrame:
+    """The rows whose id the store lacks, or holds only from a later insert."""
+    known = store.select(*(F.col(c).alias(f"_known_{c}") for c in ("transaction_id", *FIRST_INSERT_ORDER)))
+    order, known_order = (F.struct(*(prefix + c for c in FIRST_INSERT_ORDER)) for prefix in ("", "_known_"))
+    return rows.join(known, F.col("transaction_id").eqNullSafe(F.col("_known_transaction_id")) & (known_order <= order), "left_anti")
+
+
 def apply_batch(scored: DataFrame, store_path: str, batch_id: int) -> None:
     """Add one batch of scored rows to a store of batch folders.
 
-    Ids that other batches have stored are skipped, and the rest is written under the batch id,
-    so applying a batch again, or after a write that broke off, gives the same store. Batches
-    come in insert order, so that the first insert of an id wins; one may hold days of inserts.
+    Ids that other batches have stored from an earlier insert are skipped, and the rest is written
+    under the batch id, so applying a batch again, or after a write that broke off, gives the same
+    store. Batches may come in any order: :func:`read_store` shows the earliest insert of each id.
     """
     rows = rebuild_scored_store(scored)
     store = read_table_if_present(scored.sparkSession, store_path)
     if store is not None:
-        known = store.filter(F.col("batch_id") != F.lit(int(batch_id))).select(F.col("transaction_id").alias("known_id"))
-        rows = rows.join(known, F.col("transaction_id").eqNullSafe(F.col("known_id")), "left_anti")
+        rows = not_yet_stored(rows, store.filter(F.col("batch_id") != F.lit(int(batch_id))))
     rows.write.mode("overwrite").parquet(batch_path(store_path, batch_id))
 
 
