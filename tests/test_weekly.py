@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, duck, spark_rows
+from tests.helpers import duck, spark_rows
 from walletwatch.functions.features import week_start
 from walletwatch.operators import evaluation as ev
 from walletwatch.operators.metrics_store import latest_metrics

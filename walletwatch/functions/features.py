@@ -140,6 +140,16 @@ def engineer_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame
     return df.select(*cols, *feats, *label, *rest)
 
 
+def stored_features(stored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The model inputs of stored rows: numbers and flags as stored, NaN as 0, time parts from the event time.
+
+    ``keep`` lists more columns to carry along.
+    """
+    times = with_time_features(stored)
+    numbers = [clean_number(F.col(c)).alias(c) for c in NUMERIC_FEATURES]
+    return times.select("transaction_id", *(keep or []), *CATEGORICAL_FEATURES, *numbers, *FLAG_FEATURES, *TIME_FEATURES)
+
+
 # Reference SQL (DuckDB) for the flag and number rules over the history table.
 BOOLEAN_FLAGS_SQL = """
 SELECT transaction_id, new_device, location_mismatch,

@@ -14,12 +14,13 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletwatch.functions.features import engineer_features, with_boolean_flags, with_numeric_features, with_time_features
+from walletwatch.functions.features import engineer_features, stored_features, with_boolean_flags, with_numeric_features, with_time_features
 from walletwatch.functions.rules import flag_reasons, triage_action, triage_status
 from walletwatch.operators import alerts as al
 from walletwatch.operators import analytics as an
 from walletwatch.operators import cases as cs
 from walletwatch.operators import customers as cu
+from walletwatch.operators import drift as dr
 from walletwatch.operators import evaluation as ev
 from walletwatch.operators import metrics_store as ms
 from walletwatch.operators import notices as nt
@@ -610,3 +611,27 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a store by daily batches and compact it every week."""
     inserts = _scored(spark, data_dir)
     return wk.grow_and_compact(inserts, LastingTable(spark, fresh_folder(spark, "compacted-store"), inserts.schema))
+
+
+# ---------------------------------------------------------------- checks of the model and its inputs
+
+
+def recompute_velocities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cu.recompute_velocities(_stored(spark, data_dir))
+
+
+def lookup_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live totals of every customer with a pending case."""
+    pending = _cases(spark, data_dir).where("prediction = 1.0 and case_status = 'pending'")
+    return cu.lookup_customers(customer_stats(spark, data_dir), pending)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.feature_drift(tr.history_features(_history(spark, data_dir)), stored_features(_stored(spark, data_dir)))
+
+
+def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model on reviewed cases, saved beside the one in use, and compare the two."""
+    stored = _scored(spark, data_dir)
+    cases = _cases(spark, data_dir, extra=[c for c in stored.columns if c not in ("username", "email")])
+    return tr.retrain_from_reviews(cases, model_path(spark, data_dir) + "-from-reviews")

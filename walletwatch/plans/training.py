@@ -15,9 +15,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletwatch.functions.features import CATEGORICAL_FEATURES, LABEL, engineer_features
+from walletwatch.functions.features import CATEGORICAL_FEATURES, LABEL, engineer_features, stored_features
 from walletwatch.functions.rules import triage_action, triage_status
-from walletwatch.operators.evaluation import confusion_matrix, metric_columns, ranking_metrics
+from walletwatch.operators.evaluation import auc_roc, confusion_matrix, metric_columns, ranking_metrics
 from walletwatch.operators.metrics_store import ALGORITHM, append_metrics, next_version
 from walletwatch.plans import model as mdl
 
@@ -229,3 +229,55 @@ def channel_fraud_slice(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("prediction") == 1.0).alias("fraud_count"),
         F.count_if(F.col("action") == "pending_block").alias("pending_block"),
     )
+
+
+# Case statuses that are a verdict on the transaction, with the label each gives.
+VERDICTS = {"confirmed": 1.0, "false_positive": 0.0}
+
+RETRAINING_SCHEMA = (
+    "total_count bigint, reviewed_count bigint, fraud_count bigint, train_size bigint, test_size bigint, "
+    "new_auc_roc double, current_auc_roc double"
+)
+
+
+def reviewed_features(cases: DataFrame) -> DataFrame:
+    """Model inputs of case rows, labelled by the reviewers' verdict or else by the known label.
+
+    ``cases`` is the case view with all stored columns the model needs. Rows with neither are
+    left out. ``reviewed`` tells which label it is, ``current_probability`` is the stored score.
+    """
+    verdict = F.coalesce(*(F.when(F.col("case_status") == status, label) for status, label in VERDICTS.items()))
+    marked = cases.withColumns(
+        {
+            LABEL: F.coalesce(verdict, F.when(F.col(LABEL).isin(1.0, 0.0), F.col(LABEL))),
+            "reviewed": verdict.isNotNull(),
+            "current_probability": F.coalesce("fraud_probability", F.lit(0.0)),
+        }
+    )
+    return stored_features(marked.where(F.col(LABEL).isNotNull()), keep=[LABEL, "reviewed", "current_probability"])
+
+
+def retrain_from_reviews(cases: DataFrame, model_path: str) -> DataFrame:
+    """Fit a new model on reviewed cases and compare it with the stored scores on the same held-out rows.
+
+    The new model is saved at ``model_path``; nothing is saved when there are no training rows.
+    """
+    spark = cases.sparkSession
+    rows = reviewed_features(cases).withColumn("is_test", mdl.is_test_row(F.col("transaction_id"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = rows.agg(
+            F.count(F.lit(1)).alias("total_count"),
+            F.count_if("reviewed").alias("reviewed_count"),
+            F.count_if(F.col(LABEL) == 1.0).alias("fraud_count"),
+            F.count_if(~F.col("is_test")).alias("train_size"),
+            F.count_if("is_test").alias("test_size"),
+        ).first()
+        areas = (None, None)
+        if sizes["train_size"]:
+            model = mdl.build_pipeline().fit(rows.where(~F.col("is_test")))
+            save_model(model, model_path)
+            scored = mdl.score(model, rows.where("is_test"))
+            areas = tuple(auc_roc(scored, LABEL, score).first()[0] for score in ("fraud_probability", "current_probability"))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(*sizes, *areas)], RETRAINING_SCHEMA)
