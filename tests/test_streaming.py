@@ -153,3 +153,52 @@ def test_customer_stream_matches_batch_on_generated_gaps(spark, scratch, newest_
     one_by_one = ss.first_rows_stream(spark, ws, df.schema, files_per_batch=1)
     ss.run_to_end(ss.start_customer_stream(one_by_one, ws, trigger=DRAIN))
     assert_same(ss.customer_table(spark, ws), spark_rows(cu.customer_stats(df)))
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_resolved"])
+def test_shared_views_do_not_depend_on_the_order_of_files(spark, request, folder, scratch):
+    """Newest rows first, so that an id's earlier inserts keep turning up after later ones."""
+    scored = read_table(spark, request.getfixturevalue(folder), "scored_txns")
+    # Repeats made up for the test: flagged differently, with another amount, hours later.
+    again = scored.where("crc32(transaction_id) % 5 = 0").withColumns(
+        {
+            "inserted_at": F.col("inserted_at") + F.expr("interval 30 hours"),
+            "prediction": 1.0 - F.col("prediction"),
+            "amount_src": F.col("amount_src") + 1,
+        }
+    )
+    rows = scored.unionByName(again)
+    ranked = rows.withColumn("_part", F.ntile(4).over(Window.orderBy(F.desc("inserted_at"))))
+    staged = os.path.join(scratch, "backwards")
+    for i in range(1, 5):
+        ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(staged, f"part-{i}"))
+    ws = os.path.join(scratch, "ws-backwards")
+    for attempt in range(2):
+        ss.run_to_end(ss.start_views_stream(_stream_of(spark, staged, rows.schema), ws, trigger=DRAIN))
+        stored = stored_rows(rows)
+        assert_same(ss.time_bins_table(spark, ws), spark_rows(an.transactions_over_time(stored)))
+        assert_same(ss.alerts_table(spark, ws), spark_rows(al.fraud_alerts(stored)))
+        assert_same(ss.feed_table(spark, ws), spark_rows(al.recent_feed(stored, count=200)))
+        assert_same(ss.counters_table(spark, ws), spark_rows(an.global_counters(stored)))
+        if attempt == 0:
+            _forget_last_commit(os.path.join(ws, "views", "_checkpoint", "commits"))
+
+
+def test_scoring_takes_the_first_record_whenever_it_arrives(spark, sf0001, scratch):
+    records = read_table(spark, sf0001, "txn_messages")
+    # Later records made up for the test: the same transactions with another amount.
+    later = records.where("crc32(key) % 3 = 0").withColumns(
+        {
+            "offset": F.col("offset") + 10_000_000,
+            "timestamp": F.col("timestamp") + F.expr("interval 40 days"),
+            "value": F.encode(F.regexp_replace(F.decode("value", "UTF-8"), '"amount_src": ?[0-9.]+', '"amount_src": 1.5'), "UTF-8"),
+        }
+    )
+    staged = os.path.join(scratch, "late-topic")
+    later.coalesce(1).write.parquet(os.path.join(staged, "part-1"))
+    records.coalesce(1).write.parquet(os.path.join(staged, "part-2"))
+    ws = os.path.join(scratch, "late-scoring")
+    model = jobs.saved_model(spark, sf0001)
+    ss.run_to_end(*sc.start_scoring_stream(_stream_of(spark, staged, records.schema), model, ws, trigger=DRAIN))
+    columns = ["transaction_id", "customer_id", "amount_src", "fraud_probability", "action"]
+    assert_same(sc.scored_table(spark, ws).select(*columns), spark_rows(sc.score_decoded(model, jobs.unique_transactions(spark, sf0001)).select(*columns)))

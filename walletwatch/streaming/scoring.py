@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from walletwatch.functions.features import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, engineer_features
 from walletwatch.plans.training import score_rows
 from walletwatch.sources.messages import FIRST_ARRIVAL, MESSAGE_SCHEMA, decode_messages, quarantine_bad_messages
-from walletwatch.sources.store import batch_path, read_table_if_present
-from walletwatch.streaming.state import first_seen, new_first_rows
+from walletwatch.sources.store import batch_path, first_per_key, read_table_if_present
+from walletwatch.streaming.state import changed_first_rows, first_seen
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,8 @@ def start_scoring_stream(
     (earliest broker time, then partition, then offset) in keyed streaming
     state, so each micro-batch costs only its own rows however large the
     store grows; the new ids of a batch are scored and written to
-    ``scored/batch_id=N``. Rejected records go to ``quarantine/`` through a
+    ``scored/batch_id=N``, and so is an id whose first record turns up late, whose new row then
+    takes the place of the old one. Rejected records go to ``quarantine/`` through a
     file sink, exactly once. Per-batch counts go to ``batches/``.
     ``trigger`` defaults to every 5 seconds; ``{"availableNow": True}``
     drains what is there and stops.
@@ -115,7 +116,7 @@ def start_scoring_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Persist the batch's new rows: the emptiness check and the write then
         # share one run of the stateful aggregate.
-        rows = new_first_rows(batch, "transaction_id", decoded.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = changed_first_rows(batch, "transaction_id", decoded.columns).drop("corrected").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             process_batch(rows, batch_id, model, store_path, summary_path)
         finally:
@@ -141,13 +142,14 @@ def start_scoring_stream(
 
 
 def scored_table(spark, workspace_path: str) -> DataFrame:
-    """The rows the scoring query has stored so far."""
+    """The rows the scoring query has stored so far, the latest for each transaction id."""
     rows = read_table_if_present(spark, os.path.join(workspace_path, "scored"))
     if rows is None:
         kinds = {"prediction": "double", "fraud_probability": "double", "processed_at": "timestamp", "inserted_at": "timestamp"}
         kinds |= {f.name: f.dataType.simpleString() for f in MESSAGE_SCHEMA.fields} | dict.fromkeys(FLAG_FEATURES, "int")
         rows = spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in SCORED_STREAM_COLUMNS))
-    return rows.select(*SCORED_STREAM_COLUMNS)
+        return rows.select(*SCORED_STREAM_COLUMNS)
+    return first_per_key(rows, "transaction_id", [F.col("batch_id").desc()]).select(*SCORED_STREAM_COLUMNS)
 
 
 def start_offsets_at(records: DataFrame, started_at) -> DataFrame:

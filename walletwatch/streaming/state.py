@@ -1,22 +1,23 @@
 """Live views of the stored rows, kept up to date from a stream.
 
-The stream carries stored rows in insert order. Every view first keeps the
-first stored row of each new transaction id: a streaming aggregation keyed
-by id holds the earliest row and the micro-batch in which the id was first
-and last seen, so a batch's new ids are those first and last seen in that
-batch. This runs in the JVM with its state in the checkpoint. Each batch of
-new first rows then updates the view:
-
-* time bins: running per-bin sums, the previous version plus the batch's new
-  rows, so a row arriving after its bin was reported updates it;
-* fraud alerts: one per new flagged id, appended per batch, so the append is
-  the upsert;
-* the live feed: the newest 200 of the old feed and the batch;
+Rows may arrive in any order and in any batches. A streaming aggregation keyed by transaction
+id holds the first stored row of each id, when that row came and when the id was first and
+last seen. So a batch's changes are the ids whose first row came in it: ids that are new, and
+ids whose earlier row turned up late. This runs in the JVM with its state in the checkpoint,
+once for all the views a query keeps. Every batch of first rows goes to a log; for a
+correction, the row it replaces is looked up there and taken out of the view again. Each
+batch of changes then updates the views:
+
+* time bins: running per-bin sums, the previous version plus the batch's changes;
+* fraud alerts: one per flagged id, appended per batch, with a withdrawal when its row
+  is replaced;
+* the live feed: the newest 200 of the old feed and the batch, taken from the log
+  anew after a correction;
 * counters: running totals of transactions and flagged fraud;
 * customer totals: a second query reduces the new first rows to sums per
   customer and 24-hour bucket, from which sessions are worked out when read.
 
-Append-style outputs (alerts, first rows, customer sums) go to a ``batch_id=N`` folder that
+Append-style outputs (the log, alerts, first rows, customer sums) go to a ``batch_id=N`` folder that
 a replay of batch N rewrites with the same rows; running views (bins, feed,
 counters) keep two versions in alternating slots, each built
 from the previous one. A restart resumes from the checkpoint.
@@ -26,8 +27,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +37,7 @@ from walletwatch.functions.rules import triage_action
 from walletwatch.operators.alerts import ALERT_COLUMNS, FEED_COLUMNS, FEED_SIZE, fraud_alerts, merge_feed
 from walletwatch.operators.analytics import time_bin
 from walletwatch.operators.customers import customer_buckets, live_customers, merge_buckets, totals_of_buckets
-from walletwatch.sources.store import FIRST_INSERT_ORDER, batch_path, is_complete, read_table_if_present
+from walletwatch.sources.store import FIRST_INSERT_ORDER, batch_path, first_per_key, is_complete, read_table_if_present
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -57,13 +59,15 @@ def ordering_struct(order: list[str], tie_break: list[str], carry: list[str]) ->
 
 
 def first_seen(stream: DataFrame, key: str, order: list[str], tie_break: list[str], carry: list[str] | None = None) -> DataFrame:
-    """Streaming aggregate per key: the first row, and when the key was first and last seen.
+    """Streaming aggregate per key: the first row with the time it came, and when the key was first and last seen.
 
     ``current_timestamp()`` is the micro-batch time in a streaming query, and
     is replayed unchanged when a batch is run again.
     """
-    payload = ordering_struct(order, tie_break, carry or [])
-    marked = stream.select(F.col(key), payload.alias("_row"), F.current_timestamp().alias("_batch_time"))
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    # The time comes last, so a copy that arrives later changes nothing.
+    payload = ordering_struct(order, tie_break, [*(carry or []), "_batch_time"])
+    marked = timed.select(F.col(key), payload.alias("_row"), "_batch_time")
     return marked.groupBy(key).agg(
         F.min("_row").alias("_first"),
         F.min("_batch_time").alias("_seen_first"),
@@ -78,6 +82,13 @@ def new_first_rows(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
     )
 
 
+def changed_first_rows(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The keys whose first row came in this batch, as rows; ``corrected`` if another row stood for the key before."""
+    return batch.filter(F.col("_first")["_batch_time"] == F.col("_seen_last")).select(
+        F.col(key), *[F.col("_first")[c].alias(c) for c in columns if c != key], (F.col("_seen_first") < F.col("_seen_last")).alias("corrected")
+    )
+
+
 # Columns the live views need from a stored row.
 VIEW_SCHEMA = (
     "transaction_id string, customer_id string, amount_src double, prediction double, fraud_probability double, "
@@ -93,25 +104,58 @@ def start_stored_view(
     handle: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run ``handle(new_first_rows, batch_id)`` for each micro-batch of a stream of stored rows.
+    """Run ``handle(batch, batch_id)`` for each update batch of the first stored rows (see :func:`first_seen`).
 
     Only the columns the views use are kept in state.
     """
     carry = [c for c in VIEW_COLUMNS if c != "transaction_id" and c not in FIRST_INSERT_ORDER]
     firsts = first_seen(stored, "transaction_id", list(FIRST_INSERT_ORDER), [], carry=carry)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        handle(new_first_rows(batch, "transaction_id", VIEW_COLUMNS), batch_id)
-
     return (
         firsts.writeStream.outputMode("update")
-        .foreachBatch(each)
+        .foreachBatch(handle)
         .option("checkpointLocation", _checkpoint(workspace_path, name))
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
+#: Updates a view at a path: its changes (rows with ``change`` 1, or -1 for rows to take out), the batch, and the log of
+#: first rows if the batch corrects any.
+ViewUpdate = Callable[[DataFrame, int, str, DataFrame | None], None]
+
+
+def start_views_stream(
+    stored: DataFrame, workspace_path: str, views: dict[str, ViewUpdate] | None = None, name: str = "views", trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep several live views in one query, which holds the first rows once for all of them.
+
+    ``views`` maps the name of each view to its update; by default all of :data:`VIEWS`. A table
+    of a view is read with the function of its name, as if the view had a query of its own.
+    """
+    log_path = os.path.join(workspace_path, name, "log")
+    updates = VIEWS if views is None else views
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed_first_rows(batch, "transaction_id", VIEW_COLUMNS).write.mode("overwrite").parquet(batch_path(log_path, batch_id))
+        rows = spark.read.parquet(batch_path(log_path, batch_id))
+        changes, log = rows.select(*VIEW_COLUMNS, F.lit(1).alias("change")), None
+        corrected = rows.where("corrected").select("transaction_id")
+        if not corrected.isEmpty():
+            log = spark.read.parquet(log_path).where(F.col("batch_id") <= batch_id)
+            earlier = log.where(F.col("batch_id") < batch_id).join(corrected, "transaction_id", "left_semi")
+            changes = changes.unionByName(_latest(earlier).select(*VIEW_COLUMNS, F.lit(-1).alias("change")))
+        for view, update in updates.items():
+            update(changes, batch_id, _output(workspace_path, view), log)
+
+    return start_stored_view(stored, workspace_path, name, handle, trigger)
+
+
+def _latest(log: DataFrame) -> DataFrame:
+    """The row that stands for each id after the last batch of a log."""
+    return first_per_key(log, "transaction_id", [F.col("batch_id").desc()])
+
+
 def _checkpoint(workspace_path: str, name: str) -> str:
     return os.path.join(workspace_path, name, "_checkpoint")
 
@@ -170,77 +214,78 @@ def _read_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- time bins
 
 
+def update_bins(changes: DataFrame, batch_id: int, out: str, log: DataFrame | None, width_minutes: int = 5) -> None:
+    """Running per-bin counts, fraud and amount sums: the previous bins plus the batch's changes."""
+    change = F.col("change")
+    own = changes.groupBy(time_bin(F.col("inserted_at"), width_minutes).alias("bin_start")).agg(
+        F.sum(change).alias("total"),
+        F.sum(F.when(F.col("prediction") == 1.0, change).otherwise(0)).alias("fraud_count"),
+        F.sum(change * F.col("amount_src")).alias("amount_sum"),
+        F.sum(F.when(F.col("amount_src").isNotNull(), change).otherwise(0)).alias("amount_n"),
+    )
+    previous, slot = _previous_version(changes.sparkSession, out, batch_id)
+    merged = own if previous is None else previous.unionByName(own)
+    running = merged.groupBy("bin_start").agg(
+        F.sum("total").cast("long").alias("total"),
+        F.sum("fraud_count").cast("long").alias("fraud_count"),
+        F.sum("amount_sum").alias("amount_sum"),
+        F.sum("amount_n").cast("long").alias("amount_n"),
+    )
+    _write_version(running, out, slot, batch_id)
+
+
 def start_time_bins_stream(stored: DataFrame, workspace_path: str, width_minutes: int = 5, trigger: dict | None = None) -> StreamingQuery:
-    """Running per-bin counts, fraud and amount sums: the previous bins plus each batch's new rows."""
-    out = _output(workspace_path, "bins")
-
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        partial = rows.groupBy(time_bin(F.col("inserted_at"), width_minutes).alias("bin_start")).agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("prediction") == 1.0).alias("fraud_count"),
-            F.sum("amount_src").alias("amount_sum"),
-            F.count("amount_src").alias("amount_n"),
-        )
-        previous, slot = _previous_version(rows.sparkSession, out, batch_id)
-        merged = partial if previous is None else previous.unionByName(partial)
-        running = merged.groupBy("bin_start").agg(
-            F.sum("total").cast("long").alias("total"),
-            F.sum("fraud_count").cast("long").alias("fraud_count"),
-            F.sum("amount_sum").alias("amount_sum"),
-            F.sum("amount_n").cast("long").alias("amount_n"),
-        )
-        _write_version(running, out, slot, batch_id)
-
-    return start_stored_view(stored, workspace_path, "bins", handle, trigger)
+    """The series of time bins in a query of its own."""
+    return start_views_stream(stored, workspace_path, {"bins": partial(update_bins, width_minutes=width_minutes)}, "bins", trigger)
 
 
 def time_bins_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     """The bin series as of the latest batch, oldest first."""
     schema = "bin_start timestamp, total long, fraud_count long, amount_sum double, amount_n long"
     bins = _read_version(spark, _output(workspace_path, "bins"), schema)
-    return bins.select(
-        "bin_start", "total", "fraud_count", (F.col("amount_sum") / F.col("amount_n")).alias("avg_amount")
+    return bins.where("total > 0").select(
+        "bin_start", "total", "fraud_count", F.try_divide("amount_sum", "amount_n").alias("avg_amount")
     ).orderBy("bin_start")
 
 
 # ---------------------------------------------------------------- alerts
 
 
-def start_alerts_stream(stored: DataFrame, workspace_path: str, ttl_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
-    """An expiring alert for each new flagged transaction, written per batch."""
-    out = _output(workspace_path, "alerts")
+def update_alerts(changes: DataFrame, batch_id: int, out: str, log: DataFrame | None, ttl_seconds: int = 3600) -> None:
+    """An expiring alert for each new flagged row, and a withdrawal for each that was replaced."""
+    issued = fraud_alerts(changes.where("change > 0"), ttl_seconds).withColumn("withdrawn", F.lit(False))
+    withdrawn = fraud_alerts(changes.where("change < 0"), ttl_seconds).withColumn("withdrawn", F.lit(True))
+    _overwrite(issued if log is None else issued.unionByName(withdrawn), out, batch_id)
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        _overwrite(fraud_alerts(rows, ttl_seconds), out, batch_id)
 
-    return start_stored_view(stored, workspace_path, "alerts", handle, trigger)
+def start_alerts_stream(stored: DataFrame, workspace_path: str, ttl_seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
+    """The fraud alerts in a query of their own."""
+    return start_views_stream(stored, workspace_path, {"alerts": partial(update_alerts, ttl_seconds=ttl_seconds)}, "alerts", trigger)
 
 
 def alerts_table(spark: SparkSession, workspace_path: str) -> DataFrame:
-    """The alerts, the latest write winning per transaction id."""
+    """The alerts in force: the latest of each transaction id, unless that was withdrawn."""
     df = read_table_if_present(spark, _output(workspace_path, "alerts"))
     if df is None:
         return fraud_alerts(spark.createDataFrame([], VIEW_SCHEMA)).select(*ALERT_COLUMNS)
-    w = Window.partitionBy("transaction_id").orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(*ALERT_COLUMNS)
+    latest = first_per_key(df, "transaction_id", [F.col("batch_id").desc(), F.col("withdrawn")])
+    return latest.where("not withdrawn").select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- live feed
 
 
-def start_feed_stream(stored: DataFrame, workspace_path: str, keep: int = FEED_SIZE, trigger: dict | None = None) -> StreamingQuery:
-    """Replace the stored feed after each batch with the newest ``keep`` of the old feed and the batch."""
-    out = _output(workspace_path, "feed")
+def update_feed(changes: DataFrame, batch_id: int, out: str, log: DataFrame | None, keep: int = FEED_SIZE) -> None:
+    """The newest ``keep`` rows of the old feed and the batch, or of all rows after a correction, which may bring one back."""
+    previous, slot = _previous_version(changes.sparkSession, out, batch_id)
+    rows = changes if log is None else _latest(log)
+    feed_rows = rows.select(*FEED_COLUMNS[:-1], triage_action(F.col("prediction"), F.col("fraud_probability")).alias("action"))
+    _write_version(merge_feed(previous if log is None else None, feed_rows, keep), out, slot, batch_id)
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        feed_rows = rows.select(
-            *FEED_COLUMNS[:-1], triage_action(F.col("prediction"), F.col("fraud_probability")).alias("action")
-        )
-        previous, slot = _previous_version(spark, out, batch_id)
-        _write_version(merge_feed(previous, feed_rows, keep), out, slot, batch_id)
 
-    return start_stored_view(stored, workspace_path, "feed", handle, trigger)
+def start_feed_stream(stored: DataFrame, workspace_path: str, keep: int = FEED_SIZE, trigger: dict | None = None) -> StreamingQuery:
+    """The live feed in a query of its own."""
+    return start_views_stream(stored, workspace_path, {"feed": partial(update_feed, keep=keep)}, "feed", trigger)
 
 
 def feed_table(spark: SparkSession, workspace_path: str) -> DataFrame:
@@ -253,22 +298,19 @@ def feed_table(spark: SparkSession, workspace_path: str) -> DataFrame:
 # ---------------------------------------------------------------- global counters
 
 
-def start_counters_stream(stored: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running transaction and fraud counts: each batch stores the counts of its new ids."""
-    out = _output(workspace_path, "counters")
+def update_counters(changes: DataFrame, batch_id: int, out: str, log: DataFrame | None) -> None:
+    """Running transaction and fraud counts: the previous ones plus the batch's changes."""
+    change = F.col("change")
+    counts = changes.agg(F.sum(change).alias("transactions"), F.sum(F.when(F.col("prediction") == 1.0, change).otherwise(0)).alias("frauds"))
+    previous, slot = _previous_version(changes.sparkSession, out, batch_id)
+    merged = counts if previous is None else previous.unionByName(counts)
+    running = merged.agg(F.sum("transactions").cast("long").alias("transactions"), F.sum("frauds").cast("long").alias("frauds"))
+    _write_version(running, out, slot, batch_id)
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        counts = rows.agg(
-            F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("prediction") == 1.0).alias("frauds")
-        )
-        previous, slot = _previous_version(rows.sparkSession, out, batch_id)
-        merged = counts if previous is None else previous.unionByName(counts)
-        running = merged.agg(
-            F.sum("transactions").cast("long").alias("transactions"), F.sum("frauds").cast("long").alias("frauds")
-        )
-        _write_version(running, out, slot, batch_id)
 
-    return start_stored_view(stored, workspace_path, "counters", handle, trigger)
+def start_counters_stream(stored: DataFrame, workspace_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """The all-time counters in a query of their own."""
+    return start_views_stream(stored, workspace_path, {"counters": update_counters}, "counters", trigger)
 
 
 def counters_table(spark: SparkSession, workspace_path: str) -> DataFrame:
@@ -287,6 +329,10 @@ def counters_table(spark: SparkSession, workspace_path: str) -> DataFrame:
     )
 
 
+#: The views that one query can keep together.
+VIEWS: dict[str, ViewUpdate] = {"bins": update_bins, "alerts": update_alerts, "feed": update_feed, "counters": update_counters}
+
+
 # ---------------------------------------------------------------- customer totals
 
 CUSTOMER_BUCKET_SCHEMA = "customer_id string, bucket long, first_us long, last_us long, n long, amount double, fraud long"
@@ -301,7 +347,8 @@ def start_first_rows_stream(stored: DataFrame, workspace_path: str, trigger: dic
     """
     out = first_rows_path(workspace_path)
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = new_first_rows(batch, "transaction_id", VIEW_COLUMNS)
         target = batch_path(out, batch_id)
         if is_complete(rows.sparkSession, target):
             rows.write.format("noop").mode("overwrite").save()
