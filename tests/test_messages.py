@@ -154,3 +154,26 @@ def test_generated_text_survives_encode_then_decode(spark):
         r = got[f"t{i}"]
         assert (r.customer_id, r.channel, r.timestamp) == (name, channel, name)
         assert (r.amount_src is None) if amount != amount else r.amount_src == amount
+
+
+def test_repeated_keys_do_not_spoil_an_object(spark):
+    # Records made up for the test.
+    values = {
+        '{"transaction_id":"a","note":1,"note":2}': None,
+        ' {"transaction_id":"a","sub":{"x":1,"x":[2]}} ': None,
+        '{"transaction_id":"a"} {}': "not_json",
+        '{"transaction_id":"a"},0]': "not_json",
+        '{"transaction_id":"a"},"b":{"c":1}': "not_json",
+        '{"transaction_id":"a"}]': "not_json",
+        '{"transaction_id":"a"}}': "not_json",
+        '{"transaction_id":"a"}x': "not_json",
+        "{'transaction_id':'a'}": "not_json",
+        '[{"transaction_id":"a"}]': "not_json",
+        '{"transaction_id":"a",}': "not_json",
+        "": "not_json",
+        '{"note":1,"note":1}': "missing_id",
+    }
+    from walletwatch.sources.messages import parsed
+
+    found = parsed(spark.createDataFrame([(v.encode(),) for v in values], "value binary")).select(F.col("value").cast("string"), "_reason").collect()
+    assert {r[0]: r[1] for r in found} == values

@@ -1,6 +1,7 @@
 """Model pipeline laws, checked against brute-force versions where no SQL states them."""
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -152,3 +153,29 @@ def test_random_split_option_trains_too(spark, sf0001, scratch):
     _, result = train_fraud_model(spark, hist, read_table(spark, sf0001, "model_runs"), os.path.join(scratch, "m"), split="random")
     r = result.first()
     assert r.train_size + r.test_size == r.total_count
+
+
+def test_a_saved_model_is_reused_until_retraining_or_a_new_history(spark, sf0001, tmp_path):
+    import shutil
+
+    data = str(tmp_path / "data")
+    shutil.copytree(sf0001, data)
+    rows = jobs.model_roundtrip(spark, data)
+    assert rows.where("probability_fitted <> probability_loaded").count() == 0
+    first = jobs.saved_model(spark, data).uid
+    jobs.model_roundtrip(spark, data)
+    assert jobs.saved_model(spark, data).uid == first
+    jobs.model_roundtrip(spark, data, retrain=True)
+    second = jobs.saved_model(spark, data).uid
+    assert second != first
+    half = spark.read.parquet(f"{data}/txn_history.parquet").count() // 2
+    shutil.move(f"{data}/txn_history.parquet", f"{data}/old.parquet")
+    spark.read.parquet(f"{data}/old.parquet").limit(half).write.parquet(f"{data}/txn_history.parquet")
+    assert jobs.saved_model(spark, data).uid not in (first, second)
+
+
+def test_saved_metrics_are_the_latest_of_the_history(spark, sf0001):
+    row = jobs.save_metrics(spark, sf0001).collect()
+    runs = spark.read.parquet(f"{sf0001}/model_runs.parquet")
+    assert [r.version for r in row] == [runs.agg(F.max("version")).first()[0] + 1]
+    assert row[0].auc_roc == pytest.approx(jobs.auc_roc(spark, sf0001).first()[0])

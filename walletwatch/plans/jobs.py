@@ -37,7 +37,7 @@ from walletwatch.sources.store import rebuild_scored_store, stored_rows, write_r
 from walletwatch.streaming import scoring as sc
 from walletwatch.streaming import state as ss
 from walletwatch.streaming.sources import file_stream
-from walletwatch.tables import read_table, table_path
+from walletwatch.tables import read_table, table_path, table_state
 
 # ---------------------------------------------------------------- inputs
 
@@ -82,7 +82,8 @@ def data_key(data_dir: str) -> str:
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    return os.path.join(workspace(spark), "models", data_key(data_dir))
+    """Where the model of a data folder's history is saved; a changed history has a model of its own."""
+    return os.path.join(workspace(spark), "models", f"{data_key(data_dir)}-{table_state(spark, data_dir, 'txn_history')}")
 
 
 def metrics_path(spark: SparkSession, data_dir: str) -> str:
@@ -326,7 +327,7 @@ def fraud_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the stored predictions and append the row to the metrics table.
+    """Evaluate the stored predictions, append the row to the metrics table and return it.
 
     ``as_of`` is the store's latest insert time.
     """
@@ -351,8 +352,10 @@ def save_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "fraud_f1",
     )
     table = fresh_folder(spark, "model-metrics")
+    ms.append_metrics(_runs(spark, data_dir), table)
     ms.append_metrics(row, table)
-    return spark.read.parquet(table)
+    saved = spark.read.option("mergeSchema", "true").parquet(table)
+    return saved.where(F.col("version") == saved.agg(F.max("version")).scalar()).select(row.columns)
 
 
 # ---------------------------------------------------------------- history and features
@@ -421,9 +424,10 @@ def score_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.score_history_batch(saved_model(spark, data_dir), _history(spark, data_dir))
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = fresh_folder(spark, "model-roundtrip")
-    return tr.model_roundtrip(spark, _history(spark, data_dir), _runs(spark, data_dir), path)
+def model_roundtrip(spark: SparkSession, data_dir: str, retrain: bool = False) -> DataFrame:
+    """Scores of the model in use, fitted first if none is saved or ``retrain`` is set, and of its saved copy."""
+    model = saved_model(spark, data_dir, retrain)
+    return tr.model_roundtrip(model, tr.load_model(spark, model_path(spark, data_dir)), _history(spark, data_dir))
 
 
 def channel_fraud_slice(spark: SparkSession, data_dir: str) -> DataFrame:

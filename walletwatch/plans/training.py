@@ -207,15 +207,8 @@ def score_history_batch(model: PipelineModel, history: DataFrame) -> DataFrame:
     )
 
 
-def model_roundtrip(
-    spark: SparkSession,
-    history: DataFrame,
-    model_runs: DataFrame,
-    model_path: str,
-) -> DataFrame:
-    """Fit, save with overwrite, load back, and score every history row with both models."""
-    fitted, _ = train_fraud_model(spark, history, model_runs, model_path)
-    loaded = PipelineModel.load(model_path)
+def model_roundtrip(fitted: PipelineModel, loaded: PipelineModel, history: DataFrame) -> DataFrame:
+    """Score every history row with a model and with its saved and loaded copy."""
     # Both models score the same rows in one pass: no join, nothing to align.
     first = mdl.score(fitted, history_features(history)).withColumnRenamed("fraud_probability", "probability_fitted")
     both = mdl.score(loaded, first.drop("prediction"))

@@ -61,6 +61,8 @@ MESSAGE_FIELDS = [f.name for f in MESSAGE_SCHEMA.fields]
 # JSON reading options: quoted "NaN"/"Infinity" in a numeric field is text, hence NULL.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
+STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
 
 def _text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
@@ -71,9 +73,9 @@ def parsed(records: DataFrame) -> DataFrame:
     text = _text(F.col("value"))
     # One strict JSON object and nothing else. The parsers ignore what follows a value, but text that
     # holds more than one value, or a stray bracket, cannot stand both in an array and in an object.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
-    is_object = F.json_object_keys(text).isNotNull() & listed.isNotNull() & member.isNotNull()
+    listed = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON)) == 2
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')), "value string, end int", STRICT_JSON)["end"] == 0
+    is_object = F.json_object_keys(text).isNotNull() & listed & member
     msg = F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
     tid = msg["transaction_id"]
     reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json")).when(
