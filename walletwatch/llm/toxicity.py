@@ -2,8 +2,8 @@
 
 Each word has a score: how much likelier it is in toxic texts than in clean
 ones, as log-odds with a Dirichlet prior that expects it in both alike, less a
-margin. Words that tell nothing cost a little. One linear scan finds every maximum-scoring segment of a text: these are its toxic
-passages.
+margin. Words that tell nothing cost a little. One linear scan finds every maximum-scoring segment
+of a text. Those too high to be due to chance are its toxic passages.
 
 How high the best segment of a text reaches follows an extreme-value law. One
 is fitted to clean texts, where segments arise by chance and more often in long
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from walletwatch.llm.stored import stored
 
-#: Labelled texts to learn from, at most about this many.
+#: Labelled texts of each class to learn from, at most about this many.
 MAX_LABELLED = 30_000
 
 #: Toxic texts that must hold a word before it is scored.
@@ -36,6 +36,9 @@ MIN_TEXTS = 5
 PRIOR_TEXTS = 2.0
 MARGIN = 2.0
 
+#: A passage is reported if chance puts one as high into a clean text of the same length at most this often.
+SIGNIFICANCE = 0.05
+
 #: What a word without a score costs.
 DRIFT = 0.05
 
@@ -70,25 +73,26 @@ def segments(hits: list[tuple[int, float]], drift: float = DRIFT) -> list[tuple[
 
     ``hits`` holds the position and score of each scored word; the words between cost ``drift`` each.
     """
-    found: list[tuple[float, float, int, int]] = []  # total before, total after, first word, last word
+    # Total before, total after, first word, last word, and the nearest earlier segment that starts lower.
+    found: list[tuple[float, float, int, int, int]] = []
     total, next_word = 0.0, 0
     for at, score in hits:
         total -= drift * (at - next_word)
         before, total, next_word = total, total + score, at + 1
         if score <= 0:
             continue
-        after, first = total, at
-        while found:
-            # skip segments that start higher: none of them can grow by this one
-            earlier = len(found) - 1
+        first, earlier = at, len(found) - 1
+        while True:
+            # Segments that start higher cannot grow by this one; each is passed over once, then the links skip it.
             while earlier >= 0 and found[earlier][0] >= before:
-                earlier -= 1
-            if earlier < 0 or found[earlier][1] >= after:
+                earlier = found[earlier][4]
+            if earlier < 0 or found[earlier][1] >= total:
                 break
-            before, first = found[earlier][0], found[earlier][2]
+            before, _, first, _, link = found[earlier]
             del found[earlier:]
-        found.append((before, after, first, at))
-    return [(after - before, first, last) for before, after, first, last in found]
+            earlier = link
+        found.append((before, total, first, at, earlier))
+    return [(after - before, first, last) for before, after, first, last, _ in found]
 
 
 def scan(text: str, scores: dict[str, float]) -> tuple[int, list[tuple[float, int, int]]]:
@@ -112,32 +116,38 @@ def _count_forms(rows: DataFrame, wanted: set[str] | None) -> DataFrame:
             for text in batch["text"]:
                 found = {form for word in set(WORD.findall(text.lower())) for form in forms(word)}
                 seen.update(found if wanted is None else found & wanted)
-            yield pd.DataFrame({"form": list(seen), "n": list(seen.values())})
+            yield pd.DataFrame({"form": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
 
     return rows.select("text").mapInPandas(count, "form string, n long").groupBy("form").agg(F.sum("n").alias("n"))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn word scores and the law of chance from about ``max_labelled`` labelled texts.
+    """Learn word scores and the law of chance from about ``max_labelled`` labelled texts of each class.
 
     Copies of a text count once. Two thirds of the texts score the words, the rest measure chance
     segments. Rows whose id, label
-    or text is NULL are left out. If either class is missing, no word has a score.
+    or text is NULL are left out. If either class is missing, or no word stands in enough toxic texts, no word has a score.
     """
     marked = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("toxic"))
-    drawn = marked.where(F.rand(seed=11) < max_labelled / max(1, marked.count()))
-    # At most about max_labelled short rows, so the texts need not be shuffled.
+    labelled = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
+    drawn_share = {toxic: min(1.0, max_labelled / max(1, labelled.get(toxic, 0))) for toxic in (0, 1)}
+    drawn = marked.where(F.rand(seed=11) < F.when(F.col("toxic") == 1, drawn_share[1]).otherwise(drawn_share[0]))
+    # At most about max_labelled short rows of each class, so the texts need not be shuffled.
     texts = documents.select(id_col, F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(stored(drawn, "toxicity-labels")), id_col)
     apart = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     rows = stored(texts.select("text", "toxic", apart.alias("apart")).distinct(), "toxicity-sample")
     known = rows.where("not apart")
     sizes = {row["toxic"]: row["n"] for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    share = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    all_toxic, all_clean = n_toxic / drawn_share[1], n_clean / drawn_share[0]
+    share = (all_toxic + 1) / (all_toxic + all_clean + 2)
+    without_words = ToxicityModel({}, share, 1.0, 0.0, 1.0, 0.0, 1.0)
     if not n_toxic or not n_clean:
-        return ToxicityModel({}, share, 1.0, 0.0, 1.0, 0.0, 1.0)
+        return without_words
     # Each form stands in MIN_TEXTS of the sampled texts, which bounds their number.
     in_toxic = dict(_count_forms(known.where("toxic = 1"), None).where(F.col("n") >= MIN_TEXTS).collect())
+    if not in_toxic:
+        return without_words
     in_clean = dict(_count_forms(known.where("toxic = 0"), set(in_toxic)).collect())
     expected = n_toxic / (n_toxic + n_clean)
     scores = {}
@@ -186,17 +196,24 @@ def toxicity_score(best: float, n_words: int, model: ToxicityModel) -> float:
     return toxic / (toxic + clean) if toxic + clean > 0 else float(best > model.location)
 
 
+def chance(height: float, n_words: int, model: ToxicityModel) -> float:
+    """How likely a clean text of so many words has a segment of this height or more."""
+    return -math.expm1(-model.rate * n_words * math.exp(-model.slope * height))
+
+
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """A struct of ``score`` and ``passages`` (score and text of each toxic passage, in order)."""
+    """A struct of ``score`` and ``passages`` (score and place of each significant toxic passage, in order)."""
+
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             rows = []
             for content in batch:
                 n_words, parts = scan(content or "", model.scores)
                 passages = []
-                if parts:
+                shown = [part for part in parts if chance(part[0], n_words, model) <= SIGNIFICANCE]
+                if shown:
                     spans = [match.span() for match in WORD.finditer(content.lower())]
-                    passages = [{"score": score, "start": spans[first][0], "end": spans[last][1]} for score, first, last in parts]
+                    passages = [{"score": score, "start": spans[first][0], "end": spans[last][1]} for score, first, last in shown]
                 rows.append((toxicity_score(max((score for score, _, _ in parts), default=0.0), n_words, model), passages))
             yield pd.DataFrame(rows, columns=["score", "passages"])
 
