@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
 from walletwatch.functions.features import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, TIME_FEATURES
+from walletwatch.operators.backlog import CASE_BACKLOG_SQL
 from walletwatch.operators.customers import RECOMPUTE_VELOCITIES_SQL, recompute_velocities
 from walletwatch.operators.drift import NUMBERS, feature_drift
 from walletwatch.plans import jobs
@@ -103,4 +104,17 @@ def test_empty_tables_have_no_verdict(spark, sf0001, tmp_path):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert tuple(jobs.retrain_from_reviews(spark, str(tmp_path)).first()) == (0, 0, 0, 0, 0, None, None)
     assert jobs.recompute_velocities(spark, str(tmp_path)).count() == jobs.lookup_customer_stats(spark, str(tmp_path)).count() == 0
+    assert jobs.case_backlog(spark, str(tmp_path)).count() == 0
     assert {r.psi for r in jobs.feature_drift(spark, str(tmp_path)).collect()} == {None}
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd_resolved"])
+def test_backlog_equals_the_status_at_every_midnight(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    expected = duck(data, CASE_BACKLOG_SQL)
+    expected["day"] = expected["day"].dt.date
+    expected["oldest_pending"] = expected["oldest_pending"].astype(object).where(expected["oldest_pending"].notna(), None)
+    found = jobs.case_backlog(spark, data)
+    assert_same(found, expected)
+    last = max(found.collect(), key=lambda row: row.day)
+    assert last.pending == jobs.case_stats(spark, data).where("case_status = 'pending'").first()["count"]

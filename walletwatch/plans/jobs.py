@@ -18,6 +18,7 @@ from walletwatch.functions.features import engineer_features, stored_features, w
 from walletwatch.functions.rules import flag_reasons, triage_action, triage_status
 from walletwatch.operators import alerts as al
 from walletwatch.operators import analytics as an
+from walletwatch.operators import backlog as bl
 from walletwatch.operators import cases as cs
 from walletwatch.operators import customers as cu
 from walletwatch.operators import drift as dr
@@ -639,3 +640,7 @@ def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _scored(spark, data_dir)
     cases = _cases(spark, data_dir, extra=[c for c in stored.columns if c not in ("username", "email")])
     return tr.retrain_from_reviews(cases, model_path(spark, data_dir) + "-from-reviews")
+
+
+def case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bl.case_backlog(_stored(spark, data_dir), _reviews(spark, data_dir))
