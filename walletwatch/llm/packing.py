@@ -36,8 +36,8 @@ CAPACITY = 4096
 #: Windows filled at a time.
 GROUP = 32
 
-#: Words in one table of remembered ids; a worker keeps the last full table beside the one it fills.
-MAX_WORDS = 250_000
+#: Words whose ids a worker remembers before it forgets them all.
+MAX_WORDS = 400_000
 
 #: Stands between words that are encoded together; a control character, so a token of its own.
 MARK = "\x01"
@@ -62,22 +62,17 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True
 
         self.mark = self.ids([MARK])
-        self.old: dict[str, bytes] = {}
 
     def ids(self, words: list[str]) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)
         return np.array(found[0].ids, np.uint32)
 
     def learn(self, words: set[str]) -> None:
-        """Encode unknown words in one call, told apart by a mark between them; words of the old table move back."""
+        """Encode unknown words in one call, told apart by a mark between them."""
         new = words - self.keys()
         if len(self) + len(new) > MAX_WORDS:
-            self.old = dict(self)
             self.clear()
             new = words
-        again = new & self.old.keys()
-        self.update((word, self.old[word]) for word in again)
-        new = new - again
         marked = [word for word in new if MARK in word]
         new = list(new.difference(marked))
         if new:
