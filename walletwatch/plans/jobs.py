@@ -19,6 +19,7 @@ from walletwatch.functions.rules import flag_reasons, triage_action, triage_stat
 from walletwatch.operators import alerts as al
 from walletwatch.operators import analytics as an
 from walletwatch.operators import backlog as bl
+from walletwatch.operators import calibration as ca
 from walletwatch.operators import cases as cs
 from walletwatch.operators import customers as cu
 from walletwatch.operators import drift as dr
@@ -28,6 +29,7 @@ from walletwatch.operators import notices as nt
 from walletwatch.operators.report import summary_report
 from walletwatch.plans import model as mdl
 from walletwatch.plans import training as tr
+from walletwatch.plans import tuning as tu
 from walletwatch.plans import weekly as wk
 from walletwatch.session import fresh_folder, workspace
 from walletwatch.sources import export as ex
@@ -644,3 +646,15 @@ def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.case_backlog(_stored(spark, data_dir), _reviews(spark, data_dir))
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.calibrate_probabilities(_stored(spark, data_dir)).orderBy("min_probability")
+
+
+def train_with_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.train_with_customer_history(_stored(spark, data_dir))
+
+
+def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tu.tune_fraud_model(tr.history_features(_history(spark, data_dir)))

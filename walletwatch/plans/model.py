@@ -7,6 +7,8 @@ built by :mod:`walletwatch.functions.features` before the pipeline.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -69,8 +71,8 @@ def category_indexer() -> StringIndexer:
     )
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="raw_features", handleInvalid="skip")
+def assembler(more_inputs: Sequence[str] = ()) -> VectorAssembler:
+    return VectorAssembler(inputCols=[*MODEL_INPUTS, *more_inputs], outputCol="raw_features", handleInvalid="skip")
 
 
 def scaler() -> StandardScaler:
@@ -88,8 +90,13 @@ def classifier() -> LogisticRegression:
     )
 
 
-def build_pipeline() -> Pipeline:
-    return Pipeline(stages=[category_indexer(), assembler(), scaler(), classifier()])
+def preparation(more_inputs: Sequence[str] = ()) -> Pipeline:
+    """The steps before the classifier: the 16 inputs, and any more, as one standardized vector."""
+    return Pipeline(stages=[category_indexer(), assembler(more_inputs), scaler()])
+
+
+def build_pipeline(more_inputs: Sequence[str] = ()) -> Pipeline:
+    return Pipeline(stages=[*preparation(more_inputs).getStages(), classifier()])
 
 
 def fit(features: DataFrame) -> PipelineModel:

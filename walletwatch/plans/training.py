@@ -15,11 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletwatch.functions.features import CATEGORICAL_FEATURES, LABEL, engineer_features, stored_features
+from walletwatch.functions.features import CATEGORICAL_FEATURES, LABEL, clean_number, engineer_features, stored_features
 from walletwatch.functions.rules import triage_action, triage_status
+from walletwatch.operators.customers import PRIOR_TOTALS, with_prior_totals
 from walletwatch.operators.evaluation import auc_roc, confusion_matrix, metric_columns, ranking_metrics
 from walletwatch.operators.metrics_store import ALGORITHM, append_metrics, next_version
 from walletwatch.plans import model as mdl
+from walletwatch.session import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -274,3 +276,27 @@ def retrain_from_reviews(cases: DataFrame, model_path: str) -> DataFrame:
     finally:
         rows.unpersist()
     return spark.createDataFrame([(*sizes, *areas)], RETRAINING_SCHEMA)
+
+
+def train_with_customer_history(stored: DataFrame) -> DataFrame:
+    """Score labelled stored rows by a model that also knows their customer's totals before each row.
+
+    The model is fitted on the rows that are not held out. Without any, the probability is NULL.
+    """
+    spark = stored.sparkSession
+    history = mdl.labelled_rows(with_prior_totals(stored))
+    features = stored_features(history, keep=[LABEL, *PRIOR_TOTALS]).withColumn("is_test", mdl.is_test_row(F.col("transaction_id")))
+    # Written once: the solver passes over the rows many times, and the scoring once more.
+    path = fresh_folder(spark, "customer-history")
+    features.write.parquet(path)
+    # A sum over amounts that are no numbers is none either; the model reads it as 0.
+    inputs = {f"{name}_input": clean_number(F.col(name)) for name in PRIOR_TOTALS}
+    rows = spark.read.schema(features.schema).parquet(path).withColumns(inputs)
+    train = rows.where("not is_test").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored = rows.withColumn("fraud_probability", F.lit(None).cast("double"))
+        if not train.isEmpty():
+            scored = mdl.score(mdl.build_pipeline(list(inputs)).fit(train), rows)
+    finally:
+        train.unpersist()
+    return scored.select("transaction_id", LABEL, *PRIOR_TOTALS, "is_test", "fraud_probability")
