@@ -4,6 +4,10 @@ Texts are hashed counts of one to three neighbouring letters. Linear support
 vector machines, one for each two families and one for each two languages of a
 family, are fitted by MLlib on a bounded sample; languages of one family are so
 told apart by machines that never saw the others.
+
+The machines name a language for any text. Whether the text is in a learned language at all shows
+in how much its letter sequences are like the average text of the nearest one: a text counts as
+unknown if it is clearly less so than nearly all held-out texts of the sample.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +67,20 @@ def features(text: str) -> np.ndarray:
     return total / max(1e-9, float(np.sqrt(total @ total)))
 
 
+#: Sequences that do not consist of spaces alone, which say nothing of a language.
+LETTERED = features("    ") == 0
+
+#: Share of the held-out texts that are less like their language than the measure for unknown ones,
+#: and how far below that measure an unknown text lies.
+ODD_TEXTS, CLEARLY_BELOW = 0.01, 0.8
+
+
+def likeness(values: np.ndarray, centres: np.ndarray) -> float:
+    """Cosine, of 0 to 1, between a text's features and those of the nearest average text."""
+    lettered = values * LETTERED
+    return float((centres @ lettered).max() / max(1e-9, float(np.sqrt(lettered @ lettered))))
+
+
 class Machine(NamedTuple):
     """Prefers ``one`` where weights and features give a positive margin, else ``other``."""
 
@@ -72,11 +91,16 @@ class Machine(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """Machines between families, and between the languages of each family."""
+    """Machines between families, and between the languages of each family.
+
+    ``centres`` are the languages' average texts, and ``least`` is the likeness to them below which a text is unknown.
+    """
 
     families: list[Machine]
     languages: dict[str, list[Machine]]
     members: dict[str, list[str]]
+    centres: np.ndarray = np.zeros((1, FEATURES))
+    least: float = 0.0
 
 
 def _features_column(text: Column) -> Column:
@@ -94,6 +118,22 @@ def _fit(rows: DataFrame, column: str, one: str, other: str) -> Machine:
     return Machine(one, other, model.coefficients.toArray(), float(model.intercept))
 
 
+def _known_texts(rows: DataFrame) -> tuple[np.ndarray, float]:
+    """Average texts of the sample's languages, and the least likeness to them: learned from one half, measured on the other."""
+    means = rows.where("learned").groupBy("lang").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")).collect()
+    if not means:
+        return np.zeros((1, FEATURES)), 0.0
+    centres = np.array([row["mean"] for row in means]) * LETTERED
+    centres /= np.maximum(1e-9, np.linalg.norm(centres, axis=1, keepdims=True))
+
+    def alike(values: pd.Series) -> pd.Series:
+        return pd.Series([likeness(np.asarray(one), centres) for one in values], dtype="float64")
+
+    alike.__annotations__ = {"values": pd.Series, "return": pd.Series}
+    measured = rows.where("not learned").select(F.pandas_udf(alike, "double")(vector_to_array("features")).alias("likeness"))
+    return centres, CLEARLY_BELOW * (measured.agg(F.percentile("likeness", ODD_TEXTS)).first()[0] or 0.0)
+
+
 def fit_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on a sample of about ``texts_per_language`` whole texts of each language.
 
@@ -106,16 +146,17 @@ def fit_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
     drawn = known.where(F.rand(seed=7) < shares[F.col("lang")])
     families = F.create_map(*[F.lit(x) for lang in counts for x in (lang, family(lang))])
-    rows = stored(drawn.select("lang", families[F.col("lang")].alias("family"), _features_column(F.col("text")).alias("values")), "language-sample")
+    rows = stored(drawn.select("lang", (F.xxhash64("text") % 2 == 0).alias("learned"), families[F.col("lang")].alias("family"), _features_column(F.col("text")).alias("values")), "language-sample")
     drawn_langs = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
-    rows = rows.select("lang", "family", array_to_vector("values").alias("features")).cache()
+    rows = rows.select("lang", "family", "learned", array_to_vector("values").alias("features")).cache()
     members: dict[str, list[str]] = {}
     for lang in drawn_langs:
         members.setdefault(family(lang), []).append(lang)
     between = [_fit(rows, "family", a, b) for a, b in combinations(members, 2)]
     inside = {name: [_fit(rows, "lang", a, b) for a, b in combinations(langs, 2)] for name, langs in members.items()}
+    centres, least = _known_texts(rows)
     rows.unpersist()
-    return LanguageModel(between, inside, members)
+    return LanguageModel(between, inside, members, centres, least)
 
 
 def _choose(values: np.ndarray, machines: list[Machine], names: list[str]) -> tuple[str, float]:
@@ -145,23 +186,28 @@ def has_letter(text: Column) -> Column:
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang`` and ``score`` (0 to 1).
+    """A struct of ``lang``, ``score`` (0 to 1) and ``known``, whether the text looks like any learned language.
 
-    ``lang`` is ``und``, with score 0, where the text is NULL or has no letter, or if the model
-    knows no language.
+    ``lang`` is ``und``, with score 0 and not known, where the text is NULL or has no letter, or if the
+    model knows no language.
     """
 
+    def tell_one(content: str | None) -> tuple[str, float, bool]:
+        if content is None:
+            return UNDETERMINED, 0.0, False
+        values = features(content)
+        return *predict(values, model), likeness(values, model.centres) >= model.least
+
     def tell(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            rows = [predict(features(content), model) if content is not None else (UNDETERMINED, 0.0) for content in batch]
-            yield pd.DataFrame(rows, columns=["lang", "score"])
+            yield pd.DataFrame([tell_one(content) for content in batch], columns=["lang", "score", "known"])
 
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("known"))
     if not model.members:
         return nothing
     tell.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     lettered = F.when(has_letter(text), text)
-    return F.coalesce(F.when(has_letter(text), F.pandas_udf(tell, "lang string, score double")(lettered)), nothing)
+    return F.coalesce(F.when(has_letter(text), F.pandas_udf(tell, "lang string, score double, known boolean")(lettered)), nothing)
 
 
 def identify_languages(df: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
