@@ -1,11 +1,16 @@
 """Quality, language, toxicity, licences and secrets on small texts, and on held-out labels."""
 
+import hashlib
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from walletwatch.llm import queries
 from walletwatch.llm.language import fit_languages, identify_languages
-from walletwatch.llm.licenses import find_licenses
+from walletwatch.llm.license_texts import TEMPLATES
+from walletwatch.llm.licenses import CUES, find_licenses, match_templates
 from walletwatch.llm.quality import BASE_RULES, Measures, judge_documents
 from walletwatch.llm.secrets import dictionary, fit_filter, judge, mask_secrets, scan_secrets
 from walletwatch.llm.toxicity import fit_toxicity, score_toxicity, segments
@@ -86,6 +91,52 @@ def test_licenses_and_inheritance(spark):
     assert find_licenses(frame.limit(0)).count() == 0
 
 
+def own_licenses(spark, texts):
+    """The licence found in each file of its own folder, by path."""
+    frame = spark.createDataFrame([(n, f"{n}/{path}", text) for n, (path, text) in enumerate(texts)], "doc_id long, path string, text string")
+    return [(r.license, r.found_in) for r in find_licenses(frame).orderBy("doc_id").collect()]
+
+
+def test_whole_licenses_and_headers(spark):
+    assert all(re.search(CUES, text) for texts in TEMPLATES.values() for text in texts)
+    long_line = "This tool reads tables of any size and writes them again. " * 20
+    whole = {name: next(text for text in texts if len(text) > 600) for name, texts in TEMPLATES.items() if name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC")}
+    texts = [("LICENSE", f"Copyright (c) 2020 Some Author\n\n{text}") for text in whole.values()]
+    texts += [("x.c", "/*\n * " + text.replace("\n", "\n * ") + "\n */\n\nint main() {}") for text in whole.values()]
+    texts += [
+        ("x.js", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+         " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n\nlet x = 1;\n" * 2),
+        ("README", f"{long_line}It is released under the MIT License. {long_line}"),
+        ("README", f"{long_line}It is licensed under the Apache\nLicense, Version 2.0. {long_line}"),
+        ("COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nEveryone is permitted to copy and distribute verbatim copies of this license document."),
+        ("README", f"{long_line}The licence of a driver is checked by the police, as anyone knows. {long_line}"),
+    ]
+    found = [*whole, *whole, "MPL-2.0", "MIT", "Apache-2.0", "GPL-3.0"]
+    assert own_licenses(spark, texts) == [*((name, "file") for name in found), (None, None)]
+
+
+def plain_cosine(one, other, texts):
+    """The cosine of two texts' TF-IDF weights, worked out without Spark."""
+    split = [re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower()) for text in texts]
+    spread = {term: sum(term in words for words in split) for words in split for term in words}
+    a, b = ({t: split[n].count(t) * (1 + math.log((len(texts) - N_TEMPLATES + 1) / spread[t])) for t in split[n]} for n in (one, other))
+    return sum(w * b.get(t, 0) for t, w in a.items()) / math.sqrt(sum(w * w for w in a.values()) * sum(w * w for w in b.values()))
+
+
+N_TEMPLATES = sum(map(len, TEMPLATES.values()))
+
+
+def test_closest_template_equals_plain_version(spark):
+    passages = ["Released under MIT", "licensed under the GNU license, version 3 or 2", "Apache License 2.0", "the public domain"]
+    known = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    texts = [*passages, *(text for _, text in known)]
+    got = {r.digest: (r.license, r.cosine) for r in match_templates(spark.createDataFrame([(p,) for p in passages], "passage string")).collect()}
+    for n, passage in enumerate(passages):
+        best = max((plain_cosine(n, len(passages) + m, texts), name) for m, (name, _) in enumerate(known))
+        found = got[hashlib.md5(passage.encode()).hexdigest()]
+        assert found[0] == best[1] and found[1] == pytest.approx(best[0])
+
+
 @pytest.fixture(scope="module")
 def leaky(spark):
     # Made-up credentials in the usual forms, beside harmless numbers.

@@ -1,11 +1,11 @@
 """Licences of files: their own, or that of the nearest directory above them.
 
-Lines that speak of a licence are compared with the statements of known
-licences by the cosine of their TF-IDF weights. A file whose line comes close
-enough has that licence. Licence files (LICENSE, COPYING ...) pass theirs on to
+Licence files as a whole, and the passages of every file that speak of a licence,
+are compared with the texts, headers and statements of known licences by the cosine of
+their TF-IDF weights. A file that comes close enough has that licence. Licence files (LICENSE, COPYING ...) pass theirs on to
 every file below their directory that has none and no nearer licence file.
 
-Everything runs as DataFrame operations. Equal lines are compared once, however
+Everything runs as DataFrame operations. Equal passages are compared once, however
 many files hold them, and inheritance is worked out for directories, not files.
 """
 
@@ -14,30 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletwatch.llm.license_texts import TEMPLATES
 from walletwatch.llm.stored import stored
 
-#: Statements by which files declare well-known licences, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD license",
-    "CC-BY-4.0": "Licensed under Creative Commons Attribution CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-
-#: A line without any of these is no licence statement.
-CUES = r"(?i)licen[cs]e|copying|spdx|public domain|creative commons|redistribution"
+#: A passage without any of these says nothing of a licence; every template has one.
+CUES = r"(?i)licen[cs]e|copying|spdx|public domain|creative commons|redistribution|hereby granted"
+
+#: What marks a line as a comment.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|<!--+)"
 
 #: Names of files that speak for their directory.
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 
-#: Least cosine at which a line counts as a licence statement.
+#: Least cosine at which a passage counts as a licence or its statement.
 MIN_COSINE = 0.6
 
 
@@ -46,26 +35,37 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
-def match_templates(lines: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """The closest template of each distinct ``line``: ``line``, ``license`` and ``cosine``."""
-    spark = lines.sparkSession
-    known = spark.createDataFrame(list(templates.items()), "license string, line string").coalesce(1)
-    texts = lines.select("line", F.lit(None).cast("string").alias("license")).union(known.select("line", "license"))
-    counts = texts.select("line", "license", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "license", "term").count()
-    spread = counts.groupBy("term").agg(F.count("*").alias("in_lines"))
+def passages(text: Column) -> Column:
+    """The parts of a text that may speak of a licence, comment marks removed: blocks between empty lines, and their lines and sentences."""
+    blocks = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda block: block.rlike(CUES))
+    plain = F.transform(blocks, lambda block: F.regexp_replace(block, COMMENT_MARKS, " "))
+    lines = F.flatten(F.transform(plain, lambda block: F.split(block, "\n")))
+    sentences = F.flatten(F.transform(plain, lambda block: F.split(F.regexp_replace(block, r"\s+", " "), "(?<=[.!?;:]) ")))
+    return F.array_distinct(F.concat(plain, F.filter(F.concat(lines, sentences), lambda part: part.rlike(CUES))))
+
+
+def match_templates(texts: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
+    """The closest template of each distinct ``passage``: its ``digest``, ``license`` and ``cosine``."""
+    known = texts.sparkSession.createDataFrame([(name, text) for name, several in templates.items() for text in several], "license string, passage string")
+    both = texts.select(F.lit(None).cast("string").alias("license"), "passage").union(known.coalesce(1))
+    both = both.select(F.md5("passage").alias("digest"), "license", F.explode(terms(F.col("passage"))).alias("term"))
+    counts = both.groupBy("digest", "license", "term").count()
+    spread = counts.groupBy("term").agg(F.count("*").alias("in_texts"))
     total = F.lit(float(texts.count() + 1))
-    weights = counts.join(spread, "term").withColumn("weight", F.col("count") * (1 + F.log(total / F.col("in_lines"))))
-    weights = stored(weights.select("line", "license", "term", "weight"), "license-terms")
-    lengths = weights.groupBy("line", "license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    own = weights.where("license is null").select("line", "term", "weight")
-    theirs = weights.where("license is not null").select("license", "term", F.col("weight").alias("other"))
-    # The templates are a constant of this module, so they are small whatever the lines are.
-    products = own.join(F.broadcast(theirs), "term").groupBy("line", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
-    products = products.join(lengths.where("license is null").select("line", "length"), "line")
-    products = products.join(F.broadcast(lengths.where("license is not null").select("license", F.col("length").alias("other"))), "license")
-    cosine = F.col("product") / (F.col("length") * F.col("other"))
+    weights = counts.join(spread, "term").withColumn("weight", F.col("count") * (1 + F.log(total / F.col("in_texts"))))
+    weights = stored(weights.select("digest", "license", "term", "weight"), "license-terms")
+    lengths = weights.groupBy("digest", "license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    own, own_lengths = (frame.where("license is null").drop("license") for frame in (weights, lengths))
+    # The templates are a constant or an argument, so they are small whatever the texts are.
+    theirs, their_lengths = (
+        F.broadcast(frame.where("license is not null").withColumnsRenamed({"digest": "template", "weight": "other", "length": "other_length"}))
+        for frame in (weights, lengths)
+    )
+    products = own.join(theirs, "term").groupBy("digest", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
+    products = products.join(own_lengths, "digest").join(their_lengths, ["template", "license"])
+    cosine = F.col("product") / (F.col("length") * F.col("other_length"))
     best = F.max(F.struct(cosine.alias("cosine"), F.col("license"))).alias("best")
-    return products.groupBy("line").agg(best).select("line", "best.license", "best.cosine")
+    return products.groupBy("digest").agg(best).select("digest", "best.license", "best.cosine")
 
 
 def folders_above(folder: Column) -> Column:
@@ -75,7 +75,7 @@ def folders_above(folder: Column) -> Column:
     return F.array_distinct(F.concat(above, F.array(F.lit(""))))
 
 
-def find_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, min_cosine: float = MIN_COSINE, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
+def find_licenses(files: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, min_cosine: float = MIN_COSINE, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence of every file: ``id_col``, ``path``, ``license``, ``cosine`` and ``found_in``.
 
     ``found_in`` is ``file`` for a licence of the file's own, else the folder whose licence
@@ -85,13 +85,15 @@ def find_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, min_c
     are answered once for each; other columns are ignored.
     """
     base = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    said = base.where(F.col("text").rlike(CUES)).select("id", "path", F.explode(F.split("text", "\n")).alias("line"))
-    said = stored(said.where(F.col("line").rlike(CUES)), "license-lines")
-    matched = match_templates(said.select("line").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    name, folder = F.element_at(F.split("path", "/"), -1), F.regexp_replace("path", "/?[^/]*$", "")
+    whole = F.when(F.coalesce(name.rlike(LICENSE_FILES), F.lit(False)), F.array("text")).otherwise(F.array().cast("array<string>"))
+    speaks = F.col("text").rlike(CUES)
+    said = base.where(speaks).select("id", "path", F.explode(F.array_distinct(F.concat(whole, passages(F.col("text"))))).alias("passage"))
+    said = stored(said.withColumn("digest", F.md5("passage")), "license-passages")
+    matched = match_templates(said.select("passage").distinct(), templates).where(F.col("cosine") >= min_cosine)
     best = F.max(F.struct("cosine", "license")).alias("own")
-    own = stored(said.join(matched, "line").groupBy("id", "path").agg(best), "file-licenses")
+    own = stored(said.join(matched, "digest").groupBy("id", "path").agg(best), "file-licenses")
 
-    name, folder = F.element_at(F.split("path", "/"), -1), F.regexp_replace("path", "/?[^/]*$", "")
     speaking = own.where(name.rlike(LICENSE_FILES)).groupBy(folder.alias("above")).agg(F.max("own").alias("passed"))
     folders = base.select(folder.alias("folder")).where("folder is not null").distinct()
     nearest = F.max(F.struct(F.length("above").alias("depth"), "above", "passed")).alias("nearest")
