@@ -150,6 +150,24 @@ def test_compaction_keeps_rows_readers_and_few_files(spark, sf0001, tmp_path, mo
     assert rows_of(weekly.whole_store(store)) == rows_of(rebuild_scored_store(inserts))
 
 
+def test_merged_rows_are_shuffled_once(spark, sf0001, tmp_path, monkeypatch):
+    inserts = spark.read.parquet(f"{sf0001}/scored_txns.parquet")
+    last = weekly.days_of(inserts)[15]
+    inserts = inserts.where(F.col("processed_at") < F.lit(last))
+    store, write, shuffles = LastingTable(spark, str(tmp_path / "store"), inserts.schema), LastingTable._write, []
+
+    def seen(self, rows, batches):
+        if len(batches) > 1:
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return write(self, rows, batches)
+
+    monkeypatch.setattr(LastingTable, "_write", seen)
+    report = weekly.grow_and_compact(inserts, store).collect()
+    assert shuffles and set(shuffles) == {1}
+    assert rows_of(weekly.whole_store(store)) == rows_of(rebuild_scored_store(inserts))
+    assert report[-1].store_rows == inserts.select("transaction_id").distinct().count()
+
+
 def test_empty_tables_start_nothing(spark, sf0001, tmp_path):
     for name in ("scored_txns", "case_reviews", "model_runs"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
