@@ -4,10 +4,11 @@ import hashlib
 import math
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from walletwatch.llm import queries
+from walletwatch.llm import language, queries
 from walletwatch.llm.language import fit_languages, identify_languages
 from walletwatch.llm.license_texts import TEMPLATES
 from walletwatch.llm.licenses import CUES, find_licenses, match_templates
@@ -43,6 +44,21 @@ def test_languages_held_out(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_languages_are_learned_from_all_texts(spark, sf001, monkeypatch):
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and text is not null").select("text", "lang")
+    few = fit_languages(texts, texts_per_language=10)
+    whole = fit_languages(texts)
+    assert np.allclose(few.centres, whole.centres) and few.least == pytest.approx(whole.least)
+    monkeypatch.setattr(language, "PASSES", 1)  # measures the first machines and keeps them
+    start = fit_languages(texts, texts_per_language=10)
+
+    def loss(model):
+        machines = [*model.families, *(machine for inside in model.languages.values() for machine in inside)]
+        return language._objective(texts, [machine[:2] for machine in machines], np.array([[*m.weights, m.intercept] for m in machines]))[0]
+
+    assert (loss(few) < loss(start)).all()
+
+
 def test_language_edge_cases(spark):
     rows = [("en", "the thing with the water"), ("de", "und das ist nicht schön"), ("fr", "les eaux sont très bleues"), ("es", "las niñas están allí"), (None, "?"), ("en", None)]
     model = fit_languages(spark.createDataFrame(rows * 8, "lang string, text string"))

@@ -2,22 +2,25 @@
 
 Texts are hashed counts of one to three neighbouring letters. Linear support
 vector machines, one for each two families and one for each two languages of a
-family, are fitted by MLlib on a bounded sample; languages of one family are so
-told apart by machines that never saw the others.
+family, are fitted to all texts whose language is known: by MLlib to some of each
+language, and from there by passes over all. Languages of one family are so told
+apart by machines that never saw the others.
 
 The machines name a language for any text. Whether the text is in a learned language at all shows
 in how much its letter sequences are like the average text of the nearest one: a text counts as
-unknown if it is clearly less so than nearly all held-out texts of the sample.
+unknown if it is clearly less so than nearly all texts held out from the averages.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -33,9 +36,18 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 
-#: Training texts for each language, at most about this many.
+#: Texts of each language with which the search for the machines begins, about.
 TEXTS_PER_LANGUAGE = 1000
 
+#: Weight of the machines' size against their mean loss.
+PENALTY = 1e-4
+
+#: Passes over all texts that adjust the machines to them, and half the length of the first step.
+PASSES, FIRST_STEP = 10, 1.0
+
+#: Texts whose features are held at a time.
+BLOCK = 256
+
 #: Hashed letter sequences; a power of two.
 FEATURES = 2048
 
@@ -114,49 +126,116 @@ def _features_column(text: Column) -> Column:
 
 def _fit(rows: DataFrame, column: str, one: str, other: str) -> Machine:
     pair = rows.where(F.col(column).isin(one, other)).withColumn("label", (F.col(column) == one).cast("double"))
-    model = LinearSVC(maxIter=25, regParam=1e-4, standardization=False, aggregationDepth=2).fit(pair)
+    model = LinearSVC(maxIter=25, regParam=PENALTY, standardization=False, aggregationDepth=2).fit(pair)
     return Machine(one, other, model.coefficients.toArray(), float(model.intercept))
 
 
-def _known_texts(rows: DataFrame) -> tuple[np.ndarray, float]:
-    """Average texts of the sample's languages, and the least likeness to them: learned from one half, measured on the other."""
-    means = rows.where("learned").groupBy("lang").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")).collect()
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Languages and features of a few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK):
+            block = batch.slice(at, BLOCK)
+            yield block["lang"].to_pylist(), np.array([features(text) for text in block["text"].to_pylist()])
+
+
+def _objective(texts: DataFrame, pairs: list[tuple[str, str]], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each machine is to make small over all ``texts``, and its gradient. A row of ``weights`` ends in the intercept."""
+
+    def sides(lang: str) -> list[int]:
+        return [(one in (lang, family(lang))) - (other in (lang, family(lang))) for one, other in pairs]
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(pairs), FEATURES + 3))  # gradient with that of the intercept, loss, texts
+        for langs, values in _blocks(batches):
+            own = np.array([sides(lang) for lang in langs])
+            margins = own * (np.einsum("tf,mf->tm", values, weights[:, :-1]) + weights[:, -1])
+            wanting = own * (margins < 1)
+            sums[:, :-3] -= np.einsum("tm,tf->mf", wanting, values)
+            sums[:, -3] -= wanting.sum(axis=0)
+            sums[:, -2] += ((1 - margins) * (wanting != 0)).sum(axis=0)
+            sums[:, -1] += (own != 0).sum(axis=0)
+        yield pa.RecordBatch.from_pydict({"machine": pa.array(range(len(pairs)), pa.int32()), "sums": pa.array(list(sums))})
+
+    parts = texts.select("lang", "text").mapInArrow(total, "machine int, sums array<double>")
+    rows = parts.groupBy("machine").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).orderBy("machine").collect()
+    sums = np.array([row["sums"] for row in rows])
+    means = sums[:, :-1] / np.maximum(1, sums[:, -1:])
+    size = weights * (np.arange(FEATURES + 1) < FEATURES)  # the intercept may be large
+    return means[:, -1] + PENALTY / 2 * (size**2).sum(axis=1), means[:, :-1] + PENALTY * size
+
+
+def _descend(texts: DataFrame, machines: list[Machine]) -> list[Machine]:
+    """Fit machines to all ``texts`` by steepest descent from where they are, each with steps of its own length."""
+    pairs = [(machine.one, machine.other) for machine in machines]
+    weights = best = np.array([[*machine.weights, machine.intercept] for machine in machines])
+    lowest, slope, steps = np.full(len(pairs), np.inf), np.zeros_like(best), np.full(len(pairs), FIRST_STEP)
+    for _ in range(PASSES):
+        value, gradient = _objective(texts, pairs, weights)
+        better = value < lowest
+        lowest = np.where(better, value, lowest)
+        best, slope = np.where(better[:, None], weights, best), np.where(better[:, None], gradient, slope)
+        steps = np.where(better, 2 * steps, steps / 4)
+        weights = best - steps[:, None] * slope
+    return [Machine(one, other, row[:-1], float(row[-1])) for (one, other), row in zip(pairs, best)]
+
+
+def _known_texts(texts: DataFrame) -> tuple[np.ndarray, float]:
+    """Average texts of the languages, and the least likeness to them: learned from one half of the texts, measured on the other."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        sizes: Counter[str] = Counter()
+        for langs, values in _blocks(batches):
+            sizes.update(langs)
+            for lang, one in zip(langs, values):
+                sums[lang] = sums.get(lang, 0.0) + one
+        if sums:
+            yield pa.RecordBatch.from_pydict({"lang": list(sums), "mean": [sums[lang] / sizes[lang] for lang in sums], "texts": [float(sizes[lang]) for lang in sums]})
+
+    learned = F.xxhash64("text") % 2 == 0
+    parts = texts.where(learned).select("lang", "text").mapInArrow(total, "lang string, mean array<double>, texts double")
+    means = parts.groupBy("lang").agg(vector_to_array(Summarizer.mean(array_to_vector("mean"), F.col("texts"))).alias("mean")).collect()
     if not means:
         return np.zeros((1, FEATURES)), 0.0
     centres = np.array([row["mean"] for row in means]) * LETTERED
     centres /= np.maximum(1e-9, np.linalg.norm(centres, axis=1, keepdims=True))
 
-    def alike(values: pd.Series) -> pd.Series:
-        return pd.Series([likeness(np.asarray(one), centres) for one in values], dtype="float64")
+    def alike(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([likeness(features(text), centres) for text in batch], dtype="float64")
 
-    alike.__annotations__ = {"values": pd.Series, "return": pd.Series}
-    measured = rows.where("not learned").select(F.pandas_udf(alike, "double")(vector_to_array("features")).alias("likeness"))
+    alike.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    # Rounded, so that an exact percentile needs memory for a bounded number of values.
+    measured = texts.where(~learned).select(F.round(F.pandas_udf(alike, "double")("text"), 5).alias("likeness"))
     return centres, CLEARLY_BELOW * (measured.agg(F.percentile("likeness", ODD_TEXTS)).first()[0] or 0.0)
 
 
 def fit_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on a sample of about ``texts_per_language`` whole texts of each language.
+    """Fit on every whole text whose language is known.
 
+    The search for the machines begins with about ``texts_per_language`` texts of each language.
     Rows whose text or language is NULL, and texts without a letter, are left out.
     """
     known = df.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], {}, {})
-    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
-    drawn = known.where(F.rand(seed=7) < shares[F.col("lang")])
-    families = F.create_map(*[F.lit(x) for lang in counts for x in (lang, family(lang))])
-    rows = stored(drawn.select("lang", (F.xxhash64("text") % 2 == 0).alias("learned"), families[F.col("lang")].alias("family"), _features_column(F.col("text")).alias("values")), "language-sample")
-    drawn_langs = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
-    rows = rows.select("lang", "family", "learned", array_to_vector("values").alias("features")).cache()
     members: dict[str, list[str]] = {}
-    for lang in drawn_langs:
+    for lang in sorted(counts):
         members.setdefault(family(lang), []).append(lang)
-    between = [_fit(rows, "family", a, b) for a, b in combinations(members, 2)]
-    inside = {name: [_fit(rows, "lang", a, b) for a, b in combinations(langs, 2)] for name, langs in members.items()}
-    centres, least = _known_texts(rows)
+    pairs = [("family", a, b) for a, b in combinations(members, 2)] + [("lang", a, b) for langs in members.values() for a, b in combinations(langs, 2)]
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
+    families = F.create_map(*[F.lit(x) for lang in counts for x in (lang, family(lang))])
+    first = known.where(F.rand(seed=7) < shares[F.col("lang")])
+    rows = stored(first.select("lang", families[F.col("lang")].alias("family"), _features_column(F.col("text")).alias("values")), "language-start")
+    rows = rows.select("lang", "family", array_to_vector("values").alias("features")).cache()
+    machines = [_fit(rows, *pair) for pair in pairs]
     rows.unpersist()
-    return LanguageModel(between, inside, members, centres, least)
+    if machines and max(counts.values()) > texts_per_language:
+        machines = _descend(known, machines)
+    between = [machine for (column, _, _), machine in zip(pairs, machines) if column == "family"]
+    inside = {name: [machine for (column, one, _), machine in zip(pairs, machines) if column == "lang" and one in langs] for name, langs in members.items()}
+    return LanguageModel(between, inside, members, *_known_texts(known))
 
 
 def _choose(values: np.ndarray, machines: list[Machine], names: list[str]) -> tuple[str, float]:
