@@ -39,6 +39,9 @@ GROUP = 32
 #: Words whose ids a worker remembers before it forgets them all.
 MAX_WORDS = 400_000
 
+#: Texts encoded together.
+BLOCK = 250
+
 #: Stands between words that are encoded together; a control character, so a token of its own.
 MARK = "\x01"
 
@@ -87,8 +90,8 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), 250):
-            block = [text.replace("\n", " ").split(" ") for text in texts[at : at + 250]]
+        for at in range(0, len(texts), BLOCK):
+            block = [text.replace("\n", " ").split(" ") for text in texts[at : at + BLOCK]]
             self.learn(set().union(*block))
             for words in block:
                 yield b"".join(map(self.__getitem__, words))
@@ -204,9 +207,11 @@ def pack_documents(
 
         def documents() -> Iterator[tuple[object, bytes]]:
             for batch in batches:
-                texts = [text or "" for text in batch.column(1).to_pylist()]
-                for doc_id, ids in zip(batch.column(0), encoder.encode(texts)):
-                    yield doc_id.as_py(), ids + end
+                for at in range(0, batch.num_rows, BLOCK):  # so that few texts are held as strings
+                    block = batch.slice(at, BLOCK)
+                    texts = [text or "" for text in block.column(1).to_pylist()]
+                    for doc_id, ids in zip(block.column(0), encoder.encode(texts)):
+                        yield doc_id.as_py(), ids + end
 
         sequence = TaskContext.get().partitionId() * TASK_SEQUENCES
         rows: list[tuple] = []
