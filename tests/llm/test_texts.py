@@ -13,7 +13,8 @@ from walletwatch.llm.language import fit_languages, identify_languages
 from walletwatch.llm.license_texts import TEMPLATES
 from walletwatch.llm.licenses import CUES, find_licenses, match_templates
 from walletwatch.llm.quality import BASE_RULES, Measures, judge_documents
-from walletwatch.llm.secrets import dictionary, fit_filter, judge, mask_secrets, scan_secrets
+from walletwatch.llm.secret_examples import examples
+from walletwatch.llm.secrets import dictionary, example_texts, fit_filter, judge, mask_secrets, scan_secrets
 from walletwatch.llm.toxicity import fit_toxicity, score_toxicity, segments
 
 GOOD = "A plain sentence with more than ten different words stands here.\nAnd another line follows it."
@@ -170,6 +171,11 @@ def test_secrets_found_and_masked(spark, leaky):
     assert mask_secrets(leaky.limit(0)).count() == 0
 
 
+def test_examples_need_no_python_on_executors(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+    assert [tuple(row) for row in example_texts(spark).collect()] == examples()
+
+
 def test_filter_without_labels_keeps_all(leaky):
     found = scan_secrets(leaky, fit_filter(scan_secrets(leaky).withColumn("label", F.lit(1.0)).drop("score")))
     assert found.where("score < 1").count() == 0

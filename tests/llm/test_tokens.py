@@ -72,6 +72,17 @@ def test_packing_covers_every_id_once(texts):
         assert end <= 64
 
 
+def test_new_words_are_encoded_in_portions(monkeypatch):
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    sizes, ids = [], encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda words: sizes.append(len(words)) or ids(words))
+    text = " ".join(f"w{n:x}ord" for n in range(3500)) + " \x01 a\x01b"  # made up for this test
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [array("I", found).tolist() for found in encoder.encode([text, text])] == [expected] * 2
+    assert max(sizes) <= packing.WORDS and 3500 <= sum(sizes) <= 3502
+
+
 def test_differencing_balances_windows():
     draw = random.Random(2)
     lengths = [draw.randint(1, 900) for _ in range(300)]

@@ -42,6 +42,9 @@ MAX_WORDS = 400_000
 #: Texts encoded together.
 BLOCK = 250
 
+#: Words encoded together; the tokenizer needs far more memory for them than their ids take.
+WORDS = 1000
+
 #: Stands between words that are encoded together; a control character, so a token of its own.
 MARK = "\x01"
 
@@ -71,18 +74,20 @@ class WordEncoder(dict):
         return np.array(found[0].ids, np.uint32)
 
     def learn(self, words: set[str]) -> None:
-        """Encode unknown words in one call, told apart by a mark between them."""
-        new = words - self.keys()
+        """Encode unknown words, some in each call, told apart by a mark between them."""
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > MAX_WORDS:
             self.clear()
-            new = words
+            new = list(words)
         marked = [word for word in new if MARK in word]
-        new = list(new.difference(marked))
-        if new:
-            ids = self.ids(new)
+        if marked:
+            new = [word for word in new if MARK not in word]
+        for at in range(0, len(new), WORDS):
+            some = new[at : at + WORDS]
+            ids = self.ids(some)
             ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
             packed, start = ids.tobytes(), 0
-            for word, end in zip(new, ends.tolist()):
+            for word, end in zip(some, ends.tolist()):
                 self[word] = packed[4 * start : 4 * end]
                 start = end + 1
         for word in marked:
