@@ -156,10 +156,12 @@ def test_random_split_option_trains_too(spark, sf0001, scratch):
 
 
 def test_a_saved_model_is_reused_until_retraining_or_a_new_history(spark, sf0001, tmp_path):
+    import os
     import shutil
 
     data = str(tmp_path / "data")
     shutil.copytree(sf0001, data)
+    os.chmod(data, 0o700)  # the copy of a read-only folder is read-only too
     rows = jobs.model_roundtrip(spark, data)
     assert rows.where("probability_fitted <> probability_loaded").count() == 0
     first = jobs.saved_model(spark, data).uid
