@@ -1,5 +1,6 @@
 """Encoding, packing and token counts against plain versions and exact round trips."""
 
+import json
 import random
 from array import array
 from collections import defaultdict
@@ -83,6 +84,32 @@ def test_new_words_are_encoded_in_portions(monkeypatch):
     assert max(sizes) <= packing.WORDS and 3500 <= sum(sizes) <= 3502
 
 
+def test_a_word_is_encoded_once_in_any_case_and_before_stops(monkeypatch):
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    new, ids = [], encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda words: new.extend(words) or ids(words))
+    text = "Größe, größe größe. GRÖßE\nGröße."
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [array("I", found).tolist() for found in encoder.encode([text])] == [expected]
+    assert sorted(new) == [",", ".", "größe"]
+
+
+@pytest.mark.parametrize("lower", [True, False])
+def test_words_encode_like_whole_texts(lower):
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = json.load(file)
+    if not lower:  # a tokenizer that tells capitals from small letters
+        definition["normalizer"]["normalizers"].pop()
+    encoder = packing.WordEncoder(json.dumps(definition))
+    assert encoder.letters_apart == lower
+    draw = random.Random(5)
+    letters = ["abstHTJ.,' \n", "aeÀßÿ÷×µªº²½.,' \n\xa0\x85\xad\t", "HTWYJhtwyj\u0331\u0308\u030a\u030c., ", "ΣΑσςİıſKÅяЯ漢😀’—…€., \n\x1c\x01s'"]
+    texts = ["".join(draw.choices(letters[n % 4], k=draw.randint(0, 40))) for n in range(8000)]  # made up for this test
+    expected = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [array("I", found).tolist() for found in encoder.encode(texts)] == expected
+
+
 def test_differencing_balances_windows():
     draw = random.Random(2)
     lengths = [draw.randint(1, 900) for _ in range(300)]

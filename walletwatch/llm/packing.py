@@ -18,7 +18,9 @@ memory for one group of windows and its longest document.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import count
@@ -29,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 #: Ids in a sequence.
 CAPACITY = 4096
@@ -48,6 +51,28 @@ WORDS = 1000
 #: Stands between words that are encoded together; a control character, so a token of its own.
 MARK = "\x01"
 
+#: Steps of a tokenizer that reads lower case and takes letters and digits apart from other signs.
+LETTERS_APART = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+#: Characters outside Latin-1 and common punctuation: some combine, or change case by their neighbours.
+UNCOMMON = re.compile("[^\x00-\xff\u2010-\u2027\u20ac]")
+
+#: A full stop or comma alone between a letter or digit and white space or the end.
+STOP, COMMA = (re.compile(rf"{sign}(?<=[0-9a-zß-öø-ÿ]{sign})(?![^ \n])") for sign in (r"\.", ","))
+
+#: Words of lower-case Latin-1 letters between single spaces: those steps only spell their letters as bytes.
+PLAIN = re.compile("[a-zß-öø-ÿ]+(?: [a-zß-öø-ÿ]+)*")
+SPELLING = {ord(letter): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(letter)[0][0] for letter in "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
+
 #: Sequences that one task may number.
 TASK_SEQUENCES = 1 << 36
 
@@ -56,25 +81,57 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def takes_letters_apart(definition: dict) -> bool:
+    """Whether a tokenizer has the steps of ``LETTERS_APART`` and marks the last token of every plain word."""
+    model = definition["model"]
+    suffix = model.get("end_of_word_suffix")
+    return bool(
+        all(definition.get(name) == step for name, step in LETTERS_APART.items())
+        and all(token["special"] for token in definition.get("added_tokens", []))
+        and suffix
+        and all(spelling[-1] + suffix in model["vocab"] for spelling in SPELLING.values())
+    )
+
+
 class WordEncoder(dict):
     """Ids of texts under a tokenizer that drops white space.
 
     Such a tokenizer treats each word alone, so words are encoded once and then looked up.
+    If it also reads lower case and takes letters apart from other signs, so does the table of
+    words, which then needs one entry for "Word", "word," and "word.".
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-
-        self.mark = self.ids([MARK])
-
-    def ids(self, words: list[str]) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)
-        return np.array(found[0].ids, np.uint32)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        parts = json.loads(definition)
+        self.letters_apart = takes_letters_apart(parts)
+        if self.letters_apart:
+            self.plain = Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = WhitespaceSplit()
+            vocabulary, suffix = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word; all are encoded as one text."""
+        text = " ".join(words)
+        if self.letters_apart and PLAIN.fullmatch(text):
+            found = self.plain.encode_batch_fast([text.translate(SPELLING)], add_special_tokens=False)
+            ids = np.array(found[0].ids, np.uint32)
+            ends = starts = np.flatnonzero(self.ends_word[ids]) + 1
+        else:
+            found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)
+            ids = np.array(found[0].ids, np.uint32)
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
+            starts = ends + 1
+        packed = ids.tobytes()
+        return (packed[start:end] for start, end in zip([0, *(4 * starts).tolist()], (4 * ends).tolist()))
 
     def learn(self, words: set[str]) -> None:
-        """Encode unknown words, some in each call, told apart by a mark between them."""
+        """Encode unknown words, some in each call."""
         new = [word for word in words if word not in self]
         if len(self) + len(new) > MAX_WORDS:
             self.clear()
@@ -82,21 +139,25 @@ class WordEncoder(dict):
         marked = [word for word in new if MARK in word]
         if marked:
             new = [word for word in new if MARK not in word]
+        new.sort(key=lambda word: PLAIN.fullmatch(word) is None)  # plain words together
         for at in range(0, len(new), WORDS):
             some = new[at : at + WORDS]
-            ids = self.ids(some)
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(some, ends.tolist()):
-                self[word] = packed[4 * start : 4 * end]
-                start = end + 1
+            self.update(zip(some, self.ids(some)))
         for word in marked:
             self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
+    def words(self, text: str) -> list[str]:
+        """Parts of a text that have the same ids, one after the other, as the whole."""
+        if self.letters_apart:
+            if not UNCOMMON.search(text):
+                text = text.lower()
+            text = COMMA.sub(" ,", STOP.sub(" .", text))
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), BLOCK):
-            block = [text.replace("\n", " ").split(" ") for text in texts[at : at + BLOCK]]
+            block = [self.words(text) for text in texts[at : at + BLOCK]]
             self.learn(set().union(*block))
             for words in block:
                 yield b"".join(map(self.__getitem__, words))
