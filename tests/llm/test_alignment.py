@@ -98,6 +98,29 @@ def test_alignment_equals_a_plain_version(spark, monkeypatch):
     assert got == dict(enumerate(plain_alignment(kept)))
 
 
+def test_new_words_are_aligned_many_at_once(monkeypatch):
+    byte_level, pieces = alignment.default_tokenizers()
+    with open(byte_level, encoding="utf-8") as one, open(pieces, "rb") as other:
+        content = one.read(), other.read()
+    together, alone = alignment.Aligner(*content), alignment.Aligner(*content)
+    calls, align = [], together.align
+    monkeypatch.setattr(together, "align", lambda *args: calls.append(args) or align(*args))
+    draw = random.Random(6)
+    # Made up for the test; the mark in some words is one that their tokens do not spell.
+    words = {"".join(draw.choices(["the", "ing", "é", "漢", "'s", "123", "&&", ".\n", "▁"[: draw.random() < 0.01]], k=draw.randint(0, 9))) for _ in range(25_000)}
+    together.learn(words)
+    assert together.words.keys() == words and len(calls) <= 6
+
+    def shown(aligner, word):
+        groups, links, *counts = aligner.words[word] or ("", b"")
+        pairs = list(aligner.numbers)
+        return groups, [pairs[number] for number in array("i", links)], counts
+
+    for word in [*sorted(words)[:300], *sorted(word for word in words if "▁" in word)[:20]]:
+        alone.learn({word})
+        assert shown(together, word) == shown(alone, word), repr(word)
+
+
 def test_alignment_of_nothing(spark, texts):
     assert alignment.align_documents(texts.limit(0)).count() == 0
     only = alignment.align_documents(texts.where("doc_id = 1")).first()

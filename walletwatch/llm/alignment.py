@@ -2,24 +2,22 @@
 
 A byte-level tokenizer (A) and one of the SentencePiece kind (B) cut a text at different places.
 Where both end a token at the same byte, the text falls into groups that can be compared: the
-running byte ends of each side are the keys of a dictionary that leads to token numbers, the
-keys common to both, in order, are the borders of the groups, and each pair of borders slices
-both lists of ids. Within a group, tokens that share bytes are linked. How often an A id
-and a B id are linked in the whole corpus tells which A token stands for a B token best.
-
-Both tokenizers start anew at a space after a letter, so texts are aligned word by word, and
-words met lately are remembered. Documents are gathered into blocks that number the pairs of
-ids they hold; only the pairs of a block, not those of each document, are counted and looked up
-over the corpus.
+running byte ends of each side are marked, and the marks common to both are the borders of the
+groups. Within a group, tokens that share bytes are linked. How often an A id and a B id are
+linked in the whole corpus tells which A token stands for a B token best.
+
+Both tokenizers start anew at a space after a letter, so texts are aligned word by word. New
+words are aligned many at once, and words met lately are remembered. Documents are gathered
+into blocks that number the pairs of ids they hold; only the pairs of a block, not those of each
+document, are counted and looked up over the corpus.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import chain, compress, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -40,6 +38,9 @@ from walletwatch.llm.stored import stored
 MAX_WORDS = 400_000
 LONGEST = 64
 
+#: New words aligned at once, which bounds the memory for them.
+PORTION = 10_000
+
 #: Pairs of ids, each counted once per document, after which a block is closed.
 BLOCK_PAIRS = 3_000_000
 
@@ -62,10 +63,17 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in shown} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
 
 
-#: Groups as text, numbered links, tokens of A and of B, groups; None where the tokens do not spell the word.
+#: Groups as text, each closed by a semicolon, numbered links, tokens of A and of B, groups; None where the tokens do not spell the word.
 Aligned = tuple[str, bytes, int, int, int] | None
 
 
+def joined(strings: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Neighbouring strings as one, up to each of the places in ``ends``."""
+    _, offsets, content = strings.buffers()
+    borders = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])]
+    return pa.Array.from_buffers(strings.type, len(ends), [None, pa.py_buffer(borders), content])
+
+
 class Aligner:
     """Aligns words; links are numbered by their pair of ids."""
 
@@ -74,10 +82,14 @@ class Aligner:
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(map(alphabet.get, token)) for token, i in self.a.get_vocab().items() if all(c in alphabet for c in token)}
+        tokens = {i: bytes(map(alphabet.get, token)) for token, i in self.a.get_vocab().items() if all(c in alphabet for c in token)}
+        self.a_bytes = pa.array([tokens.get(i, b"") for i in range(max(self.a.get_vocab().values()) + 1)], pa.large_binary())
         self.b = SentencePieceProcessor(model_proto=pieces)
         names = self.b.id_to_piece(list(range(self.b.get_piece_size())))
-        self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        surfaces = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.b_bytes = pa.array(surfaces, pa.large_binary())
+        #: Each id as it stands in a group: before another id of its side, last of A and last of B.
+        self.shown = pa.array([f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"], pa.large_string())
         self.words: dict[str, Aligned] = {}
         self.numbers: dict[int, int] = {}
 
@@ -87,9 +99,11 @@ class Aligner:
         if len(self.words) + len(new) > MAX_WORDS:
             self.words.clear()
             new = list(words)
-        ours = self.a.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
-        for word, a, b in zip(new, ours, self.b.encode(new, num_threads=1)):
-            self.words[word] = self.align(word, a.ids, b or [self.b.piece_to_id("▁")])
+        for at in range(0, len(new), PORTION):
+            some = new[at : at + PORTION]
+            ours = self.a.encode_batch_fast([" " + word for word in some], add_special_tokens=False)
+            theirs = self.b.encode(some, num_threads=1)
+            self.align(some, [found.ids for found in ours], [ids or [self.b.piece_to_id("▁")] for ids in theirs])
 
     def renumber(self) -> None:
         """Between blocks, forget the numbers of pairs, and the words that hold them, if they are many."""
@@ -97,34 +111,40 @@ class Aligner:
             self.numbers.clear()
             self.words.clear()
 
-    def align(self, word: str, a: list[int], b: list[int]) -> Aligned:
-        pieces_a, pieces_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(pieces_a) == b"".join(pieces_b) == b" " + word.encode():
-            return None
-        ends_a = {end: number for number, end in enumerate(accumulate(map(len, pieces_a)), 1)}
-        ends_b = {end: number for number, end in enumerate(accumulate(map(len, pieces_b)), 1)}
-        groups, links = [], array("i")
-        from_a = from_b = 0
-        for end in sorted(ends_a.keys() & ends_b.keys()):
-            to_a, to_b = ends_a[end], ends_b[end]
-            own_a, own_b = a[from_a:to_a], b[from_b:to_b]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links.extend(self.numbers.setdefault(pair, len(self.numbers)) for pair in self.overlaps(own_a, own_b))
-            from_a, from_b = to_a, to_b
-        return ";".join(groups), links.tobytes(), len(a), len(b), len(groups)
-
-    def overlaps(self, a: list[int], b: list[int]) -> Iterator[int]:
-        """Tokens of one group that share bytes, as one number for both ids: walks both lists, leaving the token that ends first."""
-        at = to = 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            yield a[at] << 32 | b[to]
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            at, to = at + step_a, to + step_b
-            if at == len(a) or to == len(b):
-                return
-            end_a += step_a and len(self.a_bytes[a[at]])
-            end_b += step_b and len(self.b_bytes[b[to]])
+    def align(self, words: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
+        """Remember how the tokens of each word line up. All words are laid end to end and aligned at once."""
+        last_a, last_b = (np.cumsum(list(map(len, ids))) for ids in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        bytes_a, bytes_b = self.a_bytes.take(pa.array(a)), self.b_bytes.take(pa.array(b))
+        whole = pa.array([f" {word}".encode() for word in words], pa.large_binary())
+        spelt = pc.and_(pc.equal(joined(bytes_a, last_a), whole), pc.equal(joined(bytes_b, last_b), whole)).to_pylist()
+        if not all(spelt):
+            self.words.update((word, None) for word, fits in zip(words, spelt) if not fits)
+            if any(spelt):
+                self.align(*(list(compress(values, spelt)) for values in (words, ids_a, ids_b)))
+            return
+
+        # By byte: 1 where a token of A ends, 2 where one of B does, 3 where both do and a group ends.
+        ends_a, ends_b = (np.cumsum(pc.binary_length(spellings).to_numpy()) for spellings in (bytes_a, bytes_b))
+        marks = np.zeros(ends_a[-1] + 1, np.int8)
+        marks[ends_a] = 1
+        marks[ends_b] += 2
+        # Two tokens that share bytes do so up to the end of one of them, so each end closes one link.
+        ends = np.flatnonzero(marks)
+        closed_a, closed_b, closed = marks[ends] & 1, marks[ends] >> 1, marks[ends] == 3
+        pairs, links = np.unique(a[np.cumsum(closed_a) - closed_a] << 32 | b[np.cumsum(closed_b) - closed_b], return_inverse=True)
+        numbers = np.array([self.numbers.setdefault(pair, len(self.numbers)) for pair in pairs.tolist()], np.int32)
+        last_link = np.searchsorted(ends, ends_a[last_a - 1]) + 1
+        groups = np.diff(np.cumsum(closed)[last_link - 1], prepend=0)
+
+        # Ids as text, group by group, those of A first.
+        final_a, final_b = marks[ends_a] == 3, marks[ends_b] == 3
+        order = np.argsort(np.concatenate([2 * (np.cumsum(final_a) - final_a), 2 * (np.cumsum(final_b) - final_b) + 1]), kind="stable")
+        texts = joined(self.shown.take(pa.array(np.concatenate([3 * a + final_a, 3 * b + 2 * final_b])[order])), last_a + last_b)
+
+        packed, borders = numbers[links].tobytes(), [0, *(4 * last_link).tolist()]
+        own_links = (packed[start:end] for start, end in pairwise(borders))
+        self.words.update(zip(words, zip(texts.to_pylist(), own_links, map(len, ids_a), map(len, ids_b), groups.tolist())))
 
 
 def words_of(text: str) -> list[str]:
@@ -197,7 +217,7 @@ def align_documents(
                 totals[links] += times
                 held += len(links)
                 sums = (sum(map(itemgetter(place), found)) for place in (2, 3, 4))
-                out.append((block, key, *sums, show(";".join(map(itemgetter(0), found))), links, times, None, None))
+                out.append((block, key, *sums, show("".join(map(itemgetter(0), found))[:-1]), links, times, None, None))
             for word in words:
                 if len(word) > LONGEST:
                     del aligner.words[word]
